@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalink.jobs._sql import HI, LO, clean, surviving, u16len
 from catalink.operators import catalog, filters, reports
 from catalink.settings import Settings
 from catalink.sources.snapshot import read_product_snapshot
@@ -134,3 +135,69 @@ def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct reviewers per product among surviving reviews."""
     return reports.approx_distinct_reviewers(read_table(spark, tables_dir, "reviews"))
+
+
+# DuckDB reference SQL for the jobs above, over the tables registered as views by name.
+
+SELECT_REVIEWED_PRODUCTS_SQL = f"""WITH survivors AS (SELECT DISTINCT asin FROM ({surviving()})),
+gated AS (SELECT asin, title FROM products WHERE {u16len("coalesce(title, '')")} >= 100)
+SELECT DISTINCT asin, {clean('title')} AS title FROM gated WHERE asin IN (SELECT asin FROM survivors)"""
+
+REVIEWS_WITH_TEXT_SQL = (
+    "SELECT asin, reviewerID, unixReviewTime, reviewText FROM reviews "
+    "WHERE reviewText IS NOT NULL AND reviewText <> ''"
+)
+
+REVIEWS_IN_YEARS_SQL = (
+    f"SELECT asin, reviewerID, unixReviewTime, reviewText FROM reviews WHERE unixReviewTime >= {LO} AND unixReviewTime < {HI}"
+)
+
+LONG_TITLES_SQL = f"""SELECT asin, title FROM products WHERE {u16len("coalesce(title, '')")} >= 100"""
+
+CLEANED_TITLES_SQL = f"SELECT asin, {clean('title')} AS title FROM products"
+
+PRODUCT_QUERIES_SQL = "SELECT asin, coalesce(title, '') AS title, lower(coalesce(title, '')) AS query FROM products"
+
+SHORT_QUERIES_SQL = f"""SELECT asin, coalesce(title, '') AS title, lower(coalesce(title, '')) AS query FROM products
+WHERE {u16len("lower(coalesce(title, ''))")} < 500"""
+
+REVIEWED_ASINS_SQL = f"SELECT DISTINCT asin FROM ({surviving()})"
+
+REVIEWED_PRODUCTS_SQL = f"SELECT asin, title FROM products WHERE asin IN (SELECT asin FROM ({surviving()}))"
+
+DISTINCT_CLEANED_PRODUCTS_SQL = f"SELECT DISTINCT asin, {clean('title')} AS title FROM products"
+
+TITLE_LENGTH_HISTOGRAM_SQL = f"""SELECT CAST({u16len("coalesce(title, '')")} AS INTEGER) AS title_length, count(*) AS n
+FROM products GROUP BY 1 ORDER BY 1"""
+
+CONFLICTING_TITLES_SQL = """SELECT asin, count(*) AS n_titles, list(title ORDER BY title) AS titles
+FROM (SELECT DISTINCT asin, title FROM products WHERE title IS NOT NULL) GROUP BY asin HAVING count(*) >= 2"""
+
+SHARED_QUERIES_SQL = f"""SELECT query, count(*) AS n_asins, list(asin ORDER BY asin) AS asins
+FROM (SELECT DISTINCT lower({clean('title')}) AS query, asin FROM products WHERE title IS NOT NULL)
+GROUP BY query HAVING count(*) >= 2"""
+
+TOKENLESS_PRODUCTS_SQL = f"""SELECT DISTINCT asin, title FROM products
+WHERE title IS NOT NULL AND NOT regexp_matches(lower({clean('title')}), '[a-z0-9]')"""
+
+PRODUCT_SNAPSHOT_SQL = "SELECT asin, title FROM products"
+
+REVIEW_SNAPSHOT_SQL = "SELECT asin, reviewerID, to_timestamp(unixReviewTime) AS reviewTime, reviewText FROM reviews"
+
+REVIEWS_PER_PRODUCT_SQL = f"""SELECT asin, count(*) AS n_reviews, count(DISTINCT reviewerID) AS n_reviewers,
+  to_timestamp(min(unixReviewTime)) AS first_review, to_timestamp(max(unixReviewTime)) AS last_review
+FROM ({surviving()}) GROUP BY asin"""
+
+REVIEWS_BY_YEAR_SQL = """SELECT CAST(year(make_timestamp(unixReviewTime * 1000000)) AS INTEGER) AS year, count(*) AS n_reviews,
+  count(*) FILTER (WHERE reviewText IS NOT NULL AND reviewText <> '') AS n_with_text
+FROM reviews GROUP BY 1"""
+
+REVIEWER_ACTIVITY_SQL = f"""SELECT reviewerID, count(*) AS n_reviews, count(DISTINCT asin) AS n_products, avg(overall) AS mean_rating
+FROM (SELECT DISTINCT * FROM ({surviving()})) GROUP BY reviewerID"""
+
+DUPLICATE_REVIEWS_SQL = """SELECT asin, reviewerID, unixReviewTime, reviewText, count(*) AS copies FROM reviews
+GROUP BY asin, reviewerID, unixReviewTime, reviewTime, overall, verified, reviewerName, summary, reviewText, vote, style
+HAVING count(*) >= 2"""
+
+ORPHAN_REVIEWS_SQL = """SELECT asin, count(*) AS n_reviews, count(DISTINCT reviewerID) AS n_reviewers FROM reviews
+WHERE asin NOT IN (SELECT asin FROM products) GROUP BY asin"""

@@ -71,3 +71,11 @@ def export_enriched_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{workspace.new_run_dir(spark, 'export_enriched_jsonl')}/enriched"
     files.write_jsonl(enriched_rows(spark, tables_dir), path)
     return files.read_jsonl(spark, path, ENRICHED)
+
+
+# DuckDB reference SQL for the jobs above: what each written table reads back as.
+
+REVIEWS_TABLE_SQL = "SELECT * FROM reviews"
+POSTS_TABLE_SQL = "SELECT * FROM posts"
+SEARCH_CACHE_TABLE_SQL = "SELECT query, results FROM search_cache"
+CACHE_ARRAY_SQL = "SELECT CAST(row_number() OVER (ORDER BY query) - 1 AS BIGINT) AS position, query, results FROM search_cache"

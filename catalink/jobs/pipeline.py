@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink import workspace
+from catalink.jobs._sql import clean, enriched_ctes, search_ctes, surviving, u16len
 from catalink.plans import enrichment as plans
 from catalink.plans.ingest import ingest_json as ingest_json_plan
 from catalink.plans.ingest import ingest_with_quarantine
@@ -202,3 +203,35 @@ def enrich_all_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
         partition_by=("entity",),
     )
     return plans.read_enriched(spark, result).select("entity", "asin", "title", "tweets")
+
+
+# DuckDB reference SQL for the jobs above, over the tables registered as views by name.
+
+ENRICHED_PRODUCTS_SQL = f"""{enriched_ctes()}
+SELECT asin, title, tweets FROM enriched"""
+
+ENRICHMENT_COUNTS_SQL = f"""WITH survivors AS (SELECT DISTINCT asin FROM ({surviving()})),
+gated AS (SELECT asin, title FROM products WHERE {u16len("coalesce(title, '')")} >= 100),
+requests AS (SELECT DISTINCT asin, {clean('title')} AS title FROM gated WHERE asin IN (SELECT asin FROM survivors)),
+flags AS (
+  SELECT lower(title) AS q, {u16len('lower(title)')} >= 500 AS too_long,
+         lower(title) IN (SELECT query FROM search_cache) AS hit
+  FROM requests
+)
+SELECT count(*) AS requests,
+  count(*) FILTER (WHERE too_long) AS too_long,
+  count(*) FILTER (WHERE NOT too_long AND hit) AS cache_hits,
+  count(*) FILTER (WHERE NOT too_long AND NOT hit) AS cache_misses,
+  (SELECT count(*) FROM search_cache) AS cache_before,
+  (SELECT count(*) FROM search_cache) + count(DISTINCT q) FILTER (WHERE NOT too_long AND NOT hit) AS cache_after,
+  count(*) - count(*) FILTER (WHERE too_long) AS output_rows
+FROM flags"""
+
+ENRICHED_ANY_PRODUCTS_SQL = f"""WITH searchable AS (
+  SELECT asin, coalesce(title, '') AS title, lower(coalesce(title, '')) AS query FROM products
+  WHERE {u16len("lower(coalesce(title, ''))")} < 500
+),
+wanted AS (SELECT DISTINCT query FROM searchable WHERE query NOT IN (SELECT query FROM search_cache)),
+{search_ctes('wanted')},
+answers AS (SELECT query, results FROM search_cache UNION ALL SELECT query, results FROM fresh)
+SELECT s.asin, s.title, a.results AS tweets FROM searchable s JOIN answers a USING (query)"""

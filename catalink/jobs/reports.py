@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalink.jobs._sql import enriched_ctes
 from catalink.operators import graph, reports
 from catalink.operators.cache import lookup_search_cache
 from catalink.plans import enrichment as plans
@@ -58,3 +59,40 @@ def products_without_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged.join(answers, "query", "left_semi").select(
         "asin", "title", "query", F.col("cache_hit").alias("from_cache")
     )
+
+
+# DuckDB reference SQL for the jobs above, over the tables registered as views by name.
+
+_E = enriched_ctes()
+
+PRODUCT_POST_PAIRS_SQL = f"""{_E}
+SELECT asin, title, CAST(i AS INTEGER) AS position, tweets[i + 1].id AS post_id, tweets[i + 1].author_id AS author_id
+FROM enriched, unnest(range(len(tweets))) AS u(i)"""
+
+POSTS_PER_PRODUCT_SQL = f"""{_E}
+SELECT asin, title, CAST(len(tweets) AS INTEGER) AS n_posts, list_max(list_transform(tweets, lambda x: x.id)) AS newest_id
+FROM enriched"""
+
+TOP_PRODUCTS_SQL = f"""{_E}
+SELECT CAST(row_number() OVER (ORDER BY len(tweets) DESC, asin, title) AS INTEGER) AS rank, asin, title,
+  CAST(len(tweets) AS INTEGER) AS n_posts
+FROM enriched ORDER BY rank LIMIT 20"""
+
+_ELEMENTS = "elements AS (SELECT asin, e.id AS id, e.author_id AS author_id FROM (SELECT asin, unnest(tweets) AS e FROM enriched))"
+
+AUTHOR_MENTIONS_SQL = f"""{_E},
+{_ELEMENTS}
+SELECT author_id, count(DISTINCT id) AS n_posts, count(DISTINCT asin) AS n_products FROM elements GROUP BY author_id"""
+
+AMBIGUOUS_POSTS_SQL = f"""{_E},
+{_ELEMENTS}
+SELECT id AS post_id, count(DISTINCT asin) AS n_asins FROM elements GROUP BY id HAVING count(DISTINCT asin) >= 2"""
+
+CO_MENTIONS_SQL = f"""{_E},
+{_ELEMENTS},
+pp AS (SELECT DISTINCT asin, id FROM elements)
+SELECT a.asin AS asin_a, b.asin AS asin_b, count(*) AS n_shared
+FROM pp a JOIN pp b ON a.id = b.id AND a.asin < b.asin GROUP BY a.asin, b.asin"""
+
+EMPTY_RESULT_PRODUCTS_SQL = f"""{_E}
+SELECT asin, title, query, from_cache FROM enriched WHERE len(tweets) = 0"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink import workspace
+from catalink.jobs._sql import DOCS, clean, search_ctes, surviving, u16len
 from catalink.operators import cache as cache_ops
 from catalink.operators import filters, search
 from catalink.operators.reports import cleaned_queries
@@ -178,3 +179,92 @@ def cache_posts_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_absent")
     )
     return cache.join(absent, "query").select("query", F.size("results").cast("int").alias("n_results"), "n_absent")
+
+
+# DuckDB reference SQL for the jobs above, over the tables registered as views by name.
+
+_PRODUCT_QUERIES = f"""product_queries AS (
+  SELECT DISTINCT lower(coalesce(title, '')) AS query FROM products
+  WHERE {u16len("lower(coalesce(title, ''))")} < 500
+)"""
+_UNCACHED = f"""{_PRODUCT_QUERIES},
+uncached AS (SELECT query FROM product_queries WHERE query NOT IN (SELECT query FROM search_cache))"""
+_JOB_QUERIES = f"""survivors AS (SELECT DISTINCT asin FROM ({surviving()})),
+gated AS (SELECT asin, title FROM products WHERE {u16len("coalesce(title, '')")} >= 100),
+job_queries AS (
+  SELECT DISTINCT lower({clean('title')}) AS query FROM gated
+  WHERE asin IN (SELECT asin FROM survivors) AND {u16len(f"lower({clean('title')})")} < 500
+)"""
+_CURRENT = f"current AS (SELECT DISTINCT lower({clean('title')}) AS query FROM products WHERE title IS NOT NULL)"
+
+NORMALIZED_POSTS_SQL = "SELECT CAST(id AS BIGINT) AS id, text, coalesce(author_id, '') AS author_id FROM posts"
+
+DEDUPED_POSTS_SQL = "SELECT DISTINCT ON (id) id, text, author_id, lang, created_at, received_at FROM posts"
+
+LATE_POSTS_SQL = """SELECT id, created_at, received_at,
+  CAST((epoch_us(received_at) - epoch_us(created_at)) // 1000000 AS BIGINT) AS delay_seconds
+FROM (SELECT DISTINCT ON (id) * FROM posts) WHERE epoch_us(received_at) - epoch_us(created_at) > 3600000000"""
+
+TOKEN_FREQUENCY_SQL = f"""WITH {DOCS}
+SELECT token, count(*) AS n_posts FROM (SELECT unnest(toks) AS token FROM docs) GROUP BY token"""
+
+TOP_TOKENS_SQL = TOKEN_FREQUENCY_SQL + "\nORDER BY n_posts DESC, token LIMIT 100"
+
+UNCACHED_MATCHES_SQL = f"""WITH {_UNCACHED},
+{search_ctes('uncached')}
+SELECT query, id FROM matches"""
+
+NEWEST_MATCHES_SQL = f"""WITH {_PRODUCT_QUERIES},
+{search_ctes('product_queries')}
+SELECT query, id, CAST(rnk AS INTEGER) AS rank FROM matches WHERE rnk <= 500"""
+
+FRESH_RESULTS_SQL = f"""WITH {_UNCACHED},
+{search_ctes('uncached')}
+SELECT query, results FROM fresh"""
+
+CACHE_LOOKUP_SQL = f"""SELECT asin, coalesce(title, '') AS title, lower(coalesce(title, '')) AS query,
+  lower(coalesce(title, '')) IN (SELECT query FROM search_cache) AS cache_hit
+FROM products WHERE {u16len("lower(coalesce(title, ''))")} < 500"""
+
+ATTACHED_POSTS_SQL = f"""WITH {_UNCACHED},
+{search_ctes('uncached')},
+answers AS (SELECT query, results FROM search_cache UNION ALL SELECT query, results FROM fresh)
+SELECT p.asin, coalesce(p.title, '') AS title, a.results AS tweets
+FROM products p JOIN answers a ON a.query = lower(coalesce(p.title, ''))
+WHERE {u16len("lower(coalesce(p.title, ''))")} < 500 AND len(a.results) > 0"""
+
+MERGED_CACHE_SQL = f"""WITH {_PRODUCT_QUERIES},
+{search_ctes('product_queries')}
+SELECT query, results FROM search_cache WHERE query NOT IN (SELECT query FROM fresh)
+UNION ALL SELECT query, results FROM fresh"""
+
+MATCH_COUNTS_SQL = f"""WITH {_JOB_QUERIES},
+{search_ctes('job_queries')}
+SELECT j.query, count(m.id) AS n_matches FROM job_queries j LEFT JOIN matches m USING (query) GROUP BY j.query"""
+
+CACHE_FRESHNESS_SQL = f"""WITH {_JOB_QUERIES},
+hit AS (SELECT query, results FROM search_cache WHERE query IN (SELECT query FROM job_queries)),
+hit_queries AS (SELECT query FROM hit),
+{search_ctes('hit_queries')},
+cached AS (SELECT DISTINCT query, r.id AS id FROM (SELECT query, unnest(results) AS r FROM hit)),
+fresh_ids AS (SELECT query, id FROM matches WHERE rnk <= 500)
+SELECT h.query,
+  (SELECT count(*) FROM cached c WHERE c.query = h.query) AS n_cached,
+  (SELECT count(*) FROM fresh_ids f WHERE f.query = h.query) AS n_fresh,
+  (SELECT count(*) FROM cached c JOIN fresh_ids f USING (query, id) WHERE c.query = h.query) AS n_common
+FROM hit h"""
+
+CACHE_KEY_DRIFT_SQL = f"""WITH {_CURRENT},
+missing AS (SELECT query FROM current WHERE query NOT IN (SELECT query FROM search_cache))
+SELECT m.query, min(c.query) AS cached_key FROM missing m JOIN search_cache c ON trim(m.query) = trim(c.query)
+GROUP BY m.query"""
+
+STALE_CACHE_SQL = f"""WITH {_CURRENT}
+SELECT query, CAST(len(results) AS INTEGER) AS n_results FROM search_cache
+WHERE query NOT IN (SELECT query FROM current)"""
+
+CACHE_POSTS_ABSENT_SQL = """WITH present AS (SELECT DISTINCT TRY_CAST(id AS BIGINT) AS id FROM posts WHERE TRY_CAST(id AS BIGINT) IS NOT NULL),
+elements AS (SELECT query, r.id AS id FROM (SELECT query, unnest(results) AS r FROM search_cache)),
+absent AS (SELECT query, count(*) AS n FROM elements WHERE id NOT IN (SELECT id FROM present) GROUP BY query)
+SELECT c.query, CAST(len(c.results) AS INTEGER) AS n_results, CAST(a.n AS INTEGER) AS n_absent
+FROM search_cache c JOIN absent a USING (query)"""
