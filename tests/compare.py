@@ -38,8 +38,7 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
+        # Spark returns naive datetimes in the process's local zone; timestamp() reads them so.
         return ("ts", round(v.timestamp() * 1_000_000))
     if isinstance(v, float):
         return ("f", float(f"{v:.9g}")) if math.isfinite(v) else ("f", v)
