@@ -1,0 +1,46 @@
+"""State tables maintained batch by batch from ``foreachBatch``.
+
+Each micro-batch produces a new version of the table. Every row carries ``applied_batch``, the
+id of the newest batch the version includes, so when Spark replays a batch after a failure
+the table already holding it is left alone and nothing is counted twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from catalink.sources.versioned import VersionedTable
+
+
+class BatchState(VersionedTable):
+    """A versioned table updated once per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+
+    def current(self) -> DataFrame | None:
+        """The newest complete version, without the bookkeeping column."""
+        df = self.read()
+        return None if df is None else df.drop("applied_batch")
+
+    def applied(self) -> int:
+        """The newest batch id the table includes, or -1."""
+        df = self.read()
+        if df is None:
+            return -1
+        row = df.agg(F.max("applied_batch").alias("b")).first()
+        return -1 if row["b"] is None else int(row["b"])
+
+    def apply(self, batch_id: int, update: Callable[[DataFrame | None], DataFrame]) -> bool:
+        """Commit ``update(current)`` as the version for ``batch_id`` unless it is already in.
+
+        Returns True when a new version was written.
+        """
+        if batch_id <= self.applied():
+            return False
+        new = update(self.current())
+        self.commit(new.withColumn("applied_batch", F.lit(batch_id).cast("long")))
+        return True
