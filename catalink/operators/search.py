@@ -23,15 +23,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.functions.text import tokens
-from catalink.operators.filters import dedupe_posts, normalize_posts
+from catalink.operators.filters import normalize_posts
 from catalink.schemas import POSTS
 from catalink.settings import DEFAULT_TOKEN_PATTERN
 
 
 def post_documents(posts: DataFrame, token_pattern: str = DEFAULT_TOKEN_PATTERN) -> DataFrame:
     """Normalised posts, once per numeric id, with their distinct tokens:
-    (id bigint, text, author_id, tokens array<string>)."""
-    docs = dedupe_posts(normalize_posts(posts))
+    (id bigint, text, author_id, tokens array<string>).
+
+    Rows with equal ids are exact copies, so a hash ``distinct`` over the normalised columns
+    removes them. Its grouping keys cannot be pruned away, so the frequency count, the token
+    postings and the final check of a search all read one shared shuffle of the posts.
+    """
+    docs = normalize_posts(posts).distinct()
     return docs.withColumn("tokens", tokens("text", token_pattern))
 
 
@@ -96,10 +101,18 @@ def collect_search_results(queries: DataFrame, limited: DataFrame) -> DataFrame:
     )
 
 
-def search(queries: DataFrame, posts: DataFrame, fetch: int = 500, token_pattern: str = DEFAULT_TOKEN_PATTERN) -> DataFrame:
+def search(
+    queries: DataFrame,
+    posts: DataFrame,
+    fetch: int = 500,
+    token_pattern: str = DEFAULT_TOKEN_PATTERN,
+    docs: DataFrame | None = None,
+) -> DataFrame:
     """Fresh search results for distinct queries: (query, results), at most ``fetch`` newest
-    posts each, [] when nothing matches."""
-    docs = post_documents(posts, token_pattern)
+    posts each, [] when nothing matches. ``docs`` may pass ``post_documents(posts)`` computed
+    (and persisted) once by the caller."""
+    if docs is None:
+        docs = post_documents(posts, token_pattern)
     matches = search_posts(queries, docs, token_document_frequency(docs), token_pattern)
     return collect_search_results(queries, limit_posts_per_query(matches, fetch))
 

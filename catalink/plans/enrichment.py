@@ -11,8 +11,11 @@ previous complete cache version or the new one, never a partial one.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +24,26 @@ from catalink.functions.text import utf16_length
 from catalink.operators.cache import attach_posts, cache_misses, lookup_search_cache
 from catalink.operators.catalog import select_reviewed_products
 from catalink.operators.filters import filter_query_length
-from catalink.operators.search import search
+from catalink.operators.search import post_documents, search
 from catalink.settings import Settings
 from catalink.sinks.files import write_json_array, write_snapshot
 from catalink.sources.cache_store import SearchCacheStore, empty_cache
 
 
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Persist ``df`` for the duration of a job that reads it several times.
+
+    Cached blocks lost with an executor are recomputed from the lineage, so this survives
+    executor loss, unlike a local checkpoint.
+    """
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 @dataclass
 class Enrichment:
     """The parts of one enrichment, all lazy DataFrames."""
@@ -54,11 +71,21 @@ def requests_from_products(products: DataFrame, keys: tuple[str, ...] = ("asin",
     return products.select(*keys, title.alias("title"), F.lower(title).alias("query"))
 
 
-def plan_enrichment(requests: DataFrame, posts: DataFrame, cache: DataFrame, settings: Settings = Settings(), keys: tuple[str, ...] = ("asin",)) -> Enrichment:
-    """Describe the enrichment of ``requests`` (keys..., title, query) as lazy DataFrames."""
+def plan_enrichment(
+    requests: DataFrame,
+    posts: DataFrame,
+    cache: DataFrame,
+    settings: Settings = Settings(),
+    keys: tuple[str, ...] = ("asin",),
+    docs: DataFrame | None = None,
+) -> Enrichment:
+    """Describe the enrichment of ``requests`` (keys..., title, query) as lazy DataFrames.
+
+    ``docs`` may pass the tokenised posts (``post_documents``) when the caller persists them.
+    """
     searchable = filter_query_length(requests, settings.max_query_length)
     misses = cache_misses(searchable, cache)
-    fresh = search(misses, posts, settings.fetch, settings.token_pattern)
+    fresh = search(misses, posts, settings.fetch, settings.token_pattern, docs)
     return Enrichment(requests, searchable, cache, misses, fresh, keys)
 
 
@@ -159,8 +186,9 @@ def run_enrichment(
     """
     workspace.checkpoint_root(spark)
     requests = reviewed_requests(reviews, products, settings, keys).checkpoint(eager=True)
-    e = plan_enrichment(requests, posts, store.read(), settings, keys)
-    return commit_and_attach(spark, e, store, out_dir, settings, partition_by)
+    with persisted(post_documents(posts, settings.token_pattern)) as docs:
+        e = plan_enrichment(requests, posts, store.read(), settings, keys, docs)
+        return commit_and_attach(spark, e, store, out_dir, settings, partition_by)
 
 
 def enrich_products(
@@ -178,8 +206,9 @@ def enrich_products(
     """
     workspace.checkpoint_root(spark)
     requests = requests_from_products(products).checkpoint(eager=True)
-    e = plan_enrichment(requests, posts, store.read(), settings)
-    return commit_and_attach(spark, e, store, out_dir, settings)
+    with persisted(post_documents(posts, settings.token_pattern)) as docs:
+        e = plan_enrichment(requests, posts, store.read(), settings, docs=docs)
+        return commit_and_attach(spark, e, store, out_dir, settings)
 
 
 def read_enriched(spark: SparkSession, result: RunResult) -> DataFrame:
