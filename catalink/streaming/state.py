@@ -34,6 +34,11 @@ class BatchState(VersionedTable):
         row = df.agg(F.max("applied_batch").alias("b")).first()
         return -1 if row["b"] is None else int(row["b"])
 
+    def replace(self, update: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Commit ``update(current)`` outside any micro-batch, keeping the recorded batch id."""
+        applied = self.applied()
+        self.commit(update(self.current()).withColumn("applied_batch", F.lit(applied).cast("long")))
+
     def apply(self, batch_id: int, update: Callable[[DataFrame | None], DataFrame]) -> bool:
         """Commit ``update(current)`` as the version for ``batch_id`` unless it is already in.
 
