@@ -176,11 +176,17 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def orphan_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Reviews per asin that has no products row: count and distinct reviewers."""
-    orphans = reviews.select("asin", "reviewerID").join(products.select("asin"), "asin", "left_anti")
-    return orphans.groupBy("asin").agg(
-        F.count(F.lit(1)).alias("n_reviews"), F.count_distinct("reviewerID").alias("n_reviewers")
+    """Reviews per asin that has no products row: count and distinct reviewers.
+
+    Reviews are first reduced to one row per (asin, reviewer) and then per asin, with partial
+    aggregation before each shuffle, so a product holding a large share of all reviews reaches
+    the anti join as a single row.
+    """
+    per_reviewer = reviews.groupBy("asin", "reviewerID").agg(F.count(F.lit(1)).alias("n"))
+    per_asin = per_reviewer.groupBy("asin").agg(
+        F.sum("n").alias("n_reviews"), F.count(F.lit(1)).alias("n_reviewers")
     )
+    return per_asin.join(products.select("asin"), "asin", "left_anti")
 
 
 def approx_distinct_reviewers(reviews: DataFrame, settings: Settings = Settings(), lg_config_k: int = 12) -> DataFrame:

@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 # Keep microseconds and the UTC offset, so timestamps read back as the same instants.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_LAST = 2**63 - 1
-
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace whatever is stored at ``path`` with ``df`` as Parquet.
@@ -98,8 +96,10 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence[str | Column])
     """Write ``df`` as one file holding a JSON array: '[' first, one object per line separated
     by commas, ']' last. Null fields are omitted; empty lists stay []. Zero rows give '[]'.
 
-    A ranking window over ``order_by`` numbers the rows and ``lead`` finds the last one, which
-    gets no comma. The order must be total for the file to be reproducible.
+    One file means one writing task. A window over ``order_by`` with no partitioning brings the
+    rows to that task already sorted; ``row_number`` finds the first row and ``lead`` the last,
+    which carry the brackets, so no second sort or union is needed. The order must be total for
+    the file to be reproducible.
     """
     spark = df.sparkSession
     if df.isEmpty():
@@ -107,15 +107,15 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence[str | Column])
         return
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     w = Window.orderBy(*order)
-    body = (
-        df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("js"), *order)
-        .withColumn("pos", F.row_number().over(w).cast("long"))
-        .withColumn("has_next", F.lead("pos").over(w).isNotNull())
-        .select("pos", F.when(F.col("has_next"), F.concat("js", F.lit(","))).otherwise(F.col("js")).alias("value"))
+    js = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    first = F.row_number().over(w) == 1
+    last = F.lead(F.lit(1)).over(w).isNull()
+    line = F.concat(
+        F.when(first, F.lit("[\n")).otherwise(F.lit("")),
+        js,
+        F.when(last, F.lit("\n]")).otherwise(F.lit(",")),
     )
-    edges = spark.createDataFrame([(0, "["), (_LAST, "]")], "pos long, value string")
-    lines = body.unionByName(edges).repartition(1).sortWithinPartitions("pos").select("value")
-    lines.write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -225,3 +225,28 @@ def test_settings_validation():
 def test_missing_table_raises(spark, scratch):
     with pytest.raises(AnalysisException):
         spark.read.parquet(f"{scratch}/nothing").collect()
+
+
+def test_all_entities_equal_one_run_per_entity(spark, scratch):
+    from catalink.jobs.pipeline import enrich_all_entities
+    from catalink.plans.enrichment import plan_enrichment, reviewed_requests
+    from catalink.plans.ingest import ingest_with_quarantine
+    from catalink.sources.cache_store import read_search_cache
+    from compare import data_dir
+
+    d = data_dir("sf0.01")
+    got = sorted(
+        (r.entity, r.asin, r.title, tuple(p.id for p in r.tweets)) for r in enrich_all_entities(spark, d).collect()
+    )
+    lines = {n: spark.read.parquet(f"{d}/{n}.parquet") for n in ("review_lines", "product_lines")}
+    paths = ingest_with_quarantine(spark, lines["review_lines"], lines["product_lines"], f"{scratch}/ingest", filtered=False)
+    reviews, products = spark.read.parquet(paths.reviews), spark.read.parquet(paths.products)
+    cache = read_search_cache(spark, f"{d}/search_cache.parquet")
+    posts = spark.read.parquet(f"{d}/posts.parquet")
+    want = []
+    for entity in sorted(r.entity for r in products.select("entity").distinct().collect()):
+        req = reviewed_requests(reviews.where(F.col("entity") == entity), products.where(F.col("entity") == entity))
+        rows = plan_enrichment(req, posts, cache).enriched().collect()
+        want += [(entity, r.asin, r.title, tuple(p.id for p in r.tweets)) for r in rows]
+    assert got == sorted(want)
+    assert len({r[0] for r in got}) >= 1
