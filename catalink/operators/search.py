@@ -40,9 +40,20 @@ def post_documents(posts: DataFrame, token_pattern: str = DEFAULT_TOKEN_PATTERN)
     return docs.withColumn("tokens", tokens("text", token_pattern))
 
 
+def post_tokens(docs: DataFrame) -> DataFrame:
+    """(id, token): one row per distinct token of each post.
+
+    ``explode`` would let the optimizer infer ``size(tokens) > 0`` and push it below the
+    de-duplication into the scan, tokenising every post twice; ``explode_outer`` followed by
+    a null filter keeps the tokenisation in one place.
+    """
+    exploded = docs.select("id", F.explode_outer("tokens").alias("token"))
+    return exploded.where(F.col("token").isNotNull())
+
+
 def token_document_frequency(docs: DataFrame) -> DataFrame:
     """(token, n_posts): how many distinct posts hold each token."""
-    return docs.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
+    return post_tokens(docs).groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
 def rarest_tokens(queries: DataFrame, frequency: DataFrame, token_pattern: str = DEFAULT_TOKEN_PATTERN) -> DataFrame:
@@ -74,8 +85,7 @@ def search_posts(
     if frequency is None:
         frequency = token_document_frequency(docs)
     rare = rarest_tokens(queries, frequency, token_pattern)
-    postings = docs.select("id", F.explode("tokens").alias("token"))
-    candidates = rare.join(postings, "token").select("query", "id")
+    candidates = rare.join(post_tokens(docs), "token").select("query", "id")
     confirmed = candidates.join(docs, "id").where(
         F.size(F.array_except(tokens("query", token_pattern), F.col("tokens"))) == 0
     )
