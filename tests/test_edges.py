@@ -250,3 +250,12 @@ def test_all_entities_equal_one_run_per_entity(spark, scratch):
         want += [(entity, r.asin, r.title, tuple(p.id for p in r.tweets)) for r in rows]
     assert got == sorted(want)
     assert len({r[0] for r in got}) >= 1
+
+
+def test_exact_distinct_equals_distinct(spark):
+    from catalink.operators.reports import exact_distinct
+
+    rows = [("a", None, (1, "x")), ("a", None, (1, "x")), (None, "b", None), ("b", None, None), (None, "b", None), ("c", "", (2, None))]
+    df = spark.createDataFrame(rows, "k string, v string, s struct<n:int,t:string>")
+    as_sorted = lambda d: sorted((tuple(r) for r in d.collect()), key=repr)
+    assert as_sorted(exact_distinct(df)) == as_sorted(df.distinct())
