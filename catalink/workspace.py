@@ -8,6 +8,7 @@ object store.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,10 +22,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared folder for intermediate tables: set spark.checkpoint.dir to a path "
-            "that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder for intermediate tables: set spark.checkpoint.dir to a path "
+                "that every executor can reach"
+            )
+        # A local session runs on one machine, so a fresh local folder is shared by all tasks.
+        root = tempfile.mkdtemp(prefix="catalink-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
