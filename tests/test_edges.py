@@ -259,3 +259,31 @@ def test_exact_distinct_equals_distinct(spark):
     df = spark.createDataFrame(rows, "k string, v string, s struct<n:int,t:string>")
     as_sorted = lambda d: sorted((tuple(r) for r in d.collect()), key=repr)
     assert as_sorted(exact_distinct(df)) == as_sorted(df.distinct())
+
+
+def test_json_and_snapshot_ingest_agree(spark, scratch):
+    from catalink.plans.ingest import ingest
+
+    # Raw lines made up for the test, for two entities.
+    long_title = "Alien (1979) [VHS] " + "x" * 90
+    review_lines = spark.createDataFrame(
+        [
+            (1, "movies/r.json", '{"asin": "P1", "reviewerID": "U1", "unixReviewTime": 1325376000, "reviewText": "ok"}'),
+            (2, "movies/r.json", '{"asin": "P2", "reviewerID": "U2", "unixReviewTime": 1000000000, "reviewText": "old"}'),
+            (3, "books/r.json", '{"asin": "B1", "reviewerID": "U3", "unixReviewTime": 1325376000}'),
+        ],
+        "line_id bigint, source_file string, line string",
+    )
+    product_lines = spark.createDataFrame(
+        [(1, "movies/m.json", '{"asin": "P1", "title": "%s"}' % long_title), (2, "movies/m.json", '{"asin": "P3", "title": "short"}'), (3, "books/m.json", '{"asin": "B1"}')],
+        "line_id bigint, source_file string, line string",
+    )
+    r_json, p_json = ingest(spark, "json", "movies", f"{scratch}/snap", review_lines, product_lines)
+    r_snap, p_snap = ingest(spark, "snapshot", "movies", f"{scratch}/snap")
+    assert sorted(tuple(r) for r in r_snap.collect()) == [("P1", "U1", dt.datetime.fromtimestamp(1325376000), "ok")]
+    assert [tuple(r) for r in p_snap.collect()] == [("P1", "Alien   " + "x" * 90)]
+    r_mem, p_mem = ingest(spark, "json", "movies", f"{scratch}/other", review_lines, product_lines, write_snapshots=False)
+    assert sorted(map(tuple, r_mem.collect())) == sorted(map(tuple, r_snap.collect()))
+    assert sorted(map(tuple, p_mem.collect())) == sorted(map(tuple, p_snap.collect()))
+    with pytest.raises(ValueError):
+        ingest(spark, "both", "movies", f"{scratch}/snap")
