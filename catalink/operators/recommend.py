@@ -4,14 +4,25 @@ Ratings are factorised with Spark's alternating least squares (ALS), which needs
 ``dense_ids`` numbers distinct keys without gathering them on the driver: keys are hashed into
 buckets, numbered within their bucket by a window, and shifted by the sizes of the buckets
 before them; only one count per bucket reaches the driver.
+
+Scoring every reviewer against every product would grow with their product. Candidates are
+found instead with locality-sensitive hashing: item factors are scaled into unit vectors with
+one extra coordinate and reviewer factors are normalised, so that a smaller Euclidean distance
+means a larger predicted rating; random-projection hashing then pairs each reviewer only with
+the products that share a hash bucket in some table (an equi-join on the bucket), and the
+candidates are ranked by their exact predicted rating.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import BucketedRandomProjectionLSH
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalink.operators.reports import exact_distinct
+
 
 def dense_ids(keys: DataFrame, column: str, id_column: str, buckets: int | None = None) -> DataFrame:
     """(column, id_column): every distinct value of ``column`` with an integer id in [0, n)."""
@@ -37,7 +48,7 @@ def dense_ids(keys: DataFrame, column: str, id_column: str, buckets: int | None
 def rating_table(reviews: DataFrame) -> DataFrame:
     """(reviewerID, asin, rating): exact repeated rows count once, and a reviewer who rated a
     product several times contributes the mean of those ratings."""
-    rows = reviews.select("reviewerID", "asin", "unixReviewTime", "overall", "reviewText").distinct()
+    rows = exact_distinct(reviews.select("reviewerID", "asin", "unixReviewTime", "overall", "reviewText"))
     return rows.groupBy("reviewerID", "asin").agg(F.avg("overall").alias("rating"))
 
 
@@ -64,6 +75,36 @@ def fit_als(indexed: DataFrame, rank: int = 10, max_iter: int = 10, reg: float =
     return als.fit(indexed)
 
 
+def _unit_vectors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
+    """(user, f, v) and (item, f, v): raw factors f and the unit vectors v on which a smaller
+    distance means a larger dot product of the raw factors."""
+    items = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("f"))
+    users = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("f"))
+    norm = lambda c: F.sqrt(F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x * x))
+    max_norm = items.agg(F.max(norm(F.col("f")))).first()[0] or 1.0
+    item_vec = items.select(
+        "item",
+        "f",
+        array_to_vector(
+            F.concat(
+                F.transform("f", lambda x: x / F.lit(max_norm)),
+                F.array(F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - (norm(F.col("f")) / F.lit(max_norm)) ** 2))),
+            )
+        ).alias("v"),
+    )
+    user_vec = users.select(
+        "user",
+        "f",
+        array_to_vector(
+            F.concat(
+                F.transform("f", lambda x: x / F.greatest(norm(F.col("f")), F.lit(1e-12))),
+                F.array(F.lit(0.0)),
+            )
+        ).alias("v"),
+    )
+    return user_vec, item_vec
+
+
 def recommend(
     model: ALSModel,
     indexed: DataFrame,
@@ -71,17 +112,26 @@ def recommend(
     items: DataFrame,
     k: int = 10,
     item_boost: DataFrame | None = None,
-    candidates: int = 50,
+    hash_tables: int = 6,
+    bucket_length: float = 0.5,
+    seed: int = 7,
 ) -> DataFrame:
-    """Top ``k`` products per reviewer that the reviewer has not rated yet:
-    (reviewerID, asin, score, rank).
-
-    ALS proposes ``candidates`` products per reviewer. ``item_boost`` (item, boost) adds a
-    per-product term to the ALS score before ranking.
-    """
-    proposed = model.recommendForAllUsers(candidates).select("user", F.explode("recommendations").alias("r"))
-    scored = proposed.select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
-    unseen = scored.join(indexed.select("user", "item"), ["user", "item"], "left_anti")
+    """Top ``k`` products per reviewer that the reviewer has not rated yet, among the LSH
+    candidates: (reviewerID, asin, score, rank). ``item_boost`` (item, boost) adds a
+    per-product term to the predicted rating before ranking."""
+    user_vec, item_vec = _unit_vectors(model)
+    lsh = BucketedRandomProjectionLSH(
+        inputCol="v", outputCol="h", bucketLength=bucket_length, numHashTables=hash_tables, seed=seed
+    ).fit(item_vec)
+    near = lsh.approxSimilarityJoin(user_vec, item_vec, 2.0, distCol="d")
+    pairs = near.select(
+        F.col("datasetA.user").alias("user"),
+        F.col("datasetB.item").alias("item"),
+        F.aggregate(
+            F.zip_with("datasetA.f", "datasetB.f", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x
+        ).alias("score"),
+    )
+    unseen = pairs.join(indexed.select("user", "item"), ["user", "item"], "left_anti")
     if item_boost is not None:
         unseen = unseen.join(item_boost, "item", "left").select(
             "user", "item", (F.col("score") + F.coalesce(F.col("boost"), F.lit(0.0))).alias("score")

@@ -51,3 +51,23 @@ def test_recommendations_skip_rated_products(spark):
     for r in got:
         per_user.setdefault(r.reviewerID, []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 3 for v in per_user.values())
+
+
+def test_lsh_candidates_find_most_of_the_exact_top_products(spark):
+    ratings = synthetic_ratings(spark, users=60, items=40, density=0.3)
+    indexed, users, items = rec.indexed_ratings(ratings)
+    model = rec.fit_als(indexed, rank=3, max_iter=10)
+    got = {(r.reviewerID, r.asin) for r in rec.recommend(model, indexed, users, items, k=5).collect()}
+    # Brute force: score every (reviewer, unrated product) pair from the learned factors.
+    uf = {r.id: r.features for r in model.userFactors.collect()}
+    vf = {r.id: r.features for r in model.itemFactors.collect()}
+    uname = {r.user: r.reviewerID for r in users.collect()}
+    iname = {r.item: r.asin for r in items.collect()}
+    rated = {(r.user, r.item) for r in indexed.collect()}
+    exact = set()
+    for u, f in uf.items():
+        scores = sorted(
+            ((sum(a * b for a, b in zip(f, g)), i) for i, g in vf.items() if (u, i) not in rated), key=lambda t: (-t[0], t[1])
+        )
+        exact |= {(uname[u], iname[i]) for _, i in scores[:5]}
+    assert len(got & exact) >= 0.6 * len(exact)
