@@ -3,14 +3,16 @@
 Each ``refresh`` drains the three streams and updates the result incrementally. The set of
 (query, post) matches grows from two sides: queries that appear for the first time are searched
 against every post stored so far, and posts that arrive are matched against every query known
-so far. Together these cover every pair exactly as a full search would. Per query only the
-newest ``fetch`` matching ids are kept, and keeping the top ids of a set union is idempotent,
-so a replayed batch changes nothing. Cached queries keep their stored lists and are never
+so far. Together these cover every pair exactly as a full search would. Both sides log their
+newest ``fetch`` matches per query as parts of one log (a replayed batch rewrites its own
+part), and the answer keeps the newest ``fetch`` ids per query over the whole log. Cached queries keep their stored lists and are never
 searched. After draining, the table equals the batch job's result over the same inputs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from catalink.operators.search import collect_search_results, limit_posts_per_qu
 from catalink.plans.enrichment import reviewed_requests
 from catalink.settings import Settings
 from catalink.sources.versioned import VersionedTable
-from catalink.streaming.pipelines import ingest_review_stream
+from catalink.streaming.pipelines import ingest_review_stream, newest_matches
 from catalink.streaming.sources import run_until_drained
-from catalink.streaming.state import BatchState
+from catalink.streaming.state import BatchLog, batch_key
 
 
 class ContinuousEnrichment:
@@ -33,7 +35,7 @@ class ContinuousEnrichment:
         self.root = root.rstrip("/")
         self.cache = cache
         self.settings = settings
-        self.matches = BatchState(spark, f"{self.root}/matches")
+        self.matches = BatchLog(spark, f"{self.root}/matches")
         self.searched = VersionedTable(spark, f"{self.root}/searched")
         self.enriched = VersionedTable(spark, f"{self.root}/enriched")
 
@@ -46,9 +48,8 @@ class ContinuousEnrichment:
         except Exception:
             return None
 
-    def _keep_top(self, current: DataFrame | None, new: DataFrame) -> DataFrame:
-        merged = new if current is None else current.select("query", "id").unionByName(new)
-        return limit_posts_per_query(merged.distinct(), self.settings.fetch).select("query", "id")
+    def _newest(self, found: DataFrame) -> DataFrame:
+        return limit_posts_per_query(found, self.settings.fetch).select("query", "id")
 
     def _ingest_products(self, products: DataFrame) -> None:
         writer = products.select("asin", "title").writeStream.format("parquet").option("path", self._path("products"))
@@ -62,7 +63,7 @@ class ContinuousEnrichment:
         posts = self._posts()
         if posts is not None and not new.isEmpty():
             found = search_posts(new, post_documents(posts, self.settings.token_pattern)).select("query", "id")
-            self.matches.replace(lambda current: self._keep_top(current, found))
+            self.matches.write(f"q{uuid.uuid4().hex}", self._newest(found))
         everything = new if known is None else known.unionByName(new)
         self.searched.commit(everything)
         return self.searched.read()
@@ -75,7 +76,7 @@ class ContinuousEnrichment:
             try:
                 df.write.mode("overwrite").parquet(f"{self._path('posts')}/batch={batch_id}")
                 found = search_posts(queries, post_documents(df, settings.token_pattern)).select("query", "id")
-                self.matches.apply(batch_id, lambda current: self._keep_top(current, found))
+                self.matches.write(batch_key(batch_id), self._newest(found))
             finally:
                 df.unpersist()
 
@@ -91,7 +92,7 @@ class ContinuousEnrichment:
         queries = self._search_new_queries(searchable)
         self._ingest_posts(posts, queries)
 
-        matched = self.matches.current()
+        matched = newest_matches(self.matches, s.fetch)
         stored = self._posts()
         if matched is None or stored is None:
             matched = self.spark.createDataFrame([], "query string, id bigint, text string, author_id string")

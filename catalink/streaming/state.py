@@ -1,51 +1,48 @@
-"""State tables maintained batch by batch from ``foreachBatch``.
-
-Each micro-batch produces a new version of the table. Every row carries ``applied_batch``, the
-id of the newest batch the version includes, so when Spark replays a batch after a failure
-the table already holding it is left alone and nothing is counted twice.
+"""Streaming state kept as a log of per-batch parts.
+
+Each micro-batch writes only its own contribution to ``part=<key>`` under the log folder, with
+overwrite, so a batch that Spark replays after a failure replaces its own part instead of
+adding to it. Readers see only parts whose write finished (Spark's ``_SUCCESS`` marker) and fold
+them into the current answer: the newest ids per query are the newest ids of the union of the
+parts, and counts are the sums of the parts. Work per batch is proportional to the batch, never
+to the accumulated state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from catalink.sources.versioned import VersionedTable
+from catalink import workspace
+
+MARKER = "_SUCCESS"
 
 
-class BatchState(VersionedTable):
-    """A versioned table updated once per micro-batch."""
+class BatchLog:
+    """A folder of per-batch Parquet parts."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-
-    def current(self) -> DataFrame | None:
-        """The newest complete version, without the bookkeeping column."""
-        df = self.read()
-        return None if df is None else df.drop("applied_batch")
-
-    def applied(self) -> int:
-        """The newest batch id the table includes, or -1."""
-        df = self.read()
-        if df is None:
-            return -1
-        row = df.agg(F.max("applied_batch").alias("b")).first()
-        return -1 if row["b"] is None else int(row["b"])
-
-    def replace(self, update: Callable[[DataFrame | None], DataFrame]) -> None:
-        """Commit ``update(current)`` outside any micro-batch, keeping the recorded batch id."""
-        applied = self.applied()
-        self.commit(update(self.current()).withColumn("applied_batch", F.lit(applied).cast("long")))
-
-    def apply(self, batch_id: int, update: Callable[[DataFrame | None], DataFrame]) -> bool:
-        """Commit ``update(current)`` as the version for ``batch_id`` unless it is already in.
-
-        Returns True when a new version was written.
-        """
-        if batch_id <= self.applied():
-            return False
-        new = update(self.current())
-        self.commit(new.withColumn("applied_batch", F.lit(batch_id).cast("long")))
-        return True
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, key: str, df: DataFrame) -> None:
+        """Write (or rewrite, on replay) the part of ``key``."""
+        df.write.mode("overwrite").parquet(f"{self.root}/part={key}")
+
+    def parts(self) -> list[str]:
+        """Paths of the completely written parts."""
+        names = [n for n in workspace.list_dirs(self.spark, self.root) if n.startswith("part=")]
+        return sorted(
+            f"{self.root}/{n}" for n in names if workspace.exists(self.spark, f"{self.root}/{n}/{MARKER}")
+        )
+
+    def read(self) -> DataFrame | None:
+        """All complete parts, with their key in column ``part``; None when there are none."""
+        parts = self.parts()
+        if not parts:
+            return None
+        return self.spark.read.option("basePath", self.root).parquet(*parts)
+
+
+def batch_key(batch_id: int) -> str:
+    """Part key of a micro-batch; zero-padded so keys sort by batch."""
+    return f"b{batch_id:012d}"
