@@ -61,6 +61,16 @@ def products_without_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalogue category: enriched products, those with posts, and distinct posts."""
+    return reports.enrichment_coverage(enriched_rows(spark, tables_dir), read_table(spark, tables_dir, "products"))
+
+
+def attached_post_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post language: attached posts and products reached."""
+    return reports.attached_post_languages(enriched_rows(spark, tables_dir), read_table(spark, tables_dir, "posts"))
+
+
 # DuckDB reference SQL for the jobs above, over the tables registered as views by name.
 
 _E = enriched_ctes()
@@ -96,3 +106,17 @@ FROM pp a JOIN pp b ON a.id = b.id AND a.asin < b.asin GROUP BY a.asin, b.asin""
 
 EMPTY_RESULT_PRODUCTS_SQL = f"""{_E}
 SELECT asin, title, query, from_cache FROM enriched WHERE len(tweets) = 0"""
+
+ENRICHMENT_COVERAGE_SQL = f"""{_E},
+cats AS (SELECT DISTINCT asin, coalesce(main_cat, '') AS main_cat FROM products),
+rows AS (SELECT c.main_cat, e.tweets FROM enriched e JOIN cats c USING (asin)),
+attached AS (SELECT DISTINCT main_cat, t.id AS id FROM (SELECT main_cat, unnest(tweets) AS t FROM rows))
+SELECT r.main_cat, count(*) AS requests, count(*) FILTER (WHERE len(r.tweets) > 0) AS with_posts,
+  coalesce((SELECT count(*) FROM attached a WHERE a.main_cat = r.main_cat), 0) AS distinct_posts
+FROM rows r GROUP BY r.main_cat"""
+
+ATTACHED_POST_LANGUAGES_SQL = f"""{_E},
+{_ELEMENTS},
+langs AS (SELECT DISTINCT CAST(id AS BIGINT) AS id, coalesce(lang, '') AS lang FROM posts)
+SELECT l.lang, count(DISTINCT e.id) AS n_posts, count(DISTINCT e.asin) AS n_products
+FROM elements e JOIN langs l USING (id) GROUP BY l.lang"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink import workspace
-from catalink.jobs._sql import DOCS, clean, search_ctes, surviving, u16len
+from catalink.jobs._sql import DOCS, clean, search_ctes, surviving, tokens, u16len
 from catalink.operators import cache as cache_ops
 from catalink.operators import filters, search
 from catalink.operators.reports import cleaned_queries
@@ -127,6 +127,11 @@ def approx_posts_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.count_matches(_job_queries(spark, tables_dir), _posts(spark, tables_dir))
 
 
+def search_candidate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For the job's queries (cache ignored): join token, candidate posts and matches."""
+    return search.candidate_load(_job_queries(spark, tables_dir), _posts(spark, tables_dir))
+
+
 def cache_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the job's cached queries: cached ids, fresh ids and ids in both."""
     cache = _cache(spark, tables_dir)
@@ -268,3 +273,21 @@ elements AS (SELECT query, r.id AS id FROM (SELECT query, unnest(results) AS r F
 absent AS (SELECT query, count(*) AS n FROM elements WHERE id NOT IN (SELECT id FROM present) GROUP BY query)
 SELECT c.query, CAST(len(c.results) AS INTEGER) AS n_results, CAST(a.n AS INTEGER) AS n_absent
 FROM search_cache c JOIN absent a USING (query)"""
+
+CANDIDATE_LOAD_SQL = f"""WITH {_JOB_QUERIES},
+{DOCS},
+freq AS (SELECT token, count(*) AS n FROM (SELECT unnest(toks) AS token FROM docs) GROUP BY token),
+qt AS (SELECT query, unnest({tokens('query')}) AS token FROM job_queries),
+scored AS (
+  SELECT qt.query, qt.token, coalesce(f.n, 0) AS n,
+         row_number() OVER (PARTITION BY qt.query ORDER BY coalesce(f.n, 0), qt.token) AS pick
+  FROM qt LEFT JOIN freq f USING (token)
+),
+rare AS (SELECT query, token, n FROM scored WHERE pick = 1 AND n > 0),
+qtok AS (SELECT query, {tokens('query')} AS toks FROM job_queries),
+matched AS (
+  SELECT q.query, count(*) AS m FROM qtok q JOIN docs d ON len(q.toks) > 0 AND list_has_all(d.toks, q.toks)
+  GROUP BY q.query
+)
+SELECT j.query, r.token, coalesce(r.n, 0) AS n_candidates, coalesce(m.m, 0) AS n_matches
+FROM job_queries j LEFT JOIN rare r USING (query) LEFT JOIN matched m USING (query)"""

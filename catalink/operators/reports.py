@@ -225,3 +225,32 @@ def approx_distinct_reviewers(reviews: DataFrame, settings: Settings = Settings(
     return s.groupBy("asin").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("reviewerID", lg_config_k)).alias("n_reviewers")
     )
+
+
+# ---------------------------------------------------------------- coverage
+
+
+def enrichment_coverage(enriched: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalogue category (``main_cat``, null as ''): enriched (asin, title) rows, how many
+    got at least one post, and the distinct posts attached. An asin listed under two
+    categories counts in both."""
+    cats = products.select("asin", F.coalesce("main_cat", F.lit("")).alias("main_cat")).distinct()
+    rows = enriched.join(cats, "asin")
+    per_row = rows.groupBy("main_cat").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.size("tweets") > 0).alias("with_posts")
+    )
+    posts = rows.select("main_cat", F.explode("tweets.id").alias("post_id")).distinct().groupBy("main_cat").agg(
+        F.count(F.lit(1)).alias("distinct_posts")
+    )
+    return per_row.join(posts, "main_cat", "left").select(
+        "main_cat", "requests", "with_posts", F.coalesce("distinct_posts", F.lit(0)).alias("distinct_posts")
+    )
+
+
+def attached_post_languages(enriched: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per post language (null as ''): distinct attached posts and the distinct asins they reach."""
+    langs = posts.select(F.col("id").cast("long").alias("post_id"), F.coalesce("lang", F.lit("")).alias("lang")).distinct()
+    attached = enriched.select("asin", F.explode("tweets.id").alias("post_id")).distinct()
+    return attached.join(langs, "post_id").groupBy("lang").agg(
+        F.count_distinct("post_id").alias("n_posts"), F.count_distinct("asin").alias("n_products")
+    )

@@ -134,3 +134,20 @@ def count_matches(queries: DataFrame, posts: DataFrame, token_pattern: str = DEF
     return queries.select("query").join(counts, "query", "left").select(
         "query", F.coalesce(F.col("n_matches"), F.lit(0)).cast("long").alias("n_matches")
     )
+
+
+def candidate_load(queries: DataFrame, posts: DataFrame, token_pattern: str = DEFAULT_TOKEN_PATTERN) -> DataFrame:
+    """(query, token, n_candidates, n_matches): each query's join token, the posts that token
+    brings into the search, and how many of them match. Queries that cannot match have a null
+    token and 0 candidates; the ratio shows which queries make the join work hardest."""
+    docs = post_documents(posts, token_pattern)
+    frequency = token_document_frequency(docs)
+    rare = rarest_tokens(queries, frequency, token_pattern).join(frequency, "token")
+    matches = search_posts(queries, docs, frequency, token_pattern).groupBy("query").agg(F.count(F.lit(1)).alias("n_matches"))
+    out = queries.select("query").join(rare, "query", "left").join(matches, "query", "left")
+    return out.select(
+        "query",
+        "token",
+        F.coalesce("n_posts", F.lit(0)).cast("long").alias("n_candidates"),
+        F.coalesce("n_matches", F.lit(0)).cast("long").alias("n_matches"),
+    )
