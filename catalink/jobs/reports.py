@@ -120,3 +120,11 @@ ATTACHED_POST_LANGUAGES_SQL = f"""{_E},
 langs AS (SELECT DISTINCT CAST(id AS BIGINT) AS id, coalesce(lang, '') AS lang FROM posts)
 SELECT l.lang, count(DISTINCT e.id) AS n_posts, count(DISTINCT e.asin) AS n_products
 FROM elements e JOIN langs l USING (id) GROUP BY l.lang"""
+
+MENTION_COMPONENTS_SQL = "WITH RECURSIVE" + _E[len("WITH"):] + f""",
+{_ELEMENTS},
+pp AS (SELECT DISTINCT asin, id FROM elements),
+links AS (SELECT DISTINCT a.asin AS a, b.asin AS b FROM pp a JOIN pp b ON a.id = b.id),
+reach(asin, other) AS (SELECT a, b FROM links UNION SELECT r.asin, l.b FROM reach r JOIN links l ON l.a = r.other),
+comp AS (SELECT asin, min(other) AS component FROM reach GROUP BY asin)
+SELECT asin, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
