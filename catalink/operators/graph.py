@@ -22,6 +22,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Returns (node, component, size): component is the smallest node of its component and
     size the number of nodes in it. ``link`` values only connect nodes; they are not nodes.
+    Each round is checkpointed together with a flag saying whether the node's label moved, so
+    the convergence test reads only that flag from the checkpoint.
     """
     spark = edges.sparkSession
     workspace.checkpoint_root(spark)
@@ -29,20 +31,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     for _ in range(max_rounds):
         link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        node_label = (
-            edges.join(link_label, "link").groupBy("node").agg(F.min("label").alias("via"))
-            .join(labels, "node")
-            .select("node", F.least("via", "label").alias("label"))
-        )
+        via = edges.join(link_label, "link").groupBy("node").agg(F.min("label").alias("via"))
+        moved = labels.join(via, "node").select("node", F.col("label").alias("old"), F.least("via", "label").alias("label"))
+        pointer = moved.select(F.col("node").alias("target"), F.col("label").alias("target_label"))
         jumped = (
-            node_label.alias("n")
-            .join(node_label.alias("p"), F.col("n.label") == F.col("p.node"), "left")
-            .select(F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("p.label"), F.col("n.label"))).alias("label"))
+            moved.join(pointer, moved["label"] == pointer["target"], "left")
+            .select(
+                "node",
+                "old",
+                F.least(F.col("label"), F.coalesce(F.col("target_label"), F.col("label"))).alias("label"),
+            )
+            .withColumn("moved", F.col("label") != F.col("old"))
             .checkpoint(eager=True)
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("moved")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
