@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink import workspace
+from catalink.jobs._sql import enriched_ctes
 from catalink.jobs.pipeline import enriched_rows
 from catalink.schemas import ENRICHED, RAW_POSTS, SEARCH_CACHE
 from catalink.sinks import files
@@ -32,10 +33,12 @@ PRODUCT_CSV_COLUMNS = ("asin", "title", "brand", "main_cat", "category", "price"
 
 
 def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the products as headerless, fully quoted CSV and read the files back."""
+    """Write the products as headerless, fully quoted CSV and read the files back; a null and
+    an empty string read back alike, so both are returned as ''."""
     path = f"{workspace.new_run_dir(spark, 'write_csv')}/products"
     files.write_csv(read_table(spark, tables_dir, "products").select(*PRODUCT_CSV_COLUMNS), path)
-    return files.read_csv_back(spark, path, PRODUCT_CSV_COLUMNS)
+    back = files.read_csv_back(spark, path, PRODUCT_CSV_COLUMNS)
+    return back.select([F.coalesce(F.col(c), F.lit("")).alias(c) for c in PRODUCT_CSV_COLUMNS])
 
 
 def write_json_array(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +66,11 @@ def export_enriched_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{workspace.new_run_dir(spark, 'export_enriched_csv')}/enriched"
     files.write_csv(enriched_rows(spark, tables_dir), path)
     back = files.read_csv_back(spark, path, ("asin", "title", "tweets"))
-    return back.select("asin", "title", F.col("tweets").alias("tweets_json"))
+    return back.select(
+        F.coalesce("asin", F.lit("")).alias("asin"),
+        F.coalesce("title", F.lit("")).alias("title"),
+        F.col("tweets").alias("tweets_json"),
+    )
 
 
 def export_enriched_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +86,18 @@ REVIEWS_TABLE_SQL = "SELECT * FROM reviews"
 POSTS_TABLE_SQL = "SELECT * FROM posts"
 SEARCH_CACHE_TABLE_SQL = "SELECT query, results FROM search_cache"
 CACHE_ARRAY_SQL = "SELECT CAST(row_number() OVER (ORDER BY query) - 1 AS BIGINT) AS position, query, results FROM search_cache"
+
+_TRIM = "'^[\\x00-\\x20]+|[\\x00-\\x20]+$'"
+
+
+def _csv_value(e: str) -> str:
+    return f"coalesce(regexp_replace({e}, {_TRIM}, '', 'g'), '')"
+
+
+PRODUCTS_CSV_SQL = "SELECT " + ", ".join(
+    f"{_csv_value(f'to_json({c})' if c in ('category', 'also_buy') else c)} AS {c}" for c in PRODUCT_CSV_COLUMNS
+) + " FROM products"
+
+ENRICHED_CSV_SQL = f"""{enriched_ctes()}
+SELECT {_csv_value('asin')} AS asin, {_csv_value('title')} AS title, {_csv_value('to_json(tweets)')} AS tweets_json
+FROM enriched"""
