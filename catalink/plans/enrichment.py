@@ -26,8 +26,9 @@ from catalink.operators.catalog import select_reviewed_products
 from catalink.operators.filters import filter_query_length
 from catalink.operators.search import post_documents, search
 from catalink.settings import Settings
-from catalink.sinks.files import write_json_array, write_snapshot
+from catalink.sinks.files import write_json_array
 from catalink.sources.cache_store import SearchCacheStore, empty_cache
+from catalink.sources.versioned import VersionedTable
 
 
 @contextmanager
@@ -148,21 +149,31 @@ def commit_and_attach(
     settings: Settings = Settings(),
     partition_by: tuple[str, ...] = (),
 ) -> RunResult:
-    """Commit the merged cache, attach lists to requests from it and write every output."""
+    """Commit the merged cache, attach lists to requests from it and write every output.
+
+    The enriched table is written as the next numbered version under ``out_dir/enriched``
+    (its JSON array and summary under the same version name), so a restarted run never
+    reads or deletes what a stopped one left behind.
+    """
     counts = enrichment_counts(e, settings)
     # Misses have no cache key, so the fresh rows never collide with the old ones.
     version = store.commit(e.cache.unionByName(e.fresh))
     answers = store.read_version(version) if version else empty_cache(spark)
     enriched = attach_posts(e.searchable, answers, settings.keep_empty).select(*e.keys, "title", "tweets")
-    enriched_path = f"{out_dir}/enriched"
-    write_snapshot(enriched, enriched_path, partition_by)
+    outputs = VersionedTable(spark, f"{out_dir}/enriched")
+    enriched_path = outputs.next_path()
+    writer = enriched.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(enriched_path)
     stored = spark.read.parquet(enriched_path)
-    json_path = f"{out_dir}/enriched_json"
+    name = enriched_path.rsplit("/", 1)[1]
+    json_path = f"{out_dir}/enriched_json/{name}"
     write_json_array(stored.select(*e.keys, "title", "tweets"), json_path, [*e.keys, "title"])
     if not settings.keep_empty:
         counts["output_rows"] = stored.count()
-    summary_path = f"{out_dir}/summary"
-    summary_frame(spark, counts).coalesce(1).write.mode("overwrite").json(summary_path)
+    summary_path = f"{out_dir}/summary/{name}"
+    summary_frame(spark, counts).coalesce(1).write.mode("errorifexists").json(summary_path)
     return RunResult(enriched_path, json_path, summary_path, version, counts)
 
 

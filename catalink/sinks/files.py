@@ -93,8 +93,9 @@ def read_csv_back(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
 
 
 def write_json_array(df: DataFrame, path: str, order_by: Sequence[str | Column]) -> None:
-    """Write ``df`` as one file holding a JSON array: '[' first, one object per line separated
-    by commas, ']' last. Null fields are omitted; empty lists stay []. Zero rows give '[]'.
+    """Write ``df`` to the new folder ``path`` as one file holding a JSON array: '[' first, one
+    object per line separated by commas, ']' last. Null fields are omitted; empty lists stay
+    []. Zero rows give '[]'.
 
     One file means one writing task. A window over ``order_by`` with no partitioning brings the
     rows to that task already sorted; ``row_number`` finds the first row and ``lead`` the last,
@@ -103,7 +104,7 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence[str | Column])
     """
     spark = df.sparkSession
     if df.isEmpty():
-        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("overwrite").text(path)
+        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("errorifexists").text(path)
         return
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     w = Window.orderBy(*order)
@@ -115,7 +116,7 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence[str | Column])
         js,
         F.when(last, F.lit("\n]")).otherwise(F.lit(",")),
     )
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

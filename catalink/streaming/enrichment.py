@@ -36,6 +36,7 @@ class ContinuousEnrichment:
         self.cache = cache
         self.settings = settings
         self.matches = BatchLog(spark, f"{self.root}/matches")
+        self.posts = BatchLog(spark, f"{self.root}/posts")
         self.searched = VersionedTable(spark, f"{self.root}/searched")
         self.enriched = VersionedTable(spark, f"{self.root}/enriched")
 
@@ -43,10 +44,8 @@ class ContinuousEnrichment:
         return f"{self.root}/{name}"
 
     def _posts(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path("posts"))
-        except Exception:
-            return None
+        stored = self.posts.read()
+        return None if stored is None else stored.drop("part")
 
     def _newest(self, found: DataFrame) -> DataFrame:
         return limit_posts_per_query(found, self.settings.fetch).select("query", "id")
@@ -74,7 +73,7 @@ class ContinuousEnrichment:
         def merge_batch(df: DataFrame, batch_id: int) -> None:
             df.persist()
             try:
-                df.write.mode("overwrite").parquet(f"{self._path('posts')}/batch={batch_id}")
+                self.posts.write(batch_key(batch_id), df)
                 found = search_posts(queries, post_documents(df, settings.token_pattern)).select("query", "id")
                 self.matches.write(batch_key(batch_id), self._newest(found))
             finally:

@@ -1,16 +1,20 @@
 """Streaming state kept as a log of per-batch parts.
 
-Each micro-batch writes only its own contribution to ``part=<key>`` under the log folder, with
-overwrite, so a batch that Spark replays after a failure replaces its own part instead of
-adding to it. Readers see only parts whose write finished (Spark's ``_SUCCESS`` marker) and fold
-them into the current answer: the newest ids per query are the newest ids of the union of the
+Each micro-batch writes only its own contribution as a part of the log folder. A batch that
+Spark replays after a failure finds its part already complete and writes nothing, or, if the
+earlier attempt stopped part way, writes a new attempt next to it; nothing is ever deleted.
+Readers take one complete attempt (Spark's ``_SUCCESS`` marker) per part and fold the parts
+into the current answer: the newest ids per query are the newest ids of the union of the
 parts, and counts are the sums of the parts. Work per batch is proportional to the batch, never
 to the accumulated state.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalink import workspace
 
@@ -18,29 +22,43 @@ MARKER = "_SUCCESS"
 
 
 class BatchLog:
-    """A folder of per-batch Parquet parts."""
+    """A folder of per-batch Parquet parts, ``part=<key>~<attempt>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, key: str, df: DataFrame) -> None:
-        """Write (or rewrite, on replay) the part of ``key``."""
-        df.write.mode("overwrite").parquet(f"{self.root}/part={key}")
+    def _complete(self) -> dict[str, str]:
+        """Key -> the first complete attempt folder of that key."""
+        chosen: dict[str, str] = {}
+        for name in sorted(workspace.list_dirs(self.spark, self.root)):
+            if not name.startswith("part=") or not workspace.exists(self.spark, f"{self.root}/{name}/{MARKER}"):
+                continue
+            key = name[len("part="):].split("~", 1)[0]
+            chosen.setdefault(key, f"{self.root}/{name}")
+        return chosen
+
+    def write(self, key: str, df: DataFrame) -> bool:
+        """Write the part of ``key`` unless a complete attempt exists; True when written.
+
+        Parts must be deterministic functions of their batch, so a replay may skip.
+        """
+        if key in self._complete():
+            return False
+        df.write.mode("errorifexists").parquet(f"{self.root}/part={key}~{uuid.uuid4().hex[:8]}")
+        return True
 
     def parts(self) -> list[str]:
-        """Paths of the completely written parts."""
-        names = [n for n in workspace.list_dirs(self.spark, self.root) if n.startswith("part=")]
-        return sorted(
-            f"{self.root}/{n}" for n in names if workspace.exists(self.spark, f"{self.root}/{n}/{MARKER}")
-        )
+        """Paths of one complete attempt per part, in key order."""
+        return [path for _, path in sorted(self._complete().items())]
 
     def read(self) -> DataFrame | None:
-        """All complete parts, with their key in column ``part``; None when there are none."""
+        """All chosen parts, with their key in column ``part``; None when there are none."""
         parts = self.parts()
         if not parts:
             return None
-        return self.spark.read.option("basePath", self.root).parquet(*parts)
+        df = self.spark.read.option("basePath", self.root).parquet(*parts)
+        return df.withColumn("part", F.split(F.col("part"), "~").getItem(0))
 
 
 def batch_key(batch_id: int) -> str:
