@@ -7,11 +7,16 @@ Readers take one complete attempt (Spark's ``_SUCCESS`` marker) per part and fol
 into the current answer: the newest ids per query are the newest ids of the union of the
 parts, and counts are the sums of the parts. Work per batch is proportional to the batch, never
 to the accumulated state.
+
+``compact`` bounds the cost of reading a long log: it folds the parts (and the previous base)
+into a new base folder that lists the parts it covers; readers then take the newest complete
+base and only the parts it does not cover. Old folders are left in place, never deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,27 +43,74 @@ class BatchLog:
             chosen.setdefault(key, f"{self.root}/{name}")
         return chosen
 
+    def _base(self) -> tuple[str | None, set[str]]:
+        """The newest complete base folder and the part keys it covers."""
+        bases = [n for n in workspace.list_dirs(self.spark, self.root) if n.startswith("base=")]
+        for name in sorted(bases, reverse=True):
+            path = f"{self.root}/{name}"
+            if workspace.exists(self.spark, f"{path}/rows/{MARKER}") and workspace.exists(self.spark, f"{path}/covers/{MARKER}"):
+                covered = {r["key"] for r in self.spark.read.parquet(f"{path}/covers").collect()}
+                return path, covered
+        return None, set()
+
     def write(self, key: str, df: DataFrame) -> bool:
         """Write the part of ``key`` unless a complete attempt exists; True when written.
 
         Parts must be deterministic functions of their batch, so a replay may skip.
         """
-        if key in self._complete():
+        _, covered = self._base()
+        if key in covered or key in self._complete():
             return False
         df.write.mode("errorifexists").parquet(f"{self.root}/part={key}~{uuid.uuid4().hex[:8]}")
         return True
 
     def parts(self) -> list[str]:
-        """Paths of one complete attempt per part, in key order."""
-        return [path for _, path in sorted(self._complete().items())]
+        """Paths of one complete attempt per part not covered by the base, in key order."""
+        _, covered = self._base()
+        return [path for key, path in sorted(self._complete().items()) if key not in covered]
 
     def read(self) -> DataFrame | None:
-        """All chosen parts, with their key in column ``part``; None when there are none."""
+        """The base rows and every uncovered part; None when there is nothing yet.
+
+        Part rows carry their key in column ``part``; base rows carry ''.
+        """
+        base, _ = self._base()
         parts = self.parts()
-        if not parts:
+        frames = []
+        if parts:
+            df = self.spark.read.option("basePath", self.root).parquet(*parts)
+            frames.append(df.withColumn("part", F.split(F.col("part"), "~").getItem(0)))
+        if base is not None:
+            frames.append(self.spark.read.parquet(f"{base}/rows").withColumn("part", F.lit("")))
+        if not frames:
             return None
-        df = self.spark.read.option("basePath", self.root).parquet(*parts)
-        return df.withColumn("part", F.split(F.col("part"), "~").getItem(0))
+        out = frames[0]
+        for other in frames[1:]:
+            out = out.unionByName(other)
+        return out
+
+    def pending(self) -> int:
+        """How many parts the base does not cover yet."""
+        return len(self.parts())
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame]) -> str | None:
+        """Fold everything readable into a new base that covers the current parts.
+
+        ``fold`` maps the rows of ``read()`` (without ``part``) to rows of the same shape, for
+        example the newest ids per query or the summed counts.
+        """
+        base, covered = self._base()
+        keys = sorted(set(self._complete()) - covered)
+        if not keys:
+            return base
+        rows = self.read()
+        # Bases sort by how many parts they cover, so the newest complete base is found first.
+        path = f"{self.root}/base={len(covered) + len(keys):012d}~{uuid.uuid4().hex[:8]}"
+        fold(rows.drop("part")).write.mode("errorifexists").parquet(f"{path}/rows")
+        self.spark.createDataFrame([(k,) for k in sorted(covered | set(keys))], "key string").coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{path}/covers")
+        return path
 
 
 def batch_key(batch_id: int) -> str:
