@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference SQL that tests compare the jobs against.
+"""Building blocks of the independent DuckDB SQL that tests compare the jobs against.
 
 The SQL states each result independently of the Spark plan: the search, for example, checks
 every (query, post) pair with ``list_has_all`` instead of joining on a rarest token.

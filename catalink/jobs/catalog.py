@@ -137,7 +137,7 @@ def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.approx_distinct_reviewers(read_table(spark, tables_dir, "reviews"))
 
 
-# DuckDB reference SQL for the jobs above, over the tables registered as views by name.
+# Independent DuckDB SQL stating the results of the jobs above, over the tables as views by name.
 
 SELECT_REVIEWED_PRODUCTS_SQL = f"""WITH survivors AS (SELECT DISTINCT asin FROM ({surviving()})),
 gated AS (SELECT asin, title FROM products WHERE {u16len("coalesce(title, '')")} >= 100)

@@ -80,7 +80,7 @@ def export_enriched_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_jsonl(spark, path, ENRICHED)
 
 
-# DuckDB reference SQL for the jobs above: what each written table reads back as.
+# Independent DuckDB SQL stating what each written table reads back as.
 
 REVIEWS_TABLE_SQL = "SELECT * FROM reviews"
 POSTS_TABLE_SQL = "SELECT * FROM posts"

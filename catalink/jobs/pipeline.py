@@ -205,7 +205,7 @@ def enrich_all_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.read_enriched(spark, result).select("entity", "asin", "title", "tweets")
 
 
-# DuckDB reference SQL for the jobs above, over the tables registered as views by name.
+# Independent DuckDB SQL stating the results of the jobs above, over the tables as views by name.
 
 ENRICHED_PRODUCTS_SQL = f"""{enriched_ctes()}
 SELECT asin, title, tweets FROM enriched"""

@@ -71,7 +71,7 @@ def attached_post_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.attached_post_languages(enriched_rows(spark, tables_dir), read_table(spark, tables_dir, "posts"))
 
 
-# DuckDB reference SQL for the jobs above, over the tables registered as views by name.
+# Independent DuckDB SQL stating the results of the jobs above, over the tables as views by name.
 
 _E = enriched_ctes()
 

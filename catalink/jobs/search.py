@@ -186,7 +186,7 @@ def cache_posts_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cache.join(absent, "query").select("query", F.size("results").cast("int").alias("n_results"), "n_absent")
 
 
-# DuckDB reference SQL for the jobs above, over the tables registered as views by name.
+# Independent DuckDB SQL stating the results of the jobs above, over the tables as views by name.
 
 _PRODUCT_QUERIES = f"""product_queries AS (
   SELECT DISTINCT lower(coalesce(title, '')) AS query FROM products
