@@ -72,12 +72,6 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, for example a completion marker."""
-    fs, p = _path(spark, path)
-    fs.create(p, True).close()
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (never call it on a path from the caller)."""
     fs, p = _path(spark, path)

@@ -287,3 +287,20 @@ def test_json_and_snapshot_ingest_agree(spark, scratch):
     assert sorted(map(tuple, p_mem.collect())) == sorted(map(tuple, p_snap.collect()))
     with pytest.raises(ValueError):
         ingest(spark, "both", "movies", f"{scratch}/snap")
+
+
+def test_lines_from_files_feed_the_strict_reader(spark, scratch):
+    import os
+
+    from catalink.sources.jsonl import lines_from_files
+
+    # Raw files made up for the test, laid out as <entity>/<file>.
+    os.makedirs(f"{scratch}/raw/movies")
+    with open(f"{scratch}/raw/movies/reviews-0000.json", "w", encoding="utf-8") as fh:
+        fh.write('{"asin": "P1", "reviewerID": "U1", "unixReviewTime": 1325376000, "reviewText": "a"}\n')
+        fh.write('{"asin": "P2", "reviewerID": "U2", "unixReviewTime": 1325376001}\n')
+    lines = lines_from_files(spark, f"{scratch}/raw/*/*.json")
+    rows = sorted((r.line_id, r.line[:12]) for r in lines.collect())
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows) and len(rows) == 2
+    got = sorted((r.asin, r.reviewText) for r in read_reviews_json(spark, lines).collect())
+    assert got == [("P1", "a"), ("P2", "")]
