@@ -70,6 +70,11 @@ def rarest_tokens(queries: DataFrame, frequency: DataFrame, token_pattern: str =
     return best.where(F.col("best.n") > 0).select("query", F.col("best.token").alias("token"))
 
 
+def query_vocabulary(queries: DataFrame, token_pattern: str = DEFAULT_TOKEN_PATTERN) -> DataFrame:
+    """(token): the distinct tokens of the queries."""
+    return queries.select(F.explode(tokens("query", token_pattern)).alias("token")).distinct()
+
+
 def search_posts(
     queries: DataFrame,
     docs: DataFrame,
@@ -80,12 +85,15 @@ def search_posts(
 
     ``queries`` holds distinct queries in column ``query``; ``docs`` comes from
     ``post_documents``. Each (query, id) appears once, because posts are unique by id and each
-    query is joined on exactly one of its tokens.
+    query is joined on exactly one of its tokens. Post tokens are first reduced to the
+    queries' vocabulary (a semi join that adaptive execution broadcasts once it has measured
+    the vocabulary), so a search for a few queries shuffles only the postings of their tokens.
     """
+    postings = post_tokens(docs).join(query_vocabulary(queries, token_pattern), "token", "left_semi")
     if frequency is None:
-        frequency = token_document_frequency(docs)
+        frequency = postings.groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
     rare = rarest_tokens(queries, frequency, token_pattern)
-    candidates = rare.join(post_tokens(docs), "token").select("query", "id")
+    candidates = rare.join(postings, "token").select("query", "id")
     confirmed = candidates.join(docs, "id").where(
         F.size(F.array_except(tokens("query", token_pattern), F.col("tokens"))) == 0
     )
@@ -123,7 +131,7 @@ def search(
     (and persisted) once by the caller."""
     if docs is None:
         docs = post_documents(posts, token_pattern)
-    matches = search_posts(queries, docs, token_document_frequency(docs), token_pattern)
+    matches = search_posts(queries, docs, None, token_pattern)
     return collect_search_results(queries, limit_posts_per_query(matches, fetch))
 
 

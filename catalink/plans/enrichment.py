@@ -156,8 +156,10 @@ def commit_and_attach(
     reads or deletes what a stopped one left behind.
     """
     counts = enrichment_counts(e, settings)
-    # Misses have no cache key, so the fresh rows never collide with the old ones.
-    version = store.commit(e.cache.unionByName(e.fresh))
+    # Misses have no cache key, so the fresh rows never collide with the old ones. Without
+    # misses the posts are not read at all.
+    fresh = e.fresh if counts["cache_misses"] > 0 else empty_cache(spark)
+    version = store.commit(e.cache.unionByName(fresh))
     answers = store.read_version(version) if version else empty_cache(spark)
     enriched = attach_posts(e.searchable, answers, settings.keep_empty).select(*e.keys, "title", "tweets")
     outputs = VersionedTable(spark, f"{out_dir}/enriched")
