@@ -5,7 +5,8 @@ the query, in any order. Joining every query token against every post token woul
 most common words (and the most mentioned product) dominate the join. Instead:
 
 1. Posts are de-duplicated by id and tokenised once (``post_documents``).
-2. Each token's document frequency is counted with a partial aggregate (``token_document_frequency``).
+2. Post tokens are reduced to the vocabulary of the queries being searched, and each remaining
+   token's document frequency is counted with a partial aggregate.
 3. Each distinct query is joined to the posts holding its rarest token only (``rarest_tokens``);
    a query with a token no post holds cannot match and drops out here.
 4. Candidates are confirmed by checking that no query token is missing from the post.
