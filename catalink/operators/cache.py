@@ -10,8 +10,10 @@ def lookup_search_cache(requests: DataFrame, cache: DataFrame) -> DataFrame:
     """Add ``cache_hit``: true when some cache key equals the request's query exactly.
 
     A cached empty list is a hit. Keys are compared as stored, so 'alien ' misses 'alien'.
+    Cache keys are unique (every committed version keeps one row per query), so the keys join
+    the requests directly.
     """
-    keys = cache.select("query").distinct().withColumn("cache_hit", F.lit(True))
+    keys = cache.select("query").withColumn("cache_hit", F.lit(True))
     return requests.join(keys, "query", "left").select(
         *requests.columns, F.coalesce(F.col("cache_hit"), F.lit(False)).alias("cache_hit")
     )
