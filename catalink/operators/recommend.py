@@ -7,16 +7,20 @@ before them; only one count per bucket reaches the driver.
 
 Scoring every reviewer against every product would grow with their product. Candidates are
 found instead with locality-sensitive hashing: item factors are scaled into unit vectors with
-one extra coordinate and reviewer factors are normalised, so that a smaller Euclidean distance
-means a larger predicted rating; random-projection hashing then pairs each reviewer only with
-the products that share a hash bucket in some table (an equi-join on the bucket), and the
-candidates are ranked by their exact predicted rating.
+one extra coordinate and reviewer factors are normalised, so that a smaller angle means a
+larger predicted rating. Each hash table maps a vector to the signs of its dot products with
+``bits`` random hyperplanes; ``bits`` grows with the number of products so that a bucket holds
+about ``bucket_items`` of them. A reviewer is paired only with the products sharing its
+bucket in some table (an equi-join on table and bucket), so candidates per reviewer stay near
+``tables * bucket_items`` however large the catalogue, and are ranked by their exact
+predicted rating.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
+import math
+import random
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,8 +80,8 @@ def fit_als(indexed: DataFrame, rank: int = 10, max_iter: int = 10, reg: float =
 
 
 def _unit_vectors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
-    """(user, f, v) and (item, f, v): raw factors f and the unit vectors v on which a smaller
-    distance means a larger dot product of the raw factors."""
+    """(user, f, v) and (item, f, v): raw factors f and unit vectors v on which a smaller angle
+    means a larger dot product of the raw factors."""
     items = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("f"))
     users = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("f"))
     norm = lambda c: F.sqrt(F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x * x))
@@ -85,26 +89,39 @@ def _unit_vectors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
     item_vec = items.select(
         "item",
         "f",
-        array_to_vector(
-            F.concat(
-                F.transform("f", lambda x: x / F.lit(max_norm)),
-                F.array(F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - (norm(F.col("f")) / F.lit(max_norm)) ** 2))),
-            )
+        F.concat(
+            F.transform("f", lambda x: x / F.lit(max_norm)),
+            F.array(F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - (norm(F.col("f")) / F.lit(max_norm)) ** 2))),
         ).alias("v"),
     )
     user_vec = users.select(
         "user",
         "f",
-        array_to_vector(
-            F.concat(
-                F.transform("f", lambda x: x / F.greatest(norm(F.col("f")), F.lit(1e-12))),
-                F.array(F.lit(0.0)),
-            )
+        F.concat(
+            F.transform("f", lambda x: x / F.greatest(norm(F.col("f")), F.lit(1e-12))),
+            F.array(F.lit(0.0)),
         ).alias("v"),
     )
     return user_vec, item_vec
 
 
+def _buckets(vectors: DataFrame, key: str, planes: list[list[list[float]]]) -> DataFrame:
+    """(key, table, bucket): the sign pattern of ``v`` against each table's hyperplanes."""
+    def sign_bit(plane: list[float], bit: int):
+        dot = F.aggregate(
+            F.zip_with("v", F.array(*[F.lit(float(x)) for x in plane]), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x
+        )
+        return F.when(dot >= 0, F.lit(1 << bit)).otherwise(F.lit(0))
+
+    per_table = []
+    for t, table in enumerate(planes):
+        bucket = sign_bit(table[0], 0)
+        for bit, plane in enumerate(table[1:], start=1):
+            bucket = bucket + sign_bit(plane, bit)
+        per_table.append(F.struct(F.lit(t).alias("table"), bucket.alias("bucket")))
+    return vectors.select(key, F.explode(F.array(*per_table)).alias("b")).select(key, "b.table", "b.bucket")
+
+
 def recommend(
     model: ALSModel,
     indexed: DataFrame,
@@ -112,26 +129,30 @@ def recommend(
     items: DataFrame,
     k: int = 10,
     item_boost: DataFrame | None = None,
-    hash_tables: int = 6,
-    bucket_length: float = 0.5,
+    tables: int = 4,
+    bucket_items: int = 64,
     seed: int = 7,
 ) -> DataFrame:
     """Top ``k`` products per reviewer that the reviewer has not rated yet, among the LSH
     candidates: (reviewerID, asin, score, rank). ``item_boost`` (item, boost) adds a
     per-product term to the predicted rating before ranking."""
     user_vec, item_vec = _unit_vectors(model)
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="v", outputCol="h", bucketLength=bucket_length, numHashTables=hash_tables, seed=seed
-    ).fit(item_vec)
-    near = lsh.approxSimilarityJoin(user_vec, item_vec, 2.0, distCol="d")
-    pairs = near.select(
-        F.col("datasetA.user").alias("user"),
-        F.col("datasetB.item").alias("item"),
-        F.aggregate(
-            F.zip_with("datasetA.f", "datasetB.f", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x
-        ).alias("score"),
+    n_items = items.count()
+    bits = max(1, min(30, math.ceil(math.log2(max(2, n_items / bucket_items)))))
+    dims = model.rank + 1
+    rng = random.Random(seed)
+    planes = [[[rng.gauss(0.0, 1.0) for _ in range(dims)] for _ in range(bits)] for _ in range(tables)]
+    user_b = _buckets(user_vec, "user", planes)
+    item_b = _buckets(item_vec, "item", planes)
+    pairs = user_b.join(item_b, ["table", "bucket"]).select("user", "item").distinct()
+    factors_u = user_vec.select("user", F.col("f").alias("fu"))
+    factors_i = item_vec.select("item", F.col("f").alias("fi"))
+    scored = pairs.join(factors_u, "user").join(factors_i, "item").select(
+        "user",
+        "item",
+        F.aggregate(F.zip_with("fu", "fi", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x).alias("score"),
     )
-    unseen = pairs.join(indexed.select("user", "item"), ["user", "item"], "left_anti")
+    unseen = scored.join(indexed.select("user", "item"), ["user", "item"], "left_anti")
     if item_boost is not None:
         unseen = unseen.join(item_boost, "item", "left").select(
             "user", "item", (F.col("score") + F.coalesce(F.col("boost"), F.lit(0.0))).alias("score")
