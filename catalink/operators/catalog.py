@@ -39,8 +39,9 @@ def select_reviewed_products(
     """Distinct (asin, cleaned title) of products that have a surviving review.
 
     The title gate sees the raw title, cleaning follows, then a semi join with the reviewed
-    keys and a distinct. The distinct groups on (asin, title), which the semi join's hash
-    partitioning on asin already satisfies, so it adds no shuffle of its own.
+    keys and a distinct. When the semi join shuffles on asin, that partitioning already
+    satisfies the distinct on (asin, title); when adaptive execution broadcasts the reviewed
+    keys instead, the distinct is the only shuffle of the products.
     """
     gated = filter_title_length(products.select(*keys, "title"), settings.title_limit, settings.title_keep)
     cleaned = clean_titles(gated, settings.title_patterns)
