@@ -30,11 +30,14 @@ from catalink.streaming.state import BatchLog, batch_key
 class ContinuousEnrichment:
     """Incrementally maintained enrichment under ``root``, against a fixed search cache."""
 
-    def __init__(self, spark: SparkSession, root: str, cache: DataFrame, settings: Settings = Settings()):
+    def __init__(
+        self, spark: SparkSession, root: str, cache: DataFrame, settings: Settings = Settings(), compact_every: int = 50
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.cache = cache
         self.settings = settings
+        self.compact_every = compact_every
         self.matches = BatchLog(spark, f"{self.root}/matches")
         self.posts = BatchLog(spark, f"{self.root}/posts")
         self.searched = VersionedTable(spark, f"{self.root}/searched")
@@ -90,6 +93,8 @@ class ContinuousEnrichment:
         searchable = filter_query_length(requests, s.max_query_length).checkpoint(eager=True)
         queries = self._search_new_queries(searchable)
         self._ingest_posts(posts, queries)
+        if self.matches.pending() >= self.compact_every:
+            self.matches.compact(lambda rows: self._newest(rows.distinct()))
 
         matched = newest_matches(self.matches, s.fetch)
         stored = self._posts()
