@@ -85,20 +85,36 @@ def test_csv_input_escaped_values(spark, scratch):
     assert back[0].title == 'say "hi"'
 
 
-def test_json_lines_job_equals_typed_tables_job(spark, scratch):
-    from catalink.jobs import pipeline
-
-    d = data_dir("sf0.001")
-    t = tables(spark)
-    out = f"{scratch}/tables"
-    # Raw lines rebuilt from the typed tables, so every line is good.
+def lines_tables(spark, t, out):
+    """A tables folder whose raw line tables are rebuilt from the typed tables, all good."""
     review_json = F.to_json(F.struct("asin", "reviewerID", "unixReviewTime", "reviewText"))
     t["reviews"].select(F.monotonically_increasing_id().alias("line_id"), F.lit("movies/reviews.json").alias("source_file"), review_json.alias("line")).write.parquet(f"{out}/review_lines.parquet")
     product_json = F.to_json(F.struct("asin", "title"))
     t["products"].select(F.monotonically_increasing_id().alias("line_id"), F.lit("movies/meta.json").alias("source_file"), product_json.alias("line")).write.parquet(f"{out}/product_lines.parquet")
     t["posts"].write.parquet(f"{out}/posts.parquet")
     t["search_cache"].write.parquet(f"{out}/search_cache.parquet")
+    return out
+
+
+def test_json_lines_job_equals_typed_tables_job(spark, scratch):
+    from catalink.jobs import pipeline
+
+    d = data_dir("sf0.001")
+    t = tables(spark)
+    out = lines_tables(spark, t, f"{scratch}/tables")
     got = pipeline.run_enrichment_from_json(spark, out)
     want = pipeline.enriched_rows(spark, d)
     norm = lambda df: sorted((r.asin, r.title, tuple(tuple(p) for p in r.tweets)) for r in df.collect())
     assert norm(got) == norm(want) and len(norm(got)) > 0
+
+
+def test_strict_ingest_writes_filtered_snapshots(spark, scratch):
+    from catalink.jobs import pipeline
+    from catalink.operators import filters
+
+    t = tables(spark)
+    out = lines_tables(spark, t, f"{scratch}/tables")
+    got = sorted((r.asin, r.title) for r in pipeline.ingest_json(spark, out).collect())
+    gated = filters.clean_titles(filters.filter_title_length(t["products"].select("asin", "title")))
+    want = sorted((r.asin, r.title) for r in gated.collect())
+    assert got == want and len(got) > 0
