@@ -14,7 +14,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catalink.operators.cache import attach_posts, cache_misses
 from catalink.operators.filters import filter_query_length
