@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from catalink import workspace
+
 # Keep microseconds and the UTC offset, so timestamps read back as the same instants.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -97,26 +99,29 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence[str | Column])
     object per line separated by commas, ']' last. Null fields are omitted; empty lists stay
     []. Zero rows give '[]'.
 
-    One file means one writing task. A window over ``order_by`` with no partitioning brings the
-    rows to that task already sorted; ``row_number`` finds the first row and ``lead`` the last,
-    which carry the brackets, so no second sort or union is needed. The order must be total for
-    the file to be reproducible.
+    One file means one writing task, so everything else happens before it, in parallel: rows
+    are serialised and sorted by ``order_by`` across the cluster and checkpointed; the sorted
+    partitions are numbered and every line but the first gets a leading comma; then the
+    opening bracket, the lines and the closing bracket are coalesced, in partition order, into
+    the single task, which only streams them to the file. Rows that tie in ``order_by`` keep
+    an arbitrary order among themselves.
     """
     spark = df.sparkSession
-    if df.isEmpty():
-        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("errorifexists").text(path)
-        return
+    workspace.checkpoint_root(spark)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    w = Window.orderBy(*order)
     js = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    first = F.row_number().over(w) == 1
-    last = F.lead(F.lit(1)).over(w).isNull()
-    line = F.concat(
-        F.when(first, F.lit("[\n")).otherwise(F.lit("")),
-        js,
-        F.when(last, F.lit("\n]")).otherwise(F.lit(",")),
+    sorted_lines = df.select(js.alias("js"), *order).orderBy(*order).select("js").checkpoint(eager=True)
+    numbered = sorted_lines.withColumn("n", F.monotonically_increasing_id())
+    first = numbered.select("n").first()
+    if first is None:
+        spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+        return
+    body = numbered.select(
+        F.when(F.col("n") == first["n"], F.col("js")).otherwise(F.concat(F.lit(","), F.col("js"))).alias("value")
     )
-    df.select(line.alias("value")).write.mode("errorifexists").text(path)
+    opening = spark.createDataFrame([("[",)], "value string").coalesce(1)
+    closing = spark.createDataFrame([("]",)], "value string").coalesce(1)
+    opening.unionByName(body).unionByName(closing).coalesce(1).write.mode("errorifexists").text(path)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -118,3 +118,18 @@ def test_strict_ingest_writes_filtered_snapshots(spark, scratch):
     gated = filters.clean_titles(filters.filter_title_length(t["products"].select("asin", "title")))
     want = sorted((r.asin, r.title) for r in gated.collect())
     assert got == want and len(got) > 0
+
+
+def test_job_json_array_holds_the_enriched_rows(spark, scratch):
+    import json
+    import os
+
+    t = tables(spark)
+    seed = f"{data_dir('sf0.001')}/search_cache.parquet"
+    result = run_enrichment(spark, t["reviews"], t["products"], t["posts"], SearchCacheStore(spark, f"{scratch}/c", seed=seed), f"{scratch}/o")
+    part = next(f for f in os.listdir(result.json_path) if f.startswith("part-") and not f.endswith(".crc"))
+    with open(os.path.join(result.json_path, part), encoding="utf-8") as fh:
+        doc = json.load(fh)
+    from_json = [(d["asin"], d["title"], tuple((p["id"], p["text"], p["author_id"]) for p in d["tweets"])) for d in doc]
+    assert from_json == sorted(from_json, key=lambda r: (r[0].encode(), r[1].encode()))
+    assert sorted(from_json) == enriched_rows(spark, result)
