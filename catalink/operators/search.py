@@ -76,25 +76,56 @@ def query_vocabulary(queries: DataFrame, token_pattern: str = DEFAULT_TOKEN_PATT
     return queries.select(F.explode(tokens("query", token_pattern)).alias("token")).distinct()
 
 
+# At most this many hot tokens are salted; the list is broadcast, so its size is bounded here.
+MAX_HOT_TOKENS = 10_000
+
+
 def search_posts(
     queries: DataFrame,
     docs: DataFrame,
     frequency: DataFrame | None = None,
     token_pattern: str = DEFAULT_TOKEN_PATTERN,
+    hot_postings: int = 1_000_000,
+    salts: int = 64,
 ) -> DataFrame:
     """Every (query, post) match, with no cap: (query, id, text, author_id).
 
     ``queries`` holds distinct queries in column ``query``; ``docs`` comes from
     ``post_documents``. Each (query, id) appears once, because posts are unique by id and each
-    query is joined on exactly one of its tokens. Post tokens are first reduced to the
-    queries' vocabulary (a semi join that adaptive execution broadcasts once it has measured
-    the vocabulary), so a search for a few queries shuffles only the postings of their tokens.
+    query is joined on exactly one of its tokens.
+
+    Post tokens are first reduced to the queries' vocabulary (a semi join that adaptive
+    execution broadcasts once it has measured the vocabulary), and the candidate join then
+    sees only postings of tokens that are some query's rarest token, so common words never
+    reach it. A rarest token held by more than ``hot_postings`` posts (a product mentioned
+    everywhere) is salted: its postings are spread over ``salts`` buckets by post id and the
+    queries on it are repeated once per bucket, so no single task receives its whole
+    posting list.
     """
     postings = post_tokens(docs).join(query_vocabulary(queries, token_pattern), "token", "left_semi")
     if frequency is None:
         frequency = postings.groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
     rare = rarest_tokens(queries, frequency, token_pattern)
-    candidates = rare.join(postings, "token").select("query", "id")
+    rare_tokens = rare.select("token").distinct()
+    hot = (
+        frequency.join(rare_tokens, "token", "left_semi")
+        .where(F.col("n_posts") > hot_postings)
+        .orderBy(F.col("n_posts").desc(), F.col("token"))
+        .limit(MAX_HOT_TOKENS)
+        .select("token", F.lit(True).alias("hot"))
+    )
+    is_hot = F.coalesce(F.col("hot"), F.lit(False))
+    salted_postings = (
+        postings.join(rare_tokens, "token", "left_semi")
+        .join(F.broadcast(hot), "token", "left")
+        .select("token", "id", F.when(is_hot, F.pmod(F.xxhash64("id"), F.lit(salts))).otherwise(F.lit(0)).alias("salt"))
+    )
+    salted_rare = rare.join(F.broadcast(hot), "token", "left").select(
+        "query",
+        "token",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).alias("salt"),
+    )
+    candidates = salted_rare.join(salted_postings, ["token", "salt"]).select("query", "id")
     confirmed = candidates.join(docs, "id").where(
         F.size(F.array_except(tokens("query", token_pattern), F.col("tokens"))) == 0
     )

@@ -47,7 +47,8 @@ def test_search_with_a_hot_product_under_skew_settings(spark):
             spark.conf.set(k, v)
         post_df = spark.createDataFrame(posts, "id string, text string, author_id string")
         query_df = spark.createDataFrame([(q,) for q in queries], "query string")
-        limited = search.limit_posts_per_query(search.search_posts(query_df, search.post_documents(post_df)), 50)
+        matches = search.search_posts(query_df, search.post_documents(post_df), hot_postings=100, salts=7)
+        limited = search.limit_posts_per_query(matches, 50)
         got = {(r.query, r.id) for r in limited.collect()}
         plan = limited._jdf.queryExecution().executedPlan().toString()
     finally:
@@ -57,6 +58,5 @@ def test_search_with_a_hot_product_under_skew_settings(spark):
             else:
                 spark.conf.set(k, v)
     assert got == brute_force(queries, posts, 50)
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-    # The tokenised posts are shuffled once and reused by the postings and the final check.
-    assert "ReusedExchange" in plan
+    # The hot token's postings are spread over salt buckets: the candidate join keys on them.
+    assert "salt" in plan and "SortMergeJoin" in plan
