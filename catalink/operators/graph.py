@@ -1,12 +1,10 @@
-"""Connected components of products linked by shared posts.
-
-Two products are linked when their post lists share a post. Instead of listing every pair of
-products per post, the components are found on the bipartite graph of (product, post) edges:
-each product starts with its own key as label, a post takes the smallest label of its
-products, a product the smallest label of its posts, and every label then jumps to the label
-of the product it names (pointer jumping), which shortens long chains. This repeats until no
-label changes. Each round is two joins and two grouped minimums over the edge list; the
-labels are checkpointed every round to cut the lineage.
+"""Connected components by alternating large-star and small-star steps.
+
+Every node ends up pointing at the smallest node of its component. A large-star step hands each
+node's larger neighbours to its smallest neighbour, a small-star step does the same with the
+smaller ones; distances shrink geometrically, so a chain of any length needs a number of steps
+that grows with its logarithm and there is no limit on them. Each step is a grouped minimum and
+a join over the edge list; edges are checkpointed after every pair of steps to cut the lineage.
 """
 
 from __future__ import annotations
@@ -17,40 +15,61 @@ from pyspark.sql import functions as F
 from catalink import workspace
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("low", "high")).toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    larger = both.where(F.col("other") > F.col("node"))
+    return larger.join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    moved = edges.join(least, "high").where(F.col("low") > F.col("least"))
+    return moved.select(F.col("low").alias("high"), F.col("least").alias("low")).union(least.toDF("high", "low")).distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links, given in the first two columns of ``links``.
+
+    component is the smallest node that can be reached. Links of a node with itself and links
+    with a null end join nothing; nodes found only in those do not appear in the result.
+    """
+    workspace.checkpoint_root(links.sparkSession)
+    a, b = links.columns[:2]
+    edges = (
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        digest = F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
+        new_state = tuple(edges.agg(F.count(F.lit(1)), digest).first())
+        if new_state == state or not new_state[0]:
+            break
+        state = new_state
+        edges = _small_star(_large_star(edges)).checkpoint()
+    roots = edges.select(F.col("low").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the bipartite graph given as (node, link) edges.
 
     Returns (node, component, size): component is the smallest node of its component and
     size the number of nodes in it. ``link`` values only connect nodes; they are not nodes.
-    Each round is checkpointed together with a flag saying whether the node's label moved, so
-    the convergence test reads only that flag from the checkpoint.
+    Each link ties its nodes to the smallest of them, so no pairs are listed.
     """
-    spark = edges.sparkSession
-    workspace.checkpoint_root(spark)
-    edges = edges.select("node", "link").distinct().checkpoint(eager=True)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
-        via = edges.join(link_label, "link").groupBy("node").agg(F.min("label").alias("via"))
-        moved = labels.join(via, "node").select("node", F.col("label").alias("old"), F.least("via", "label").alias("label"))
-        pointer = moved.select(F.col("node").alias("target"), F.col("label").alias("target_label"))
-        jumped = (
-            moved.join(pointer, moved["label"] == pointer["target"], "left")
-            .select(
-                "node",
-                "old",
-                F.least(F.col("label"), F.coalesce(F.col("target_label"), F.col("label"))).alias("label"),
-            )
-            .withColumn("moved", F.col("label") != F.col("old"))
-            .checkpoint(eager=True)
-        )
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("moved")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    workspace.checkpoint_root(edges.sparkSession)
+    edges = edges.select("node", "link").distinct().checkpoint()
+    hubs = edges.groupBy("link").agg(F.min("node").alias("hub"))
+    found = linked_components(edges.join(hubs, "link").select("node", "hub"))
+    nodes = edges.select("node").distinct()
+    labels = nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
 
 
 def product_mention_components(enriched: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from catalink.operators.graph import connected_components
+from catalink.operators.graph import connected_components, linked_components
 
 
 def brute_force(edges):
@@ -37,3 +37,16 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node string, link long")
     got = {r.node: (r.component, r.size) for r in connected_components(df).collect()}
     assert got == brute_force(edges)
+
+
+def test_long_chain_in_random_order(spark):
+    order = list(range(2000))
+    random.Random(3).shuffle(order)
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    got = linked_components(chain).collect()
+    assert len(got) == 2000 and {r.component for r in got} == {0}
+
+
+def test_self_links_and_nulls_join_nothing(spark):
+    links = spark.createDataFrame([(5, 5), (None, 3), (7, None), (2, 9), (9, 2)], "a long, b long")
+    assert {tuple(r) for r in linked_components(links).collect()} == {(2, 2), (9, 2)}
