@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalink import workspace
 from catalink.sources.tables import read_table
 
 #: Usual wordings of short notices, by family.
@@ -82,6 +83,7 @@ def train(corpus: DataFrame, text_col: str = "text", unknown_paragraphs: int = 2
     rights. Each notice also appears with other words around it and without its last word.
     """
     spark = corpus.sparkSession
+    workspace.checkpoint_root(spark)
     words = [(family, notice.split()) for family, notices in NOTICES.items() for notice in notices]
     variants = [(f, " ".join(w)) for f, w in words for w in (w, w[:-1] if len(w) > 4 else w, ["This", "file:", *w], [*w, "See", "below."])]
     paragraph = F.explode(F.split(text_col, "\n", -1)).alias("text")
@@ -138,21 +140,20 @@ def scan_licences(
     has at least ``min_probability`` and one of its notices is found to ``min_similarity`` or more. Null and
     empty texts hold no notice. Repeated documents give repeated rows. Other columns are ignored.
     """
+    workspace.checkpoint_root(docs.sparkSession)
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n", -1)).alias("paragraph", "notice"))
     # Only paragraphs that can pass the comparison with the notices have to be classified.
     lines = lines.where(F.lower("notice").rlike(f"(?<![a-z0-9])(?:{'|'.join(telling_words(min_similarity))})"))
-    classed = model.transform(with_ngrams(lines, "notice"))
-    classed = classed.where("prediction > 0").withColumn("place", F.col("prediction").cast("int"))
+    classed = model.transform(with_ngrams(lines, "notice")).where("prediction > 0")
+    place = F.col("prediction").cast("int")
+    probability = F.get(vector_to_array("probability"), place)
+    # The checkpoint keeps the comparison from being evaluated on every paragraph.
+    classed = classed.select("id", "paragraph", "notice", "ngrams", place.alias("place"), probability.alias("probability")).checkpoint()
     families = F.array(*[F.lit(f) for f in (UNKNOWN, *sorted(NOTICES))])
-    found = classed.select(
-        F.col("id").alias(id_col),
-        "paragraph",
-        F.get(families, "place").alias("family"),
-        F.get(vector_to_array("probability"), "place").alias("probability"),
-        F.get(_similarity(F.col("ngrams")), "place").alias("similarity"),
-        "notice",
-    )
-    return found.where((F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity))
+    similarity = F.get(_similarity(F.col("ngrams")), F.col("place"))
+    found = classed.select("id", "paragraph", F.get(families, "place").alias("family"), "probability", similarity.alias("similarity"), "notice")
+    found = found.where((F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity))
+    return found.withColumnRenamed("id", id_col)
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
