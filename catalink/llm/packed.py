@@ -19,10 +19,10 @@ BUCKET_BYTES = 16 << 20
 
 
 def bucket_count(docs: DataFrame, text_col: str = "text") -> int:
-    """Buckets of about 16 MB of text each, and several for every shuffle partition."""
+    """Buckets of about 16 MB of text each, and at least two for every shuffle partition."""
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(4 * partitions, -(-size // BUCKET_BYTES))
+    return max(2 * partitions, -(-size // BUCKET_BYTES))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
