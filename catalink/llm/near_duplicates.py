@@ -7,16 +7,19 @@ agree in a whole band are candidates: with the default 40 bands of 6 values, two
 similarity 0.8 are missed with probability 5e-6, more similar ones far more rarely.
 
 No bucket is expanded into pairs. Documents with equal sets are one candidate. In every bucket
-each set is first compared with the smallest id there (the hub), on the full sets. Sets that are not
-connected to their hub by then are compared with the rest of the bucket, except with sets that the
-triangle inequality of the Jaccard distance rules out. So no link between candidates is lost, and
-a bucket with thousands of copies costs one comparison for each.
+each set is first compared with one hub, on the full sets. The hub is the set that meets most others
+in all its buckets together: among edited copies that is the one closest to the original, which the
+others resemble more than each other. Sets that are not connected to their hub by then are compared
+with all others of the hub, except with sets that the triangle inequality of the Jaccard distance
+rules out. This happens in blocks of bounded size, from which only links come back. So no link between
+candidates is lost, and a bucket with thousands of copies costs one comparison for most of them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from catalink.operators.graph import linked_components
 from catalink.sources.tables import read_table
 
 BANDS, BAND_VALUES = 40, 6
+BLOCK_SETS = 512
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,11 +106,16 @@ def _full_sets(size: int):
     return sets
 
 
+def _sets_by_hub(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """(hub, id, shingles) for each pair of a hub and an id."""
+    needed = pairs.groupBy("id").agg(F.collect_set("hub").alias("hubs"))  # at most one hub per band
+    sets = rows.join(needed, "id").select("id", "hubs", "text").mapInArrow(_full_sets(size), "id long, hubs array<long>, shingles array<long>")
+    return sets.select(F.explode("hubs").alias("hub"), "id", "shingles")
+
+
 def _similarities(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """(hub, id, shared, united) for each pair, counted on the full shingle sets."""
-    needed = pairs.select("id", "hub").union(pairs.select("hub", "hub")).groupBy("id").agg(F.collect_set("hub").alias("hubs"))
-    sets = rows.join(needed, "id").select("id", "hubs", "text").mapInArrow(_full_sets(size), "id long, hubs array<long>, shingles array<long>")
-    sets = sets.select(F.explode("hubs").alias("hub"), "id", "shingles")
+    sets = _sets_by_hub(rows, pairs.select("id", "hub").union(pairs.select("hub", "hub")), size)
     hubs = sets.where("id = hub").select("hub", F.col("shingles").alias("hub_shingles"))
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
     return (
@@ -116,6 +125,62 @@ def _similarities(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _incidence(lists: pa.Array, columns: np.ndarray) -> np.ndarray:
+    """Which set holds which of the shingles in ``columns`` (sorted)."""
+    values, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+    place = np.minimum(np.searchsorted(columns, values), len(columns) - 1)
+    held = columns[place] == values
+    matrix = np.zeros((len(lists), len(columns)), np.float32)
+    matrix[owner[held], place[held]] = 1
+    return matrix
+
+
+def _compare_blocks(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        sides = table["apart_side"].combine_chunks()
+        apart, others = table.filter(sides), table.filter(pc.invert(sides))
+        lists = [t["shingles"].combine_chunks() for t in (apart, others)]
+        columns = np.intersect1d(*[x.flatten().to_numpy() for x in lists])
+        shared = np.zeros((len(apart), len(others)))
+        for k in range(0, len(columns), 1 << 13):
+            part = columns[k : k + (1 << 13)]
+            shared += _incidence(lists[0], part) @ _incidence(lists[1], part).T
+        sizes = [np.diff(x.offsets.to_numpy()) for x in lists]
+        united = sizes[0][:, None] + sizes[1][None] - shared
+        groups = [t["group"].to_numpy() for t in (apart, others)]
+        x, y = np.nonzero((100 * shared >= percent * united) & (groups[0][:, None] != groups[1][None]))
+        return pa.table({"hub": others["id"].to_numpy()[y], "id": apart["id"].to_numpy()[x]})
+
+    return compare
+
+
+def _links_of_the_rest(rows: DataFrame, found: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """Links between sets that are apart from their hub and the other sets of that hub."""
+    hub_groups = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
+    placed = found.join(groups.withColumnRenamed("node", "id"), "id", "left").join(hub_groups, "hub", "left")
+    placed = placed.select(
+        "hub", "id", (1 - F.col("shared") / F.col("united")).alias("distance"), F.coalesce("component", "id").alias("group"),
+        (F.coalesce("component", "id") != F.coalesce("hub_group", "hub")).alias("apart"),
+    ).checkpoint()
+    blocks = lambda n: F.ceil(n / BLOCK_SETS).cast("int")
+    far = 1 - percent / 100 + 1e-9
+    busy = placed.groupBy("hub").agg(
+        blocks(F.count_if("apart")).alias("apart_blocks"),
+        blocks(F.count(F.lit(1))).alias("blocks"),
+        F.min(F.when(F.col("apart"), F.col("distance"))).alias("nearest"),
+    )
+    # A set can only be linked with one that is apart if their distances to the hub are close enough.
+    todo = placed.join(busy.where("apart_blocks > 0 and blocks > 0"), "hub").where(F.col("apart") | (F.col("distance") >= F.col("nearest") - far)).checkpoint()
+    if todo.isEmpty():
+        return None
+    sets = _sets_by_hub(rows, todo, size).join(todo, ["hub", "id"])
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    apart = sets.where("apart").select("hub", "id", "group", "shingles", F.lit(True).alias("apart_side"), own("apart_blocks").alias("a"), each("blocks").alias("b"))
+    others = sets.select("hub", "id", "group", "shingles", F.lit(False).alias("apart_side"), own("blocks").alias("b"), each("apart_blocks").alias("a"))
+    return apart.unionByName(others).groupBy("hub", "a", "b").applyInArrow(_compare_blocks(percent), "hub long, id long")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -137,29 +202,17 @@ def near_duplicate_groups(
     firsts = sets.groupBy("print1", "print2").agg(F.min("id").alias("first"))
     members = sets.join(firsts, ["print1", "print2"])
     banded = members.where("id = first").select("id", F.explode("bands").alias("key"))
-    hubs = banded.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    shared = banded.join(hubs.select("key", "hub"), "key").where("id > hub").checkpoint()
+    sizes = banded.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = banded.join(sizes, "key").checkpoint()
+    met = shared.groupBy("id").agg(F.struct(F.sum("size").alias("met"), (-F.col("id")).alias("order")).alias("rank"))
+    hubs = shared.join(met, "id").groupBy("key").agg((-F.max("rank")["order"]).alias("hub"))
+    shared = shared.join(hubs, "key").where("id != hub")
 
-    far = 1 - percent / 100
     found = _similarities(rows, shared.select("id", "hub").distinct(), shingle_words).checkpoint()
-    linked = F.expr(f"100L * shared >= {percent}L * united")
-    links = found.where(linked).select("hub", "id")
+    links = found.where(F.expr(f"100L * shared >= {percent}L * united")).select("hub", "id")
     groups = linked_components(links).checkpoint()
-
-    # Sets still apart from their hub meet the rest of their bucket.
-    hub_groups = groups.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
-    placed = (
-        shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .join(hub_groups, "hub", "left")
-        .join(found.select("hub", "id", (1 - F.col("shared") / F.col("united")).alias("distance")), ["hub", "id"])
-        .select("key", "id", "distance", F.coalesce("component", "id").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group"))
-    )
-    apart = placed.where("group != hub_group").select("key", *[F.col(c).alias(f"apart_{c}") for c in ("id", "distance", "group")])
-    near = (F.col("apart_group") != F.col("group")) & (F.abs(F.col("apart_distance") - F.col("distance")) <= far + 1e-9)
-    rest = apart.join(placed, "key").where(near).select(F.greatest("apart_id", "id").alias("id"), F.least("apart_id", "id").alias("hub"))
-    rest = rest.distinct().checkpoint()
-    if not rest.isEmpty():
-        more = _similarities(rows, rest, shingle_words).where(linked).select("hub", "id")
+    more = _links_of_the_rest(rows, found, groups, shingle_words, percent)
+    if more is not None:
         groups = linked_components(links.union(more))
 
     first_groups = groups.select(F.col("node").alias("first"), "component")
