@@ -20,7 +20,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     least = both.groupBy("node").agg(F.min("other").alias("least"))
     least = least.select("node", F.least("node", "least").alias("least"))
     larger = both.where(F.col("other") > F.col("node"))
-    return larger.join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+    return larger.join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -88,6 +88,7 @@ def read_csv_back(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
         spark.read.schema(schema)
         .option("header", False)
         .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("quote", '"')
         .option("escape", '"')
         .csv(path)
@@ -102,9 +103,9 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence[str | Column])
     One file means one writing task, so everything else happens before it, in parallel: rows
     are serialised and sorted by ``order_by`` across the cluster and checkpointed; the sorted
     partitions are numbered and every line but the first gets a leading comma; then the
-    opening bracket, the lines and the closing bracket are coalesced, in partition order, into
-    the single task, which only streams them to the file. Rows that tie in ``order_by`` keep
-    an arbitrary order among themselves.
+    opening bracket, the lines and the closing bracket go to the single task, which puts them in
+    the order of their numbers and writes the file. Rows that tie in ``order_by`` keep an
+    arbitrary order among themselves.
     """
     spark = df.sparkSession
     workspace.checkpoint_root(spark)
@@ -117,11 +118,15 @@ def write_json_array(df: DataFrame, path: str, order_by: Sequence[str | Column])
         spark.createDataFrame([("[]",)], "value string").coalesce(1).write.mode("errorifexists").text(path)
         return
     body = numbered.select(
-        F.when(F.col("n") == first["n"], F.col("js")).otherwise(F.concat(F.lit(","), F.col("js"))).alias("value")
+        F.when(F.col("n") == first["n"], F.col("js")).otherwise(F.concat(F.lit(","), F.col("js"))).alias("value"), "n"
     )
-    opening = spark.createDataFrame([("[",)], "value string").coalesce(1)
-    closing = spark.createDataFrame([("]",)], "value string").coalesce(1)
-    opening.unionByName(body).unionByName(closing).coalesce(1).write.mode("errorifexists").text(path)
+    brackets = spark.createDataFrame([("[", -1), ("]", 2**63 - 1)], "value string, n long")
+    json_array_lines(body.union(brackets)).write.mode("errorifexists").text(path)
+
+
+def json_array_lines(numbered: DataFrame) -> DataFrame:
+    """The lines of (value, n) in one partition, in the order of n wherever their parts are stored."""
+    return numbered.repartition(1).sortWithinPartitions("n").select("value")
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
