@@ -39,17 +39,19 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _tally(parts: Iterator[np.ndarray], buckets: int):
     """Count keys over many parts before they are sent on, packed by bucket."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    waiting, size = [], 0
     for part in parts:
-        keys, counts = _sum_by_key(np.concatenate([keys, part]), np.concatenate([counts, np.ones(len(part), np.int64)]))
-        if len(keys) > _FLUSH:
-            yield _packed_counts(keys, counts, buckets)
-            keys, counts = keys[:0], counts[:0]
-    if len(keys):
-        yield _packed_counts(keys, counts, buckets)
+        waiting.append(part)
+        size += len(part)
+        if size > _FLUSH:
+            yield _packed_counts(np.concatenate(waiting), buckets)
+            waiting, size = [], 0
+    if size:
+        yield _packed_counts(np.concatenate(waiting), buckets)
 
 
-def _packed_counts(keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _packed_counts(keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    keys, counts = _sum_by_key(keys, np.ones(len(keys), np.int64))
     return pa.RecordBatch.from_pydict(pack(_bucket(keys, buckets), buckets, keys=keys, counts=counts.astype(np.int32)))
 
 
@@ -154,19 +156,23 @@ def _send_bigrams(vocabulary, frequent, buckets: int):
     return send
 
 
-def _join_counts(vocabulary):
+def _join_counts(vocabulary, buckets: int):
     def join(bigrams: pa.Table, tallies: pa.Table) -> pa.Table:
         docs, found, times = unpack(bigrams["docs"]), unpack(bigrams["keys"]), unpack(bigrams["times"])
         keys, counts = _sum_by_key(unpack(tallies["keys"]), unpack(tallies["counts"]))
         scores = times * vocabulary.value.score(found, counts[np.searchsorted(keys, found)] - times) if len(found) else np.zeros(0)
-        order = np.argsort(docs)
-        docs, scores = docs[order], scores[order]
-        begin = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, int)
-        return pa.table({"id": docs[begin], "n_words": np.zeros(len(begin), np.int64), "score": np.add.reduceat(scores, begin) if len(docs) else scores})
+        docs, scores = _sum_by_key(docs, scores)
+        return pa.table(pack(_bucket(docs, buckets), buckets, docs=docs, scores=scores))
 
     return join
 
 
+def _sum_scores(table: pa.Table) -> pa.Table:
+    scores = np.concatenate([chunk.flatten().to_numpy() for chunk in table["scores"].chunks])
+    docs, scores = _sum_by_key(unpack(table["docs"]), scores)
+    return pa.table({"id": docs, "n_words": np.zeros(len(docs), np.int64), "score": scores})
+
+
 def backoff_scores(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary_words: int = 1 << 16, frequent_bigrams: int = 1 << 18
 ) -> DataFrame:
@@ -187,7 +193,10 @@ def backoff_scores(
 
     scored = "id long, n_words long, score double"
     sent = rows.mapInArrow(_send_bigrams(vocabulary, frequent, buckets), "bucket int, docs array<long>, keys array<long>, times array<int>")
-    rare = sent.groupBy("bucket").cogroup(tallies.groupBy("bucket")).applyInArrow(_join_counts(vocabulary), scored)
+    rare = sent.groupBy("bucket").cogroup(tallies.groupBy("bucket")).applyInArrow(
+        _join_counts(vocabulary, buckets), "bucket int, docs array<long>, scores array<double>"
+    )
+    rare = rare.groupBy("bucket").applyInArrow(_sum_scores, scored)
     total = rows.mapInArrow(_score_in_place(vocabulary, frequent), scored).union(rare)
     total = total.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
     return total.select(
