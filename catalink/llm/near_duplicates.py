@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from catalink import workspace
 from catalink.llm.words import NOT_SPACE, Words, list_array, scramble, words_of
@@ -107,10 +108,12 @@ def _full_sets(size: int):
 
 
 def _sets_by_hub(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """(hub, id, shingles) for each pair of a hub and an id."""
-    needed = pairs.groupBy("id").agg(F.collect_set("hub").alias("hubs"))  # at most one hub per band
-    sets = rows.join(needed, "id").select("id", "hubs", "text").mapInArrow(_full_sets(size), "id long, hubs array<long>, shingles array<long>")
-    return sets.select(F.explode("hubs").alias("hub"), "id", "shingles")
+    """Each pair of a hub and an id, with its other columns and the shingles of the id."""
+    hubs = F.struct(*[c for c in pairs.columns if c != "id"])
+    needed = pairs.groupBy("id").agg(F.collect_set(hubs).alias("hubs"))  # at most one hub per band
+    schema = StructType([rows.schema["id"], needed.schema["hubs"]]).add("shingles", ArrayType(LongType()))
+    sets = rows.join(needed, "id").select("id", "hubs", "text").mapInArrow(_full_sets(size), schema)
+    return sets.select("id", "shingles", F.explode("hubs").alias("of")).select("id", "shingles", "of.*")
 
 
 def _similarities(rows: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
@@ -173,12 +176,12 @@ def _links_of_the_rest(rows: DataFrame, found: DataFrame, groups: DataFrame, siz
     todo = placed.join(busy.where("apart_blocks > 0 and blocks > 0"), "hub").where(F.col("apart") | (F.col("distance") >= F.col("nearest") - far)).checkpoint()
     if todo.isEmpty():
         return None
-    sets = _sets_by_hub(rows, todo, size).join(todo, ["hub", "id"])
+    sets = _sets_by_hub(rows, todo.select("id", "hub", "group", "apart", "apart_blocks", "blocks"), size)
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     apart = sets.where("apart").select("hub", "id", "group", "shingles", F.lit(True).alias("apart_side"), own("apart_blocks").alias("a"), each("blocks").alias("b"))
     others = sets.select("hub", "id", "group", "shingles", F.lit(False).alias("apart_side"), own("blocks").alias("b"), each("apart_blocks").alias("a"))
-    return apart.unionByName(others).groupBy("hub", "a", "b").applyInArrow(_compare_blocks(percent), "hub long, id long")
+    return apart.unionByName(others).groupBy("hub", "a", "b").applyInArrow(_compare_blocks(percent), "hub long, id long").checkpoint()
 
 
 def near_duplicate_groups(
@@ -212,7 +215,7 @@ def near_duplicate_groups(
     links = found.where(F.expr(f"100L * shared >= {percent}L * united")).select("hub", "id")
     groups = linked_components(links).checkpoint()
     more = _links_of_the_rest(rows, found, groups, shingle_words, percent)
-    if more is not None:
+    if more is not None and not more.isEmpty():
         groups = linked_components(links.union(more))
 
     first_groups = groups.select(F.col("node").alias("first"), "component")
