@@ -5,12 +5,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catalink import workspace
 from catalink.jobs._sql import clean, enriched_ctes, search_ctes, surviving, u16len
 from catalink.plans import enrichment as plans
+from catalink.schemas import ENRICHED
 from catalink.plans.ingest import ingest_json as ingest_json_plan
-from catalink.plans.ingest import ingest_with_quarantine
+from catalink.plans.ingest import (
+    ingest_with_quarantine,
+    read_product_snapshots,
+    read_quarantine,
+    read_review_snapshots,
+)
 from catalink.sources.versioned import VersionedTable
 from catalink.settings import Settings
 from catalink.sources.cache_store import SearchCacheStore
@@ -19,6 +26,10 @@ from catalink.sources.jsonl import read_reviews_json as strict_reviews
 from catalink.sources.tables import read_table, table_path
 
 
+# The entity comes from folder names, which Spark would otherwise read as numbers where it can.
+ENTITY_ENRICHED = T.StructType([*ENRICHED.fields, T.StructField("entity", T.StringType())])
+
+
 def _store(spark: SparkSession, run_dir: str, tables_dir: str) -> SearchCacheStore:
     """A cache store in the run folder, seeded from the given search_cache table."""
     return SearchCacheStore(spark, f"{run_dir}/search_cache", seed=table_path(tables_dir, "search_cache"))
@@ -152,7 +163,7 @@ def ingest_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict ingest to review and product snapshots; returns the product snapshot."""
     run_dir = workspace.new_run_dir(spark, "ingest_json")
     paths = ingest_json_plan(spark, _lines(spark, tables_dir, "review_lines"), _lines(spark, tables_dir, "product_lines"), f"{run_dir}/ingest")
-    return spark.read.parquet(paths.products).select("asin", "title")
+    return read_product_snapshots(spark, paths).select("asin", "title")
 
 
 def ingest_json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +172,7 @@ def ingest_json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = ingest_with_quarantine(
         spark, _lines(spark, tables_dir, "review_lines"), _lines(spark, tables_dir, "product_lines"), f"{run_dir}/ingest"
     )
-    return spark.read.parquet(paths.quarantine).select("source_table", "line_id", "source_file", "line", "reason")
+    return read_quarantine(spark, paths).select("source_table", "line_id", "source_file", "line", "reason")
 
 
 def count_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,8 +201,8 @@ def enrich_all_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{run_dir}/ingest",
         filtered=False,
     )
-    reviews = spark.read.parquet(paths.reviews)
-    products = spark.read.parquet(paths.products)
+    reviews = read_review_snapshots(spark, paths)
+    products = read_product_snapshots(spark, paths)
     result = plans.run_enrichment(
         spark,
         reviews,
@@ -202,7 +213,23 @@ def enrich_all_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
         keys=("entity", "asin"),
         partition_by=("entity",),
     )
-    return plans.read_enriched(spark, result).select("entity", "asin", "title", "tweets")
+    enriched = spark.read.schema(ENTITY_ENRICHED).parquet(result.enriched_path)
+    return enriched.select("entity", "asin", "title", "tweets")
+
+
+def run_enrichment_from_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job with reviews and products taken as an earlier ingest stored them: nothing is
+    filtered or cleaned again."""
+    run_dir = workspace.new_run_dir(spark, "run_enrichment_from_snapshots")
+    result = plans.run_enrichment_from_snapshots(
+        spark,
+        read_table(spark, tables_dir, "reviews"),
+        read_table(spark, tables_dir, "products"),
+        read_table(spark, tables_dir, "posts"),
+        _store(spark, run_dir, tables_dir),
+        f"{run_dir}/output",
+    )
+    return plans.read_enriched(spark, result)
 
 
 # Independent DuckDB SQL stating the results of the jobs above, over the tables as views by name.
@@ -210,6 +237,15 @@ def enrich_all_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 ENRICHED_PRODUCTS_SQL = f"""{enriched_ctes()}
 SELECT asin, title, tweets FROM enriched"""
 
+SNAPSHOT_ENRICHED_SQL = f"""WITH searchable AS (
+  SELECT DISTINCT asin, title, lower(coalesce(title, '')) AS query FROM products
+  WHERE asin IN (SELECT asin FROM reviews) AND {u16len("lower(coalesce(title, ''))")} < 500
+),
+wanted AS (SELECT DISTINCT query FROM searchable WHERE query NOT IN (SELECT query FROM search_cache)),
+{search_ctes('wanted')},
+answers AS (SELECT query, results FROM search_cache UNION ALL SELECT query, results FROM fresh)
+SELECT s.asin, s.title, a.results AS tweets FROM searchable s JOIN answers a USING (query)"""
+
 ENRICHMENT_COUNTS_SQL = f"""WITH survivors AS (SELECT DISTINCT asin FROM ({surviving()})),
 gated AS (SELECT asin, title FROM products WHERE {u16len("coalesce(title, '')")} >= 100),
 requests AS (SELECT DISTINCT asin, {clean('title')} AS title FROM gated WHERE asin IN (SELECT asin FROM survivors)),

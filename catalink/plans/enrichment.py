@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from catalink import workspace
 from catalink.functions.text import utf16_length
 from catalink.operators.cache import attach_posts, cache_misses, lookup_search_cache
-from catalink.operators.catalog import select_reviewed_products
+from catalink.operators.catalog import distinct_products, reviewed_products, select_reviewed_products
 from catalink.operators.filters import filter_query_length
 from catalink.operators.search import post_documents, search
+from catalink.plans.ingest import ingest_with_quarantine, read_product_snapshots, read_review_snapshots
 from catalink.settings import Settings
 from catalink.sinks.files import write_json_array
 from catalink.sources.cache_store import SearchCacheStore, empty_cache
+from catalink.sources.jsonl import lines_from_files
 from catalink.sources.versioned import VersionedTable
 
 
@@ -135,7 +137,7 @@ def summary_frame(spark: SparkSession, counts: dict) -> DataFrame:
 @dataclass
 class RunResult:
     enriched_path: str
-    json_path: str
+    json_path: str | None
     summary_path: str
     cache_version: str | None
     counts: dict
@@ -148,18 +150,19 @@ def commit_and_attach(
     out_dir: str,
     settings: Settings = Settings(),
     partition_by: tuple[str, ...] = (),
+    json_array: bool = True,
 ) -> RunResult:
     """Commit the merged cache, attach lists to requests from it and write every output.
 
     The enriched table is written as the next numbered version under ``out_dir/enriched``
-    (its JSON array and summary under the same version name), so a restarted run never
+    (its JSON array, if asked for, and summary under the same version name), so a restarted run never
     reads or deletes what a stopped one left behind.
     """
     counts = enrichment_counts(e, settings)
     # Misses have no cache key, so the fresh rows never collide with the old ones. Without
     # misses the posts are not read at all.
     fresh = e.fresh if counts["cache_misses"] > 0 else empty_cache(spark)
-    version = store.commit(e.cache.unionByName(fresh))
+    version = store.commit(e.cache.unionByName(fresh), counts["cache_after"])
     answers = store.read_version(version) if version else empty_cache(spark)
     enriched = attach_posts(e.searchable, answers, settings.keep_empty).select(*e.keys, "title", "tweets")
     outputs = VersionedTable(spark, f"{out_dir}/enriched")
@@ -170,8 +173,9 @@ def commit_and_attach(
     writer.parquet(enriched_path)
     stored = spark.read.parquet(enriched_path)
     name = enriched_path.rsplit("/", 1)[1]
-    json_path = f"{out_dir}/enriched_json/{name}"
-    write_json_array(stored.select(*e.keys, "title", "tweets"), json_path, [*e.keys, "title"])
+    json_path = f"{out_dir}/enriched_json/{name}" if json_array else None
+    if json_path:
+        write_json_array(stored.select(*e.keys, "title", "tweets"), json_path, [*e.keys, "title"])
     if not settings.keep_empty:
         counts["output_rows"] = stored.count()
     summary_path = f"{out_dir}/summary/{name}"
@@ -197,11 +201,70 @@ def run_enrichment(
     product key columns, for example ("entity", "asin") to run several catalogues at once
     against one shared cache, and ``partition_by`` partitions the enriched table.
     """
+    requests = reviewed_requests(reviews, products, settings, keys)
+    return answer_requests(spark, requests, posts, store, out_dir, settings, keys, partition_by)
+
+
+def run_enrichment_from_snapshots(
+    spark: SparkSession,
+    reviews: DataFrame,
+    products: DataFrame,
+    posts: DataFrame,
+    store: SearchCacheStore,
+    out_dir: str,
+    settings: Settings = Settings(),
+) -> RunResult:
+    """The whole job from snapshots that an earlier ingest filtered and cleaned.
+
+    Every review counts and every title stays as stored: gating or cleaning again would drop titles
+    that cleaning shortened. A null title searches for nothing and stays null.
+    """
+    reviewed = reviewed_products(products, reviews.select("asin").distinct())
+    requests = distinct_products(reviewed).withColumn("query", F.lower(F.coalesce("title", F.lit(""))))
+    return answer_requests(spark, requests, posts, store, out_dir, settings)
+
+
+def run_enrichment_from_files(
+    spark: SparkSession,
+    root: str,
+    entity: str,
+    posts: DataFrame,
+    store: SearchCacheStore,
+    out_dir: str,
+    settings: Settings = Settings(),
+    review_files: str = "reviews*",
+    product_files: str = "meta*",
+) -> RunResult:
+    """The whole job for one entity from ``root/<entity>``, a folder of raw JSON Lines files.
+
+    Bad lines go to a quarantine; the others become the entity's snapshots under
+    ``out_dir/snapshots``, from which the job goes on.
+    """
+    lines = [lines_from_files(spark, root, f"{entity}/{files}") for files in (review_files, product_files)]
+    paths = ingest_with_quarantine(spark, *lines, f"{out_dir}/snapshots", settings, entities={entity})
+    of_entity = F.col("entity") == entity
+    reviews = read_review_snapshots(spark, paths).where(of_entity)
+    products = read_product_snapshots(spark, paths).where(of_entity)
+    return run_enrichment_from_snapshots(spark, reviews, products, posts, store, out_dir, settings)
+
+
+def answer_requests(
+    spark: SparkSession,
+    requests: DataFrame,
+    posts: DataFrame,
+    store: SearchCacheStore,
+    out_dir: str,
+    settings: Settings = Settings(),
+    keys: tuple[str, ...] = ("asin",),
+    partition_by: tuple[str, ...] = (),
+    json_array: bool = True,
+) -> RunResult:
+    """Search what the cache does not hold, commit the new cache version and write the outputs."""
     workspace.checkpoint_root(spark)
-    requests = reviewed_requests(reviews, products, settings, keys).checkpoint(eager=True)
+    requests = requests.checkpoint(eager=True)
     with persisted(post_documents(posts, settings.token_pattern)) as docs:
         e = plan_enrichment(requests, posts, store.read(), settings, keys, docs)
-        return commit_and_attach(spark, e, store, out_dir, settings, partition_by)
+        return commit_and_attach(spark, e, store, out_dir, settings, partition_by, json_array)
 
 
 def enrich_products(
@@ -217,11 +280,7 @@ def enrich_products(
     Each distinct uncached query is searched once and a new cache version holding old and fresh
     entries is committed.
     """
-    workspace.checkpoint_root(spark)
-    requests = requests_from_products(products).checkpoint(eager=True)
-    with persisted(post_documents(posts, settings.token_pattern)) as docs:
-        e = plan_enrichment(requests, posts, store.read(), settings, docs=docs)
-        return commit_and_attach(spark, e, store, out_dir, settings)
+    return answer_requests(spark, requests_from_products(products), posts, store, out_dir, settings, json_array=False)
 
 
 def read_enriched(spark: SparkSession, result: RunResult) -> DataFrame:

@@ -53,10 +53,11 @@ class SearchCacheStore(VersionedTable):
             return self._read_flat(self.seed)
         return empty_cache(self.spark)
 
-    def commit(self, cache: DataFrame) -> str | None:
+    def commit(self, cache: DataFrame, entries: int | None = None) -> str | None:
         """Write the whole ``cache`` (old entries plus new ones) as the next version and return
-        its path; an empty cache writes nothing and returns None."""
-        if cache.isEmpty():
+        its path; an empty cache writes nothing and returns None. ``entries`` is its size where the
+        caller knows it, which saves running the plan to find out whether it is empty."""
+        if entries == 0 or (entries is None and cache.isEmpty()):
             return None
         return super().commit(bind(cache, SEARCH_CACHE))
 

@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(
                 "No shared folder for intermediate tables: set spark.checkpoint.dir to a path "
                 "that every executor can reach"
@@ -46,6 +46,12 @@ def _path(spark: SparkSession, path: str):
     return fs, p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and absolute, as Spark names the files it reads."""
+    fs, p = _path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p))

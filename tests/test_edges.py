@@ -230,7 +230,7 @@ def test_missing_table_raises(spark, scratch):
 def test_all_entities_equal_one_run_per_entity(spark, scratch):
     from catalink.jobs.pipeline import enrich_all_entities
     from catalink.plans.enrichment import plan_enrichment, reviewed_requests
-    from catalink.plans.ingest import ingest_with_quarantine
+    from catalink.plans.ingest import ingest_with_quarantine, read_product_snapshots, read_review_snapshots
     from catalink.sources.cache_store import read_search_cache
     from compare import data_dir
 
@@ -240,7 +240,7 @@ def test_all_entities_equal_one_run_per_entity(spark, scratch):
     )
     lines = {n: spark.read.parquet(f"{d}/{n}.parquet") for n in ("review_lines", "product_lines")}
     paths = ingest_with_quarantine(spark, lines["review_lines"], lines["product_lines"], f"{scratch}/ingest", filtered=False)
-    reviews, products = spark.read.parquet(paths.reviews), spark.read.parquet(paths.products)
+    reviews, products = read_review_snapshots(spark, paths), read_product_snapshots(spark, paths)
     cache = read_search_cache(spark, f"{d}/search_cache.parquet")
     posts = spark.read.parquet(f"{d}/posts.parquet")
     want = []
@@ -299,8 +299,58 @@ def test_lines_from_files_feed_the_strict_reader(spark, scratch):
     with open(f"{scratch}/raw/movies/reviews-0000.json", "w", encoding="utf-8") as fh:
         fh.write('{"asin": "P1", "reviewerID": "U1", "unixReviewTime": 1325376000, "reviewText": "a"}\n')
         fh.write('{"asin": "P2", "reviewerID": "U2", "unixReviewTime": 1325376001}\n')
-    lines = lines_from_files(spark, f"{scratch}/raw/*/*.json")
+    lines = lines_from_files(spark, f"{scratch}/raw")
+    assert {r.source_file for r in lines.collect()} == {"movies/reviews-0000.json"}
     rows = sorted((r.line_id, r.line[:12]) for r in lines.collect())
     assert [r[0] for r in rows] == sorted(r[0] for r in rows) and len(rows) == 2
     got = sorted((r.asin, r.reviewText) for r in read_reviews_json(spark, lines).collect())
     assert got == [("P1", "a"), ("P2", "")]
+
+
+def test_ingest_replaces_entities_that_end_empty(spark, scratch):
+    from catalink.plans import ingest as plan
+
+    # Raw lines made up for the test; the entity is a number by its looks.
+    def lines(*rows):
+        return spark.createDataFrame([(i, "2013/part.json", r) for i, r in enumerate(rows)], "line_id bigint, source_file string, line string")
+
+    review = '{"asin": "P1", "reviewerID": "U1", "unixReviewTime": 1325376000, "reviewText": "ok"}'
+    product = '{"asin": "P1", "title": "%s"}' % ("x" * 120)
+    first = plan.ingest_with_quarantine(spark, lines(review, "broken"), lines(product), scratch)
+    assert [r.entity for r in plan.read_product_snapshots(spark, first).collect()] == ["2013"]
+    assert [r.line for r in plan.read_quarantine(spark, first).collect()] == ["broken"]
+    again = plan.ingest_with_quarantine(spark, lines(review), lines('{"asin": "P1", "title": "short"}'), scratch)
+    assert plan.read_product_snapshots(spark, again).count() == 0
+    assert plan.read_quarantine(spark, again).count() == 0
+    assert plan.read_review_snapshots(spark, again).count() == 1
+    strict = plan.ingest_json(spark, lines(), lines(), f"{scratch}/none")
+    assert plan.read_product_snapshots(spark, strict).count() == 0
+
+
+def test_failed_strict_ingest_leaves_no_stage(spark, scratch):
+    import os
+
+    from catalink.plans.ingest import ingest
+
+    bad = spark.createDataFrame([(1, "movies/r.json", "broken")], "line_id bigint, source_file string, line string")
+    with pytest.raises(StrictParseError):
+        ingest(spark, "json", "movies", f"{scratch}/snap", bad, bad, write_snapshots=False)
+    assert os.listdir(f"{scratch}/snap/_stage") == []
+
+
+def test_whole_job_from_raw_files(spark, scratch):
+    import os
+
+    from catalink.plans.enrichment import read_enriched, run_enrichment_from_files
+    from catalink.sources.cache_store import SearchCacheStore
+
+    # Raw files and posts made up for the test. Cleaning shortens the title below the length gate.
+    os.makedirs(f"{scratch}/raw/movies")
+    with open(f"{scratch}/raw/movies/reviews-0.json", "w", encoding="utf-8") as fh:
+        fh.write('{"asin": "P1", "reviewerID": "U1", "unixReviewTime": 1325376000, "reviewText": "a"}\nbroken\n')
+    with open(f"{scratch}/raw/movies/meta-0.json", "w", encoding="utf-8") as fh:
+        fh.write('{"asin": "P1", "title": "Alien [%s]"}\n' % ("x" * 100))
+    posts = spark.createDataFrame([("7", "an alien film", None)], "id string, text string, author_id string")
+    store = SearchCacheStore(spark, f"{scratch}/cache")
+    result = run_enrichment_from_files(spark, f"{scratch}/raw", "movies", posts, store, f"{scratch}/out")
+    assert [(r.asin, r.title, [p.id for p in r.tweets]) for r in read_enriched(spark, result).collect()] == [("P1", "Alien ", [7])]
