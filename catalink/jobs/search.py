@@ -68,13 +68,13 @@ def token_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 100 tokens held by the most posts.
+    """Every token held by at least one post in a hundred: too common to drive the keyword join.
 
-    Frequencies come from a partially aggregated count per token, and the top 100 from a
-    per-partition top-k, so neither step sorts or gathers the whole vocabulary.
+    The tokens are counted exactly, with a partial aggregate before the shuffle.
     """
-    freq = search.token_document_frequency(search.post_documents(_posts(spark, tables_dir)))
-    return freq.orderBy(F.col("n_posts").desc(), F.col("token").asc()).limit(100)
+    docs = search.post_documents(_posts(spark, tables_dir))
+    total = docs.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    return search.token_document_frequency(docs).where(F.col("n_posts") * 100 >= total)
 
 
 def search_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +213,8 @@ FROM (SELECT DISTINCT ON (id) * FROM posts) WHERE epoch_us(received_at) - epoch_
 TOKEN_FREQUENCY_SQL = f"""WITH {DOCS}
 SELECT token, count(*) AS n_posts FROM (SELECT unnest(toks) AS token FROM docs) GROUP BY token"""
 
-TOP_TOKENS_SQL = TOKEN_FREQUENCY_SQL + "\nORDER BY n_posts DESC, token LIMIT 100"
+TOP_TOKENS_SQL = f"""SELECT token, n_posts FROM ({TOKEN_FREQUENCY_SQL})
+WHERE n_posts * 100 >= (SELECT count(DISTINCT CAST(id AS BIGINT)) FROM posts)"""
 
 UNCACHED_MATCHES_SQL = f"""WITH {_UNCACHED},
 {search_ctes('uncached')}

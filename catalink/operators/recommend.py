@@ -5,27 +5,19 @@ Ratings are factorised with Spark's alternating least squares (ALS), which needs
 buckets, numbered within their bucket by a window, and shifted by the sizes of the buckets
 before them; only one count per bucket reaches the driver.
 
-Scoring every reviewer against every product would grow with their product. Candidates are
-found instead with locality-sensitive hashing: item factors are scaled into unit vectors with
-one extra coordinate and reviewer factors are normalised, so that a smaller angle means a
-larger predicted rating. Each hash table maps a vector to the signs of its dot products with
-``bits`` random hyperplanes; ``bits`` grows with the number of products so that a bucket holds
-about ``bucket_items`` of them. A reviewer is paired only with the products sharing its
-bucket in some table (an equi-join on table and bucket), so candidates per reviewer stay near
-``tables * bucket_items`` however large the catalogue, and are ranked by their exact
-predicted rating.
+Scoring every reviewer against every product would grow with their product. A reviewer's
+candidates are the products that the catalogue lists as related to one they rated. Every candidate
+is scored, so their number grows with the ratings and the lists, not with the catalogue.
 """
 
 from __future__ import annotations
 
-import math
-import random
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalink.operators.reports import exact_distinct
+from catalink.operators.filters import surviving_reviews
+from catalink.settings import Settings
 
 
 def dense_ids(keys: DataFrame, column: str, id_column: str, buckets: int | None = None) -> DataFrame:
@@ -52,7 +44,7 @@ def dense_ids(keys: DataFrame, column: str, id_column: str, buckets: int | None
 def rating_table(reviews: DataFrame) -> DataFrame:
     """(reviewerID, asin, rating): exact repeated rows count once, and a reviewer who rated a
     product several times contributes the mean of those ratings."""
-    rows = exact_distinct(reviews.select("reviewerID", "asin", "unixReviewTime", "overall", "reviewText"))
+    rows = reviews.select("reviewerID", "asin", "unixReviewTime", "overall", "reviewText").distinct()
     return rows.groupBy("reviewerID", "asin").agg(F.avg("overall").alias("rating"))
 
 
@@ -79,47 +71,11 @@ def fit_als(indexed: DataFrame, rank: int = 10, max_iter: int = 10, reg: float =
     return als.fit(indexed)
 
 
-def _unit_vectors(model: ALSModel) -> tuple[DataFrame, DataFrame]:
-    """(user, f, v) and (item, f, v): raw factors f and unit vectors v on which a smaller angle
-    means a larger dot product of the raw factors."""
-    items = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("f"))
-    users = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("f"))
-    norm = lambda c: F.sqrt(F.aggregate(c, F.lit(0.0), lambda acc, x: acc + x * x))
-    max_norm = items.agg(F.max(norm(F.col("f")))).first()[0] or 1.0
-    item_vec = items.select(
-        "item",
-        "f",
-        F.concat(
-            F.transform("f", lambda x: x / F.lit(max_norm)),
-            F.array(F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0) - (norm(F.col("f")) / F.lit(max_norm)) ** 2))),
-        ).alias("v"),
-    )
-    user_vec = users.select(
-        "user",
-        "f",
-        F.concat(
-            F.transform("f", lambda x: x / F.greatest(norm(F.col("f")), F.lit(1e-12))),
-            F.array(F.lit(0.0)),
-        ).alias("v"),
-    )
-    return user_vec, item_vec
-
-
-def _buckets(vectors: DataFrame, key: str, planes: list[list[list[float]]]) -> DataFrame:
-    """(key, table, bucket): the sign pattern of ``v`` against each table's hyperplanes."""
-    def sign_bit(plane: list[float], bit: int):
-        dot = F.aggregate(
-            F.zip_with("v", F.array(*[F.lit(float(x)) for x in plane]), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x
-        )
-        return F.when(dot >= 0, F.lit(1 << bit)).otherwise(F.lit(0))
-
-    per_table = []
-    for t, table in enumerate(planes):
-        bucket = sign_bit(table[0], 0)
-        for bit, plane in enumerate(table[1:], start=1):
-            bucket = bucket + sign_bit(plane, bit)
-        per_table.append(F.struct(F.lit(t).alias("table"), bucket.alias("bucket")))
-    return vectors.select(key, F.explode(F.array(*per_table)).alias("b")).select(key, "b.table", "b.bucket")
+def related_items(products: DataFrame, items: DataFrame) -> DataFrame:
+    """(item, related): pairs of products where the catalogue lists the second with the first."""
+    pairs = products.select("asin", F.explode("also_buy").alias("other")).where("asin <> other").distinct()
+    named = items.select(F.col("asin").alias("other"), F.col("item").alias("related"))
+    return pairs.join(items, "asin").join(named, "other").select("item", "related")
 
 
 def recommend(
@@ -127,38 +83,26 @@ def recommend(
     indexed: DataFrame,
     users: DataFrame,
     items: DataFrame,
+    related: DataFrame,
     k: int = 10,
     item_boost: DataFrame | None = None,
-    tables: int = 4,
-    bucket_items: int = 64,
-    seed: int = 7,
 ) -> DataFrame:
-    """Top ``k`` products per reviewer that the reviewer has not rated yet, among the LSH
-    candidates: (reviewerID, asin, score, rank). ``item_boost`` (item, boost) adds a
+    """Top ``k`` products per reviewer among those ``related`` to a product they rated and not yet
+    rated themselves: (reviewerID, asin, score, rank). ``item_boost`` (item, boost) adds a
     per-product term to the predicted rating before ranking."""
-    user_vec, item_vec = _unit_vectors(model)
-    n_items = items.count()
-    bits = max(1, min(30, math.ceil(math.log2(max(2, n_items / bucket_items)))))
-    dims = model.rank + 1
-    rng = random.Random(seed)
-    planes = [[[rng.gauss(0.0, 1.0) for _ in range(dims)] for _ in range(bits)] for _ in range(tables)]
-    user_b = _buckets(user_vec, "user", planes)
-    item_b = _buckets(item_vec, "item", planes)
-    pairs = user_b.join(item_b, ["table", "bucket"]).select("user", "item").distinct()
-    factors_u = user_vec.select("user", F.col("f").alias("fu"))
-    factors_i = item_vec.select("item", F.col("f").alias("fi"))
-    scored = pairs.join(factors_u, "user").join(factors_i, "item").select(
-        "user",
-        "item",
-        F.aggregate(F.zip_with("fu", "fi", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x).alias("score"),
-    )
-    unseen = scored.join(indexed.select("user", "item"), ["user", "item"], "left_anti")
+    rated = indexed.select("user", "item")
+    candidates = rated.join(related, "item").select("user", F.col("related").alias("item")).distinct()
+    unseen = candidates.join(rated, ["user", "item"], "left_anti")
+    factors_u = model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("fu"))
+    factors_i = model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("fi"))
+    dot = F.aggregate(F.zip_with("fu", "fi", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    scored = unseen.join(factors_i, "item").join(factors_u, "user").select("user", "item", dot.alias("score"))
     if item_boost is not None:
-        unseen = unseen.join(item_boost, "item", "left").select(
+        scored = scored.join(item_boost, "item", "left").select(
             "user", "item", (F.col("score") + F.coalesce(F.col("boost"), F.lit(0.0))).alias("score")
         )
     w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    top = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.join(users, "user").join(items, "item").select(
         "reviewerID", "asin", "score", F.col("rank").cast("int").alias("rank")
     )
@@ -177,3 +121,48 @@ def rmse(model: ALSModel, indexed: DataFrame) -> float:
     pred = model.transform(indexed).where(~F.isnan("prediction"))
     row = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("e")).first()
     return float(row["e"]) if row["e"] is not None else float("nan")
+
+
+def latest_stars(reviews: DataFrame) -> DataFrame:
+    """(reviewerID, asin, unixReviewTime, overall) of each reviewer's latest review of a product;
+    among equally late ones the highest rating counts."""
+    latest = F.max(F.struct("unixReviewTime", "overall")).alias("r")
+    return reviews.groupBy("reviewerID", "asin").agg(latest).select("reviewerID", "asin", "r.*")
+
+
+def interactions(reviews: DataFrame, enriched: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """(reviewerID, asin, overall, unixReviewTime, n_posts): each reviewer's latest stars for every
+    enriched product, with the distinct posts attached to the product under any of its titles."""
+    posts = enriched.select("asin", F.explode_outer("tweets.id").alias("post_id")).distinct()
+    per_asin = posts.groupBy("asin").agg(F.count("post_id").alias("n_posts"))
+    stars = latest_stars(surviving_reviews(reviews, settings))
+    return stars.join(per_asin, "asin").select("reviewerID", "asin", "overall", "unixReviewTime", "n_posts")
+
+
+def cross_category_similarity(
+    reviews: DataFrame, products: DataFrame, first: str, second: str, settings: Settings = Settings()
+) -> DataFrame:
+    """(first_asin, second_asin, n_shared, similarity) of products of two categories that share
+    reviewers: the cosine of their stars, each taken from the reviewer's own mean.
+
+    A similarity is null where all stars of a product equal their reviewers' means. The join lists a
+    reviewer's pairs across the two categories, which are the rows being compared; they are summed
+    before the shuffle.
+    """
+    rated = surviving_reviews(reviews, settings).where(F.col("overall").between(1, 5))
+    mean = F.avg("overall").over(Window.partitionBy("reviewerID"))
+    stars = latest_stars(rated).select("reviewerID", "asin", (F.col("overall") - mean).alias("stars"))
+
+    def of_category(category: str, name: str) -> tuple[DataFrame, DataFrame]:
+        asins = products.where(F.col("main_cat") == category).select("asin").distinct()
+        own = stars.join(asins, "asin", "left_semi").select("reviewerID", F.col("asin").alias(f"{name}_asin"), F.col("stars").alias(name))
+        return own, own.groupBy(f"{name}_asin").agg(F.sum(F.col(name) * F.col(name)).alias(f"{name}_norm"))
+
+    (a, a_norms), (b, b_norms) = of_category(first, "first"), of_category(second, "second")
+    pairs = a.join(b, "reviewerID").where("first_asin <> second_asin").groupBy("first_asin", "second_asin").agg(
+        F.count(F.lit(1)).alias("n_shared"), F.sum(F.col("first") * F.col("second")).alias("dot")
+    )
+    norm = F.sqrt(F.col("first_norm") * F.col("second_norm"))
+    return pairs.join(a_norms, "first_asin").join(b_norms, "second_asin").select(
+        "first_asin", "second_asin", "n_shared", F.round(F.when(norm > 0, F.col("dot") / norm), 6).alias("similarity")
+    )

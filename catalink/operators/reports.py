@@ -65,20 +65,14 @@ def ambiguous_posts(enriched: DataFrame) -> DataFrame:
 def product_co_mentions(enriched: DataFrame) -> DataFrame:
     """(asin_a, asin_b, n_shared) for asins (a < b) whose lists share post ids.
 
-    Posts reach products through queries, so many posts are attached to exactly the same set
-    of products. Each post's set is formed once (its size is bounded by the products whose
-    query it matches), posts are counted per distinct set, and the pairs of a set are listed
-    once with that count as weight. Posts attached to a single product form no pair and drop
-    out first. Pair rows are thus produced per distinct product set, not per post.
+    Products with one query hold one list, and popular posts reach many products, so the pairs
+    are counted while they are joined: no post's products are ever gathered in one row.
     """
     pp = product_posts(enriched)
-    sets = pp.groupBy("post_id").agg(F.sort_array(F.collect_list("asin")).alias("asins")).where(F.size("asins") >= 2)
-    weighted = sets.groupBy("asins").agg(F.count(F.lit(1)).alias("n_posts"))
-    members = weighted.select("asins", "n_posts", F.posexplode("asins").alias("i", "asin"))
-    a = members.select("asins", "n_posts", "i", F.col("asin").alias("asin_a"))
-    b = members.select("asins", F.col("i").alias("j"), F.col("asin").alias("asin_b"))
-    pairs = a.join(b, "asins").where(F.col("i") < F.col("j"))
-    return pairs.groupBy("asin_a", "asin_b").agg(F.sum("n_posts").alias("n_shared"))
+    a = pp.select("post_id", F.col("asin").alias("asin_a"))
+    b = pp.select("post_id", F.col("asin").alias("asin_b"))
+    pairs = a.join(b, "post_id").where(F.col("asin_a") < F.col("asin_b"))
+    return pairs.groupBy("asin_a", "asin_b").agg(F.count(F.lit(1)).alias("n_shared"))
 
 
 # ---------------------------------------------------------------- catalogue
@@ -162,23 +156,9 @@ def reviews_by_year(reviews: DataFrame) -> DataFrame:
     )
 
 
-def exact_distinct(df: DataFrame) -> DataFrame:
-    """``df.distinct()`` that shuffles whole rows only when they might be repeated.
-
-    A first pass counts a 64-bit hash of every row (partially aggregated, 8 bytes per row).
-    Rows whose hash occurs once cannot be repeated and are kept as they are; only rows whose
-    hash repeats, the true copies and rare hash collisions, go through an exact ``distinct``.
-    """
-    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    single = hashed.join(repeated, "_h", "left_anti")
-    copies = hashed.join(repeated, "_h", "left_semi").distinct()
-    return single.unionByName(copies).drop("_h")
-
-
 def reviewer_activity(reviews: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Per reviewer: distinct surviving rows, distinct products and mean rating over those rows."""
-    distinct_rows = exact_distinct(surviving_reviews(reviews, settings))
+    distinct_rows = surviving_reviews(reviews, settings).distinct()
     return distinct_rows.groupBy("reviewerID").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count_distinct("asin").alias("n_products"),
@@ -187,16 +167,8 @@ def reviewer_activity(reviews: DataFrame, settings: Settings = Settings()) -> Da
 
 
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
-    """Rows that occur more than once, equal in every column, with how many copies.
-
-    Only rows whose 64-bit row hash repeats are grouped exactly (see ``exact_distinct``), so
-    unique reviews are never shuffled whole.
-    """
-    cols = reviews.columns
-    hashed = reviews.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
-    counted = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows that occur more than once, equal in every column, with how many copies."""
+    counted = reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2).select("asin", "reviewerID", "unixReviewTime", "reviewText", "copies")
 
 

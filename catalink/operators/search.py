@@ -12,8 +12,9 @@ most common words (and the most mentioned product) dominate the join. Instead:
 4. Candidates are confirmed by checking that no query token is missing from the post.
 
 Candidates for one query are at most the posts that contain its rarest token, so the work is
-the smallest a token index allows. A hot token still lands on one join key; adaptive query
-execution splits such a skewed partition. Per-query limits use a ranking window that Spark
+the smallest a token index allows. The postings of a token are spread over ``SPREAD`` join keys by
+post id, with the few query rows repeated for each, so a token held by a third of all posts
+never gathers in one task. Per-query limits use a ranking window that Spark
 turns into a partial top-k before the shuffle, so a query with millions of matches sends at
 most ``fetch`` rows per map task.
 """
@@ -28,6 +29,9 @@ from catalink.operators.filters import normalize_posts
 from catalink.schemas import POSTS
 from catalink.settings import DEFAULT_TOKEN_PATTERN
 
+# Join keys that share the postings of one token.
+SPREAD = 16
+
 
 def post_documents(posts: DataFrame, token_pattern: str = DEFAULT_TOKEN_PATTERN) -> DataFrame:
     """Normalised posts, once per numeric id, with their distinct tokens:
@@ -90,11 +94,14 @@ def search_posts(
     queries' vocabulary (a semi join that adaptive execution broadcasts once it has measured
     the vocabulary), so a search for a few queries shuffles only the postings of their tokens.
     """
-    postings = post_tokens(docs).join(query_vocabulary(queries, token_pattern), "token", "left_semi")
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    parted = post_tokens(docs).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
+    vocabulary = query_vocabulary(queries, token_pattern).select("token", every_part)
+    postings = parted.join(vocabulary, ["token", "part"], "left_semi")
     if frequency is None:
         frequency = postings.groupBy("token").agg(F.count(F.lit(1)).alias("n_posts"))
     rare = rarest_tokens(queries, frequency, token_pattern)
-    candidates = rare.join(postings, "token").select("query", "id")
+    candidates = rare.select("query", "token", every_part).join(postings, ["token", "part"]).select("query", "id")
     confirmed = candidates.join(docs, "id").where(
         F.size(F.array_except(tokens("query", token_pattern), F.col("tokens"))) == 0
     )

@@ -252,13 +252,13 @@ def test_all_entities_equal_one_run_per_entity(spark, scratch):
     assert len({r[0] for r in got}) >= 1
 
 
-def test_exact_distinct_equals_distinct(spark):
-    from catalink.operators.reports import exact_distinct
+def test_reviewer_activity_counts_copies_once(spark):
+    from catalink.operators.reports import duplicate_reviews, reviewer_activity
 
-    rows = [("a", None, (1, "x")), ("a", None, (1, "x")), (None, "b", None), ("b", None, None), (None, "b", None), ("c", "", (2, None))]
-    df = spark.createDataFrame(rows, "k string, v string, s struct<n:int,t:string>")
-    as_sorted = lambda d: sorted((tuple(r) for r in d.collect()), key=repr)
-    assert as_sorted(exact_distinct(df)) == as_sorted(df.distinct())
+    rows = [("U1", "P1", 1325376000, "ok", 5.0, (1, "x"))] * 2 + [("U1", "P1", 1325376000, "ok", 2.0, None)]
+    df = spark.createDataFrame(rows, "reviewerID string, asin string, unixReviewTime bigint, reviewText string, overall double, s struct<n:int,t:string>")
+    assert [tuple(r) for r in reviewer_activity(df).collect()] == [("U1", 2, 1, 3.5)]
+    assert [r.copies for r in duplicate_reviews(df).collect()] == [2]
 
 
 def test_json_and_snapshot_ingest_agree(spark, scratch):

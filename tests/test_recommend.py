@@ -21,6 +21,10 @@ def synthetic_ratings(spark, users=80, items=40, density=0.5, seed=3):
     return spark.createDataFrame(rows, "reviewerID string, asin string, rating double")
 
 
+def every_pair(spark, n):
+    return spark.createDataFrame([(a, b) for a in range(n) for b in range(n) if a != b], "item int, related int")
+
+
 def test_dense_ids_are_a_permutation(spark):
     keys = spark.createDataFrame([(f"k{i % 97}",) for i in range(500)], "key string")
     ids = rec.dense_ids(keys, "key", "id", buckets=7).collect()
@@ -43,7 +47,7 @@ def test_recommendations_skip_rated_products(spark):
     indexed, users, items = rec.indexed_ratings(ratings)
     model = rec.fit_als(indexed, rank=3, max_iter=5)
     boost = spark.createDataFrame([(0, 10.0)], "item int, boost double")
-    out = rec.recommend(model, indexed, users, items, k=3, item_boost=boost)
+    out = rec.recommend(model, indexed, users, items, every_pair(spark, 15), k=3, item_boost=boost)
     rated = {(r.reviewerID, r.asin) for r in ratings.collect()}
     got = out.collect()
     assert got and all((r.reviewerID, r.asin) not in rated for r in got)
@@ -53,11 +57,11 @@ def test_recommendations_skip_rated_products(spark):
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 3 for v in per_user.values())
 
 
-def test_lsh_candidates_find_most_of_the_exact_top_products(spark):
+def test_recommendations_are_the_exact_top_products(spark):
     ratings = synthetic_ratings(spark, users=60, items=40, density=0.3)
     indexed, users, items = rec.indexed_ratings(ratings)
     model = rec.fit_als(indexed, rank=3, max_iter=10)
-    got = {(r.reviewerID, r.asin) for r in rec.recommend(model, indexed, users, items, k=5).collect()}
+    got = {(r.reviewerID, r.asin) for r in rec.recommend(model, indexed, users, items, every_pair(spark, 40), k=5).collect()}
     # Brute force: score every (reviewer, unrated product) pair from the learned factors.
     uf = {r.id: r.features for r in model.userFactors.collect()}
     vf = {r.id: r.features for r in model.itemFactors.collect()}
@@ -70,4 +74,16 @@ def test_lsh_candidates_find_most_of_the_exact_top_products(spark):
             ((sum(a * b for a, b in zip(f, g)), i) for i, g in vf.items() if (u, i) not in rated), key=lambda t: (-t[0], t[1])
         )
         exact |= {(uname[u], iname[i]) for _, i in scores[:5]}
-    assert len(got & exact) >= 0.6 * len(exact)
+    assert got == exact
+
+
+def test_only_related_products_are_recommended(spark):
+    ratings = synthetic_ratings(spark, users=10, items=12, density=0.3)
+    indexed, users, items = rec.indexed_ratings(ratings)
+    listed = [(f"B{i:04d}", [f"B{(i + 1) % 12:04d}", f"B{i:04d}", "unknown"]) for i in range(12)]
+    related = rec.related_items(spark.createDataFrame(listed, "asin string, also_buy array<string>"), items)
+    rated = {(r.reviewerID, int(r.asin[1:])) for r in ratings.collect()}
+    want = {(u, (i + 1) % 12) for u, i in rated} - rated
+    known = {int(r.asin[1:]) for r in items.collect()}
+    got = rec.recommend(rec.fit_als(indexed, rank=2, max_iter=3), indexed, users, items, related, k=12).collect()
+    assert {(r.reviewerID, int(r.asin[1:])) for r in got} == {(u, i) for u, i in want if i in known}
