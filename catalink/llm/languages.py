@@ -109,16 +109,23 @@ def _predict(model: LanguageModel):
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 400) -> LanguageModel | None:
-    """Fit a model on up to ``per_language`` texts of each language; None without labelled text.
+    """Fit a model on up to ``per_language`` distinct texts of each language; None without labelled text.
 
-    The texts are picked by a hash of their content, so reruns pick the same.
+    The texts with the smallest hashes are picked, so reruns pick the same. Only about twice as many
+    as needed leave the tasks that read them, whatever the size of the corpus.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"))
     rows = rows.where("lang is not null").where(F.col("text").rlike("\\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()
+    if not sizes:
+        return None
+    share = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], 2 * per_language / row["texts"])])
+    near = rows.where(F.col("hash") / 2.0**64 + 0.5 <= share[F.col("lang")])
+    distinct = near.groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    sample = distinct.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     table = sample.orderBy("lang", "place").select("text", "lang").toArrow()
-    return fit(table["text"].combine_chunks(), table["lang"].to_pylist()) if len(table) else None
+    return fit(table["text"].combine_chunks(), table["lang"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
