@@ -4,23 +4,29 @@ The score of a word is the relative frequency of its bigram after the word befor
 the word's own frequency if no other document holds the bigram. The occurrences in the document itself
 do not count, so a text is scored by what the others say.
 
-The model has a closed vocabulary: the most frequent words of the whole corpus, all others being one
-unknown word. Bigrams are therefore 32-bit numbers. Their counts, over all documents, lie in tables
-partitioned by hash, and every document's bigrams are joined to them there. The most frequent bigrams,
-of which there is a fixed number, are sent to all tasks and scored in place: no partition ever receives
-a row per document for a bigram that most documents contain.
+Every word counts as itself. The most frequent words, of which there is a fixed number, have numbers
+and their counts are sent to all tasks; all others are rare, stand for themselves as hashes and hold
+at most a tiny share of the text each. Every document's bigrams are sent to a partition where their
+counts add up:
+
+- A bigram of two frequent words goes by its own hash. The most frequent of these bigrams, again a fixed
+  number, are counted first and scored in place: no partition ever receives a row per document for a
+  bigram that most documents contain.
+- A bigram with a rare word goes to the partition of that word, or of both words. There all occurrences
+  of the word meet, so its own count is known as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.llm.packed import bucket_count, bucket_of, pack, unpack
+from catalink.llm.packed import bucket_count, bucket_of, groups, pack, unpack
 from catalink.llm.words import NOT_SPACE, scramble, words_of
 from catalink.sources.tables import read_table
 
@@ -74,42 +80,62 @@ def _most_frequent(tallies: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
 
 
 class _Vocabulary:
-    """Numbers of the known words (1 and up), their counts, and 0 for all others."""
+    """The frequent words, numbered from 0, with their counts, and the number of all words."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, total: int):
-        self.hashes, self.total = hashes, total
-        self.counts = np.concatenate([[max(1, total - counts.sum())], counts]).astype(float)
+        self.hashes, self.counts, self.total = hashes, counts.astype(float), total
+        self.start = len(hashes)  # stands before the first word of a text
 
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == hashes, place + 1, 0)
+    def code(self, hashes: np.ndarray) -> np.ndarray:
+        """The numbers of frequent words, and a negative hash for each rare word."""
+        place, known = _find(self.hashes, hashes)
+        return np.where(known, place, hashes | _NO_ID)
 
-    def score(self, bigrams: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
-        """log10 of the stupid-backoff score, given how often other documents hold each bigram."""
-        first, second = bigrams >> 32, bigrams & 0xFFFFFFFF
-        seen = np.maximum(elsewhere, 1) / self.counts[first]
-        return np.log10(np.where(elsewhere > 0, seen, BACKOFF * self.counts[second] / self.total))
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted value in the ascending keys, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
 
-def _bigrams(vocabulary: _Vocabulary, batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each slice: ids of its texts, their word counts, and text and number of every bigram, and of every first word."""
+
+def _key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each bigram."""
+    return scramble(scramble(first.view(np.uint64)) + second.view(np.uint64)).view(np.int64)
+
+
+@dataclass
+class _Bigrams:
+    """The distinct bigrams of each text of a slice. The first word of a text follows ``start``."""
+
+    text: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    key: np.ndarray
+    times: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> _Bigrams:
+        return _Bigrams(self.text[chosen], self.first[chosen], self.second[chosen], self.key[chosen], self.times[chosen])
+
+
+def _bigrams(vocabulary: _Vocabulary, batches) -> Iterator[tuple[np.ndarray, np.ndarray, _Bigrams]]:
+    """For each slice: ids of its texts, their word counts, and their bigrams."""
     for batch in batches:
         ids = batch["id"].fill_null(_NO_ID).to_numpy()
         for row, end, words in words_of(batch["text"], NOT_SPACE, fold_case=True):
-            number = vocabulary.number(words.hash.view(np.int64))
-            pair = np.flatnonzero(words.text[1:] == words.text[:-1])
-            yield ids[row:end], np.diff(words.first), words.text[pair], (number[pair] << 32) | number[pair + 1], number[words.first[:-1][np.diff(words.first) > 0]]
-
-
-def _per_document(ids: np.ndarray, text: np.ndarray, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct bigrams of each document: (id, bigram, times)."""
-    order = np.lexsort((bigrams, text))
-    text, bigrams = text[order], bigrams[order]
-    new = np.append(True, (text[1:] != text[:-1]) | (bigrams[1:] != bigrams[:-1])) if len(text) else np.zeros(0, bool)
-    begin = np.flatnonzero(new)
-    return ids[text[begin]], bigrams[begin], np.diff(np.append(begin, len(text)))
+            second = vocabulary.code(words.hash.view(np.int64))
+            first = np.append(vocabulary.start, second)[:-1]
+            n_words = np.diff(words.first)
+            first[words.first[:-1][n_words > 0]] = vocabulary.start
+            key = _key(first, second)
+            order = np.lexsort((key, words.text))
+            text, ordered = words.text[order], key[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (text[1:] != text[:-1]) | (ordered[1:] != ordered[:-1])
+            begin = np.flatnonzero(new)
+            at = order[begin]
+            yield ids[row:end], n_words, _Bigrams(words.text[at], first[at], second[at], key[at], np.diff(np.append(begin, len(order))))
 
 
 def _word_tallies(buckets: int):
@@ -121,50 +147,90 @@ def _word_tallies(buckets: int):
 
 
 def _bigram_tallies(vocabulary, buckets: int):
+    """Counts of the bigrams of two frequent words."""
+
     def tally(batches):
-        yield from _tally((bigrams for _, _, _, bigrams, _ in _bigrams(vocabulary.value, batches)), buckets)
+        words = vocabulary.value
+        found = (b.where((b.first >= 0) & (b.first < words.start) & (b.second >= 0)) for _, _, b in _bigrams(words, batches))
+        yield from _tally((np.repeat(b.key, b.times) for b in found), buckets)
 
     return tally
 
 
 def _score_in_place(vocabulary, frequent):
-    """Word counts, scores of first words and of the most frequent bigrams, per document."""
+    """Word counts, scores of frequent first words and of the most frequent bigrams, per document."""
 
     def score(batches):
         words, (keys, counts) = vocabulary.value, frequent.value
-        for ids, n_words, text, bigrams, firsts in _bigrams(words, batches):
+        for ids, n_words, bigrams in _bigrams(words, batches):
             total = np.zeros(len(ids))
-            total[n_words > 0] = np.log10(words.counts[firsts] / words.total)
-            place = np.minimum(np.searchsorted(keys, bigrams), max(0, len(keys) - 1))
-            known = keys[place] == bigrams if len(keys) else np.zeros(len(bigrams), bool)
-            index, found, times = _per_document(np.arange(len(ids)), text[known], bigrams[known])
-            np.add.at(total, index, times * words.score(found, counts[np.searchsorted(keys, found)] - times))
+            begin = bigrams.where((bigrams.first == words.start) & (bigrams.second >= 0))
+            total[begin.text] = np.log10(words.counts[begin.second] / words.total)
+            place, known = _find(keys, bigrams.key)
+            found = bigrams.where(known)
+            elsewhere = counts[place[known]] - found.times
+            seen = np.maximum(elsewhere, 1) / words.counts[found.first]
+            scores = np.log10(np.where(elsewhere > 0, seen, BACKOFF * words.counts[found.second] / words.total))
+            np.add.at(total, found.text, found.times * scores)
             yield pa.RecordBatch.from_pydict({"id": pa.array(ids), "n_words": pa.array(n_words), "score": pa.array(total)})
 
     return score
 
 
 def _send_bigrams(vocabulary, frequent, buckets: int):
+    """All bigrams that are not scored in place, sent to where their counts and those of their rare words add up."""
+
     def send(batches):
-        keys = frequent.value[0]
-        for ids, _, text, bigrams, _ in _bigrams(vocabulary.value, batches):
-            place = np.minimum(np.searchsorted(keys, bigrams), max(0, len(keys) - 1))
-            rare = keys[place] != bigrams if len(keys) else np.ones(len(bigrams), bool)
-            docs, found, times = _per_document(ids, text[rare], bigrams[rare])
-            yield pa.RecordBatch.from_pydict(pack(_bucket(found, buckets), buckets, docs=docs, keys=found, times=times.astype(np.int32)))
+        words, keys = vocabulary.value, frequent.value[0]
+        for ids, _, bigrams in _bigrams(words, batches):
+            in_place = _find(keys, bigrams.key)[1] | ((bigrams.first == words.start) & (bigrams.second >= 0))
+            left = bigrams.where(~in_place)
+            of_first, of_second = _bucket(left.first, buckets), _bucket(left.second, buckets)
+            bucket = np.where(left.second < 0, of_second, np.where(left.first < 0, of_first, _bucket(left.key, buckets)))
+            twice = np.flatnonzero((left.first < 0) & (left.second < 0) & (of_first != of_second))
+            rows = np.append(np.arange(len(bucket)), twice)
+            sent = left.where(rows)
+            columns = {"docs": ids[sent.text], "first": sent.first, "second": sent.second, "times": sent.times.astype(np.int32)}
+            yield pa.RecordBatch.from_pydict(pack(np.append(bucket, of_first[twice]), buckets, **columns))
 
     return send
 
 
-def _join_counts(vocabulary, buckets: int):
-    def join(bigrams: pa.Table, tallies: pa.Table) -> pa.Table:
-        docs, found, times = unpack(bigrams["docs"]), unpack(bigrams["keys"]), unpack(bigrams["times"])
-        keys, counts = _sum_by_key(unpack(tallies["keys"]), unpack(tallies["counts"]))
-        scores = times * vocabulary.value.score(found, counts[np.searchsorted(keys, found)] - times) if len(found) else np.zeros(0)
-        docs, scores = _sum_by_key(docs, scores)
+def _score_together(vocabulary, buckets: int):
+    """Scores of all bigrams of a bucket. If both words are rare, each one's bucket adds what needs its count."""
+
+    def score(table: pa.Table) -> pa.Table:
+        words, here = vocabulary.value, table["bucket"][0].as_py()
+        docs, first, second, times = (unpack(table[c]) for c in ("docs", "first", "second", "times"))
+        order, begin, run = groups(_key(first, second))
+        elsewhere = np.empty(len(order), np.int64)
+        elsewhere[order] = np.add.reduceat(times[order], begin)[run]
+        elsewhere -= times
+
+        # Every occurrence of a rare word is the second of a bigram, if only after the start of the text.
+        own = (second < 0) & (_bucket(second, buckets) == here)
+        rare, counts = _sum_by_key(second[own], times[own])
+
+        def count(word: np.ndarray) -> np.ndarray:
+            """How often each word occurs; 0 if another bucket knows."""
+            result = np.zeros(len(word))
+            known = (word >= 0) & (word < words.start)
+            result[known] = words.counts[word[known]]
+            place, found = _find(rare, word)
+            result[found] = counts[place[found]]
+            return result
+
+        begins = first == words.start
+        seen = (elsewhere > 0) & ~begins
+        basis = count(np.where(seen, first, second))
+        counted = basis > 0
+        seen, basis = seen[counted], basis[counted]
+        backoff = np.where(begins[counted], 1.0, BACKOFF) * basis / words.total
+        scores = times[counted] * np.log10(np.where(seen, np.maximum(elsewhere[counted], 1) / basis, backoff))
+        docs, scores = _sum_by_key(docs[counted], scores)
         return pa.table(pack(_bucket(docs, buckets), buckets, docs=docs, scores=scores))
 
-    return join
+    return score
 
 
 def _sum_scores(table: pa.Table) -> pa.Table:
@@ -174,28 +240,28 @@ def _sum_scores(table: pa.Table) -> pa.Table:
 
 
 def backoff_scores(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary_words: int = 1 << 16, frequent_bigrams: int = 1 << 18
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent_words: int = 1 << 16, frequent_bigrams: int = 1 << 18
 ) -> DataFrame:
     """One row per document: (id, n_words, log_score, score).
 
     log_score sums the base-10 logarithms of the scores of all words, score is their mean; it is null for
     null and wordless texts. The first word is scored by its frequency. Words are runs of anything but
     ASCII white space, A-Z lower-cased. Rows that share an id, or have none, are summed into one row,
-    each scored on its own. Other columns are ignored. Ids are integers. ``frequent_bigrams`` shapes the
-    work, not the result.
+    each scored on its own. Other columns are ignored. Ids are integers. ``frequent_words`` and
+    ``frequent_bigrams`` shape the work, not the result.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     buckets = bucket_count(rows)
-    vocabulary = spark.sparkContext.broadcast(_Vocabulary(*_most_frequent(rows.mapInArrow(_word_tallies(buckets), _COUNTS), vocabulary_words)))
+    vocabulary = spark.sparkContext.broadcast(_Vocabulary(*_most_frequent(rows.mapInArrow(_word_tallies(buckets), _COUNTS), frequent_words)))
     tallies = rows.mapInArrow(_bigram_tallies(vocabulary, buckets), _COUNTS)
     frequent = spark.sparkContext.broadcast(_most_frequent(tallies, frequent_bigrams)[:2])
 
     scored = "id long, n_words long, score double"
-    sent = rows.mapInArrow(_send_bigrams(vocabulary, frequent, buckets), "bucket int, docs array<long>, keys array<long>, times array<int>")
-    rare = sent.groupBy("bucket").cogroup(tallies.groupBy("bucket")).applyInArrow(
-        _join_counts(vocabulary, buckets), "bucket int, docs array<long>, scores array<double>"
+    sent = rows.mapInArrow(
+        _send_bigrams(vocabulary, frequent, buckets), "bucket int, docs array<long>, first array<long>, second array<long>, times array<int>"
     )
+    rare = sent.groupBy("bucket").applyInArrow(_score_together(vocabulary, buckets), "bucket int, docs array<long>, scores array<double>")
     rare = rare.groupBy("bucket").applyInArrow(_sum_scores, scored)
     total = rows.mapInArrow(_score_in_place(vocabulary, frequent), scored).union(rare)
     total = total.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))

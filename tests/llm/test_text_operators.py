@@ -130,16 +130,28 @@ def test_backoff_scores(docs, no_docs, texts):
     words = [SPACED.findall(lower(t)) for t in texts]
     counts, pairs = Counter(w for x in words for w in x), [Counter(zip(x, x[1:])) for x in words]
     total, everywhere = sum(counts.values()), sum(pairs, Counter())
-    for row in backoff_scores(docs, frequent_bigrams=20).collect():
-        w = words[row.doc_id]
-        score = math.log10(counts[w[0]] / total) if w else 0
-        for (a, b), n in pairs[row.doc_id].items():
-            others = everywhere[a, b] - n
-            score += n * math.log10(others / counts[a] if others else 0.4 * counts[b] / total)
-        assert row.n_words == len(w) and row.log_score == pytest.approx(score) and (row.score is None) == (not w)
+    for options in ({}, {"frequent_words": 7}, {"frequent_words": 0}):  # most words are rare in the last two
+        for row in backoff_scores(docs, frequent_bigrams=20, **options).collect():
+            w = words[row.doc_id]
+            score = math.log10(counts[w[0]] / total) if w else 0
+            for (a, b), n in pairs[row.doc_id].items():
+                others = everywhere[a, b] - n
+                score += n * math.log10(others / counts[a] if others else 0.4 * counts[b] / total)
+            assert row.n_words == len(w) and row.log_score == pytest.approx(score) and (row.score is None) == (not w)
     assert backoff_scores(no_docs).count() == 0
 
 
+def test_unheard_words_score_low_among_many_words(spark):
+    """Words found nowhere else predict nothing, however many different words the corpus has."""
+    rng = random.Random(4)
+    common = [f"c{k}" for k in range(50)]
+    rows = [(k, " ".join(w for j in range(1000) for w in (rng.choice(common), f"r{k}x{j}", f"s{k}x{j}"))) for k in range(100)]
+    rows += [(1000 + k, " ".join(rng.choices(common, k=200))) for k in range(5)]
+    rows.append((2000, " ".join(f"junk{k}" for k in range(200))))
+    scores = {r.doc_id: r.score for r in backoff_scores(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert min(scores, key=scores.get) == 2000
+
+
 def test_line_removal(spark, no_docs):
     long = "A line that is long enough to be a fingerprint all by itself, surely."
     run = [f"short {k}" for k in range(6)]
