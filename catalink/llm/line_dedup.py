@@ -1,7 +1,7 @@
 """Delete lines that the corpus has already seen, by winnowing over line hashes.
 
-Two kinds of fingerprints find repeats. A long line is a fingerprint of its own. Short lines count in
-runs: every three consecutive lines form a gram, and in each window of three grams the smallest hash
+Two kinds of fingerprints find repeats. Every line that is not blank is a fingerprint of its own; a short
+one counts only across documents, as a text may well repeat a few words. Lines also count in runs: every three consecutive lines form a gram, and in each window of three grams the smallest hash
 is kept. Any repeated run of five lines then shares a fingerprint, and fingerprints leave no gap
 inside it. The earliest place of each fingerprint (smallest document id, then position) stays. Every
 later place is compared with it line by line in both directions, and the run that agrees goes.
@@ -27,13 +27,14 @@ def _near(hashes: Column, start: Column, step: int) -> Column:
     return F.array(*[F.get(hashes, start + step * k) for k in range(WINDOW - 1)])
 
 
-def _fingerprint(hashes: Column, key: Column, pos: Column, lines: int) -> Column:
+def _fingerprint(hashes: Column, key: Column, pos: Column, lines: int, extends: Column) -> Column:
+    """A fingerprint with its neighbours, or without any if it does not extend to them."""
     return F.struct(
         key.alias("key"),
         pos.alias("pos"),
         F.lit(lines).alias("lines"),
-        _near(hashes, pos - 1, -1).alias("before"),
-        _near(hashes, pos + lines, 1).alias("after"),
+        F.when(extends, _near(hashes, pos - 1, -1)).alias("before"),
+        F.when(extends, _near(hashes, pos + lines, 1)).alias("after"),
     )
 
 
@@ -47,12 +48,16 @@ def _agreeing(a: Column, b: Column) -> Column:
 
 
 def fingerprints(rows: DataFrame, long_line: int) -> DataFrame:
-    """(doc, key, pos, lines, before, after) of every fingerprint of the texts in (doc, text)."""
+    """(doc, key, pos, lines, before, after) of every fingerprint of the texts in (doc, text).
+
+    Short lines have no before and after.
+    """
     lines = F.split("text", "\n", -1)
     hashed = rows.select(
         "doc",
         F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
         F.transform(lines, lambda x: F.length(x)).alias("sizes"),
+        F.transform(lines, lambda x: x.rlike("\\S")).alias("filled"),
     )
     last = F.size("hashes") - GRAM
     gram = lambda i: F.struct(
@@ -61,15 +66,16 @@ def fingerprints(rows: DataFrame, long_line: int) -> DataFrame:
         sum((F.get("sizes", i + k) for k in range(GRAM)), F.lit(0)).alias("size"),
     )
     grams = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), gram)).otherwise(F.array().cast("array<struct<key:bigint,pos:int,size:int>>"))
-    hashed = hashed.select("doc", "hashes", "sizes", grams.alias("grams")).where(F.size("hashes") > 0)
+    hashed = hashed.select("doc", "hashes", "sizes", "filled", grams.alias("grams")).where(F.size("hashes") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("grams") - (WINDOW - 1)))
     minima = F.array_distinct(F.transform(starts, lambda j: F.array_min(F.slice("grams", j, WINDOW))))
     minima = F.filter(minima, lambda g: g["size"] > 0)  # null without grams, 0 for blank lines
+    is_long = lambda i: F.get("sizes", i) >= long_line
     of_lines = F.filter(
-        F.transform("hashes", lambda h, i: F.when(F.get("sizes", i) >= long_line, _fingerprint(F.col("hashes"), h, i, 1))),
+        F.transform("hashes", lambda h, i: F.when(is_long(i) | F.get("filled", i), _fingerprint(F.col("hashes"), h, i, 1, is_long(i)))),
         lambda x: x.isNotNull(),
     )
-    of_runs = F.transform(minima, lambda g: _fingerprint(F.col("hashes"), g["key"], -g["pos"], GRAM))
+    of_runs = F.transform(minima, lambda g: _fingerprint(F.col("hashes"), g["key"], -g["pos"], GRAM, F.lit(True)))
     return hashed.select("doc", F.explode(F.concat(of_lines, of_runs)).alias("found")).select("doc", "found.*")
 
 
@@ -78,7 +84,7 @@ def repeated_lines(rows: DataFrame, long_line: int) -> DataFrame:
     found = fingerprints(rows, long_line)
     place = F.struct("doc", "pos", "before", "after")
     first = found.groupBy("key", "lines").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    later = found.join(first.drop("times"), ["key", "lines"]).where("doc != first.doc or pos != first.pos")
+    later = found.join(first.drop("times"), ["key", "lines"]).where("doc != first.doc or (pos != first.pos and before is not null)")
     begin = F.col("pos") - _agreeing(F.col("before"), F.col("first.before"))
     end = F.col("pos") + F.col("lines") + _agreeing(F.col("after"), F.col("first.after"))
     return later.select("doc", F.explode(F.sequence(begin, end - 1)).alias("pos")).groupBy("doc").agg(F.collect_set("pos").alias("gone"))
@@ -87,9 +93,9 @@ def repeated_lines(rows: DataFrame, long_line: int) -> DataFrame:
 def delete_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", long_line: int = 60) -> DataFrame:
     """(row, kept_text, n_lines, n_removed): every document as a struct and what is left of its text.
 
-    A line goes if it has at least ``long_line`` characters, or lies in a run of five lines, and occurs
-    earlier in the corpus, in its own document or in one with a smaller id. Blank lines go only as
-    part of such runs. Null text stays null with no lines. Rows with a null id are kept whole. Exact
+    A line goes if a document with a smaller id holds it. If it has at least ``long_line`` characters, or
+    lies in a repeated run of five lines, it also goes if it occurs earlier in its own document. Blank
+    lines go only as part of such runs. Null text stays null with no lines. Rows with a null id are kept whole. Exact
     copies of a row under the same id keep the same lines; other rows that share an id are ordered by
     a hash of their text.
     """

@@ -166,11 +166,23 @@ def test_line_removal(spark, no_docs):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.row.doc_id: r.kept_text for r in delete_repeated_lines(docs).collect()}
-    assert got == {1: rows[0][1], 2: "three\nshort 1\nshort 2\nfour", 3: "", 4: None, 5: "", 6: "new", None: long}
+    assert got == {1: rows[0][1], 2: "three\nfour", 3: "", 4: None, 5: "", 6: "new", None: long}
     assert {r.doc_id for r in drop_repeated_lines(docs).collect()} == {1, 2, 4, 5, 6, None}
     assert delete_repeated_lines(no_docs).count() == 0
 
 
+def test_short_lines_that_documents_share_are_removed(spark):
+    texts = [
+        "Menu\n\nfirst\nYes.\nYes.\na\nb\nc\nd",
+        "second\nMenu\n\nno\nno",  # one line
+        "a\nb\nthird\nb\nc\nd\nfourth\na\nb\nc\nd",  # runs of two, three and four
+        "Yes.\n\n \nfifth\nno",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.row.doc_id: r.kept_text for r in delete_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "second\n\nno\nno", 2: "third\nfourth", 3: "\n \nfifth"}
+
+
 def test_languages(spark, no_docs):
     """Two invented languages told apart on texts the model has not seen."""
     rng = random.Random(1)
