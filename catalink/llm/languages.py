@@ -9,11 +9,16 @@ The n-grams that count are those of several landmarks. As the kernel is a produc
 vectors over them, landmarks and regression fold into one weight per n-gram and language, and a
 batch of texts is scored with a single matrix product.
 
+The regressions only tell which language is closest. Whether a text is in that language at all shows in
+the share of its longest n-grams that the landmarks of the language hold, compared with the same share
+for landmarks held out one at a time. It does not depend on how many languages there are.
+
 Only the model is fitted on a sample; every text is scored whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,12 +37,11 @@ _LETTERS = np.where(WORD_BYTE & ~np.isin(np.arange(256), np.arange(48, 58)), LOW
 UNKNOWN = "und"
 
 
-def _presence(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
-    """Which n-grams each text holds: a 0/1 matrix of texts x columns. columns maps hash slots to columns or -1."""
-    present = np.zeros((len(offsets) - 1, width), np.float32)
+def _columns_of(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text and column of every n-gram, for each size. columns maps hash slots to columns or -1."""
     code = _LETTERS[data]
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    for n in NGRAM_BYTES:
+    for n in sizes:
         size = len(code) - n + 1
         if size <= 0:
             continue
@@ -45,22 +49,52 @@ def _presence(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, width:
         for k in range(n):
             gram = (gram << np.uint64(8)) | code[k : k + size]
         column = columns[(gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)]
-        known = (column >= 0) & (text[:size] == text[n - 1 :])
-        present[text[:size][known], column[known]] = 1
+        within = text[:size] == text[n - 1 :]
+        yield text[:size][within], column[within]
+
+
+def _presence(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
+    """Which n-grams each text holds: a 0/1 matrix of texts x columns."""
+    present = np.zeros((len(offsets) - 1, width), np.float32)
+    for text, column in _columns_of(data, offsets, columns, NGRAM_BYTES):
+        known = column >= 0
+        present[text[known], column[known]] = 1
     return present
 
 
+def _share_held(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, held: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """Share of the longest n-grams of each text that its language holds (n-grams x languages); NaN for shorter texts."""
+    found, size = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
+    for text, column in _columns_of(data, offsets, columns, NGRAM_BYTES[-1:]):
+        known = column >= 0
+        known[known] = held[column[known], language[text[known]]]
+        found += np.bincount(text[known], minlength=len(found))
+        size += np.bincount(text, minlength=len(found))
+    return np.divide(found, size, out=np.full(len(found), np.nan), where=size > 0)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
     columns: np.ndarray  # hash slot -> column of weights, or -1
     weights: np.ndarray  # n-grams x languages
+    held: np.ndarray  # n-grams x languages: whether a landmark of the language holds the n-gram
+    usual: np.ndarray  # share of its n-grams that a held-out text of each language finds there, or 0 if there was none
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Ridge outputs (texts x languages): about 1 for the language of a text, -1 for others."""
         present = _presence(data, offsets, self.columns, len(self.weights))
         return present @ self.weights / np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True)))
 
+    def resemblance(self, data: np.ndarray, offsets: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """How much each text is like those of its language: 1 for a usual text, near 0 for other languages and junk.
+
+        Texts too short to tell, and those of a language with a single landmark, count as 1.
+        """
+        share, usual = _share_held(data, offsets, self.columns, self.held, language), self.usual[language]
+        told = ~np.isnan(share) & (usual > 0)
+        return np.where(told, np.minimum(1, share / np.where(told, usual, 1)), 1.0)
+
 
 def fit(texts: pa.Array, labels: list[str], landmarks_per_language: int = 48, shared_by: int = 3, ridge: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression on labelled texts, through the first texts of each language as landmarks."""
@@ -72,10 +106,10 @@ def fit(texts: pa.Array, labels: list[str], landmarks_per_language: int = 48, sh
         return np.concatenate([_presence(data, offsets, columns, width) for _, _, data, offsets in text_slices(column, 1 << 18)])
 
     slots = 1 << _SLOT_BITS
-    seen = np.zeros(slots, np.int32)
+    seen = np.zeros((slots, len(languages)), np.uint16)
     for k in marks:
-        seen += presence(texts.slice(int(k), 1), np.arange(slots), slots)[0].astype(np.int32)
-    known = np.flatnonzero(seen >= min(shared_by, len(marks)))
+        seen[:, label[k]] += presence(texts.slice(int(k), 1), np.arange(slots), slots)[0].astype(np.uint16)
+    known = np.flatnonzero(seen.sum(axis=1) >= min(shared_by, len(marks)))
     columns = np.full(slots, -1, np.int32)
     columns[known] = np.arange(len(known))
 
@@ -85,23 +119,32 @@ def fit(texts: pa.Array, labels: list[str], landmarks_per_language: int = 48, sh
     wanted = np.where(label[:, None] == np.arange(len(languages)), 1.0, -1.0)
     system = kernel.T @ kernel + ridge * len(labels) * kernel[marks] + 1e-9 * np.eye(len(marks))
     answers = np.linalg.solve(system, kernel.T @ wanted)
-    return LanguageModel(languages, columns, (vectors[marks].T @ answers).astype(np.float32))
+
+    # A landmark is held out by asking for n-grams that another landmark of its language holds too.
+    seen = seen[known]
+    held_out = [_share_held(d, o, columns, seen > 1, label[[k]])[0] for k in marks for _, _, d, o in text_slices(texts.slice(int(k), 1))]
+    shares = [[x for k, x in zip(marks, held_out) if label[k] == n and not np.isnan(x)] for n in range(len(languages))]
+    usual = np.array([np.median(x) if len(x) > 1 else 0.0 for x in shares])
+    return LanguageModel(languages, columns, (vectors[marks].T @ answers).astype(np.float32), seen > 0, usual)
 
 
 def _predict(model: LanguageModel):
     def predict(batches):
         names = np.array(model.languages, object)
         for batch in batches:
-            best, score = [], []
+            best, score, alike = [], [], []
             for _, _, data, offsets in text_slices(batch["text"], 1 << 19):
                 outputs = model.scores(data, offsets)
-                best.append(names[outputs.argmax(axis=1)])
-                score.append(np.clip((outputs.max(axis=1) + 1) / 2, 0, 1))
+                language = outputs.argmax(axis=1)
+                best.append(names[language])
+                alike.append(model.resemblance(data, offsets, language))
+                score.append(np.clip((outputs.max(axis=1) + 1) / 2, 0, 1) * alike[-1])
             yield pa.RecordBatch.from_pydict(
                 {
                     "row": batch["row"],
                     "lang_pred": pa.array(np.concatenate([[], *best]), pa.string()),
                     "score": pa.array(np.concatenate([[], *score]), pa.float64()),
+                    "resemblance": pa.array(np.concatenate([[], *alike]), pa.float64()),
                 }
             )
 
@@ -129,29 +172,31 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """(row, lang_pred, score): every row of ``docs`` as a struct, its language and a score from 0 to 1.
+    """(row, lang_pred, score, resemblance): every row of ``docs`` as a struct, its language and how sure that is, from 0 to 1.
 
     Texts that are null or hold no letter are ``und`` with score 0, and so is everything if there
-    is no model. A text that resembles no learned language gets the closest one and a low score.
+    is no model. A text that resembles no learned language gets the closest one, a low resemblance and a low score.
     Only the text is used for the prediction.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     readable = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)) & F.lit(model is not None)
-    unknown = rows.where(~readable).select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    unknown = rows.where(~readable).select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("resemblance"))
     if model is None:
         return unknown
-    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
+    schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double").add("resemblance", "double")
     return rows.where(readable).mapInArrow(_predict(model), schema).union(unknown)
 
 
-def keep_recognised(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", min_score: float = 0.25) -> DataFrame:
-    """The documents in a language of the model, with all their columns.
+def keep_recognised(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", min_resemblance: float = 0.5) -> DataFrame:
+    """The documents in a language of the model, with all their columns; all documents if there is no model.
 
-    Dropped are texts without letters and texts that every regression turns down clearly
-    (score below ``min_score``).
+    Dropped are texts without letters and texts of which the closest language knows less than
+    ``min_resemblance`` of what it knows of its own held-out texts.
     """
+    if model is None:
+        return docs
     found = identify_languages(docs, model, text_col)
-    return found.where(F.col("lang_pred") != UNKNOWN).where(F.col("score") >= min_score).select("row.*")
+    return found.where(F.col("lang_pred") != UNKNOWN).where(F.col("resemblance") >= min_resemblance).select("row.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -198,6 +198,22 @@ def test_languages(spark, no_docs):
     assert keep_recognised(spark.createDataFrame(rows[:2], "doc_id long, text string, lang string"), model).count() == 2
 
 
+def test_foreign_and_junk_texts_are_dropped(spark, docs):
+    """However many languages there are, a text in none of them goes. The languages are made up."""
+    rng = random.Random(6)
+    make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(40))
+    languages = {"aa": ["sto", "bre", "kun", "ig"], "bb": ["ela", "ño", "quí", "ra"], "cc": ["wum", "pof", "dji", "x"]}
+    junk = ["Съешь же ещё этих мягких французских булок", "今天天气很好我们去公园散步", make("abcdefghijklmnopqrstuvwxyz"), make(["zly", "chw", "ość"])]
+    for n in (1, 2, 3):
+        known = list(languages)[:n]
+        rows = [(make(languages[lang]), lang) for lang in known for _ in range(30)]
+        model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+        own = [make(languages[lang]) for lang in known for _ in range(5)]
+        kept = keep_recognised(spark.createDataFrame([(t,) for t in own + junk], "text string"), model)
+        assert sorted(r.text for r in kept.collect()) == sorted(own)
+    assert keep_recognised(docs, None).count() == docs.count()
+
+
 def test_token_counts(spark, docs, texts):
     vocabulary = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
     if not os.path.exists(vocabulary):
