@@ -1,7 +1,8 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
-Every paragraph (a line of text) is turned into the hashed counts of its words and word pairs. A
-multinomial logistic regression, trained here on notices of each licence family and on paragraphs of
+A notice may stand on one line or be wrapped over several, also behind comment markers. Every line, and
+every run of lines without a blank one that a notice can span, is a paragraph. It is turned into the
+hashed counts of its words and word pairs. A multinomial logistic regression, trained here on notices of each licence family and on paragraphs of
 the corpus as the unknown class, gives each family a probability. A paragraph is reported if one family
 is likelier than the unknown class by a calibrated margin and if it also holds most of the word pairs
 of a notice of that family.
@@ -131,29 +132,83 @@ def telling_words(min_similarity: float) -> list[str]:
     return sorted(telling)
 
 
+def _paragraphs(docs: DataFrame, telling: str) -> DataFrame:
+    """(id, copy, paragraph, lines, notice) of every run of lines that can hold a notice.
+
+    ``copy`` tells rows with the same id apart. A run has a telling word and no blank line, comment markers
+    aside. Its lines between the first and the last fit into the longest notice.
+    """
+    longest = max(len(n) for notices in NOTICES.values() for n in notices)
+    rows = docs.where(F.lower("text").rlike(telling)).select("id", F.monotonically_increasing_id().alias("copy"), F.split("text", "\n", -1).alias("all"))
+    rows = rows.select(
+        "*",
+        F.transform("all", lambda x: F.lower(x).rlike(telling)).alias("telling"),
+        # Letters and digits of each line; markers and indentation do not count.
+        F.transform("all", lambda x: F.length(F.regexp_replace(x, "[^\\p{L}\\p{N}]+", ""))).alias("sizes"),
+    )
+    rows = rows.select("*", F.posexplode("telling").alias("at", "tells")).where("tells")
+
+    # How far a run may reach from a telling line: up to a blank line, or until the longest notice is exceeded.
+    def reach(sizes: Column) -> Column:
+        start = F.struct(F.lit(0).alias("lines"), F.lit(0).alias("size"), F.lit(True).alias("open"))
+
+        def step(state: Column, size: Column) -> Column:
+            on = state["open"] & (size > 0) & (state["size"] <= longest)
+            return F.struct((state["lines"] + on.cast("int")).alias("lines"), (state["size"] + size).alias("size"), on.alias("open"))
+
+        return F.aggregate(sizes, start, step)["lines"]
+
+    near = lambda start, count: F.slice("sizes", start, count)
+    before = reach(F.reverse(near(F.greatest(F.lit(1), F.col("at") + 1 - longest), F.least(F.col("at"), F.lit(longest)))))
+    after = reach(near(F.col("at") + 2, F.lit(longest)))
+    rows = rows.select("*", before.alias("before"), after.alias("after"))
+    rows = rows.select("*", F.explode(F.sequence(F.col("at") - F.col("before"), "at")).alias("paragraph"))
+    rows = rows.select("*", F.explode(F.sequence("at", F.col("at") + F.col("after"))).alias("last"))
+    rows = rows.withColumn("lines", F.col("last") - F.col("paragraph") + 1)
+    inner = F.aggregate(near(F.col("paragraph") + 2, F.greatest(F.lit(0), F.col("lines") - 2)), F.lit(0), lambda a, b: a + b)
+    # A run with several telling lines is taken once, from the first of them.
+    earlier = F.exists(F.slice("telling", F.col("paragraph") + 1, F.col("at") - F.col("paragraph")), lambda x: x)
+    rows = rows.where((inner <= longest) & ~earlier)
+    return rows.select("id", "copy", "paragraph", "lines", F.array_join(F.slice("all", F.col("paragraph") + 1, F.col("lines")), "\n").alias("notice"))
+
+
+def _without_overlaps(found: DataFrame) -> DataFrame:
+    """The best paragraphs of each document that share no line: single lines first, then the most similar and shortest."""
+    order = F.struct((F.col("lines") > 1).alias("wrapped"), (-F.col("similarity")).alias("unlike"), "lines", "paragraph", "family", "probability", "similarity", "notice")
+    ranked = found.groupBy("id", "copy").agg(F.sort_array(F.collect_list(order)).alias("ranked"))
+
+    def add(kept: Column, x: Column) -> Column:
+        meets = lambda y: (y["paragraph"] < x["paragraph"] + x["lines"]) & (x["paragraph"] < y["paragraph"] + y["lines"])
+        return F.when(F.exists(kept, meets), kept).otherwise(F.concat(kept, F.array(x)))
+
+    kept = F.aggregate("ranked", F.slice("ranked", 1, 0), add)
+    return ranked.select("id", F.explode(kept).alias("found")).select("id", *[f"found.{c}" for c in ("paragraph", "family", "probability", "similarity", "notice")])
+
+
 def scan_licences(
     docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text", min_probability: float = 0.5, min_similarity: float = 0.6
 ) -> DataFrame:
     """One row per licence notice: (id, paragraph, family, probability, similarity, notice).
 
-    paragraph is the number of the line, from 0. A paragraph is of the unknown class unless a family
-    has at least ``min_probability`` and one of its notices is found to ``min_similarity`` or more. Null and
-    empty texts hold no notice. Repeated documents give repeated rows. Other columns are ignored.
+    paragraph is the number of the notice's first line, from 0; notice holds all its lines. A paragraph is of
+    the unknown class unless a family has at least ``min_probability`` and one of its notices is found to
+    ``min_similarity`` or more. Null and empty texts hold no notice. Repeated documents give repeated rows.
+    Other columns are ignored.
     """
     workspace.checkpoint_root(docs.sparkSession)
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n", -1)).alias("paragraph", "notice"))
     # Only paragraphs that can pass the comparison with the notices have to be classified.
-    lines = lines.where(F.lower("notice").rlike(f"(?<![a-z0-9])(?:{'|'.join(telling_words(min_similarity))})"))
-    classed = model.transform(with_ngrams(lines, "notice")).where("prediction > 0")
+    telling = f"(?<![a-z0-9])(?:{'|'.join(telling_words(min_similarity))})"
+    paragraphs = _paragraphs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), telling)
+    classed = model.transform(with_ngrams(paragraphs, "notice")).where("prediction > 0")
     place = F.col("prediction").cast("int")
     probability = F.get(vector_to_array("probability"), place)
+    classed = classed.select("id", "copy", "paragraph", "lines", "notice", place.alias("place"), probability.alias("probability"))
     # The checkpoint keeps the comparison from being evaluated on every paragraph.
-    classed = classed.select("id", "paragraph", "notice", "ngrams", place.alias("place"), probability.alias("probability")).checkpoint()
+    classed = with_ngrams(classed.where(F.col("probability") >= min_probability).checkpoint(), "notice")
     families = F.array(*[F.lit(f) for f in (UNKNOWN, *sorted(NOTICES))])
     similarity = F.get(_similarity(F.col("ngrams")), F.col("place"))
-    found = classed.select("id", "paragraph", F.get(families, "place").alias("family"), "probability", similarity.alias("similarity"), "notice")
-    found = found.where((F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity))
-    return found.withColumnRenamed("id", id_col)
+    found = classed.select("id", "copy", "paragraph", "lines", F.get(families, "place").alias("family"), "probability", similarity.alias("similarity"), "notice")
+    return _without_overlaps(found.where(F.col("similarity") >= min_similarity)).withColumnRenamed("id", id_col)
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -230,3 +230,18 @@ def test_licences(spark, docs):
     rows = spark.createDataFrame([*notices, (900, "The general public has a right to software."), (901, None)], "doc_id long, text string")
     found = {r.doc_id: r.family for r in scan_licences(rows, model).collect()}
     assert found == dict(enumerate(families))
+
+
+def test_wrapped_licence_headers(spark, docs):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    marked = lambda text, marker: "\n".join(marker + line for line in text.split("\n"))
+    texts = [bsd, f"A title\n\n{gpl}\n\nMore.", f"/*\n{marked(bsd, ' * ')}\n */\nint x;", f"# tool\n#\n{marked(gpl, '# ')}\n#\nimport os"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.family, r.paragraph) for r in scan_licences(rows, train(docs)).collect())
+    assert found == [(0, "bsd", 0), (1, "gpl", 2), (2, "bsd", 1), (3, "gpl", 2)]
