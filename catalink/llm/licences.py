@@ -4,7 +4,7 @@ A notice may stand on one line or be wrapped over several, also behind comment m
 every run of lines without a blank one that a notice can span, is a paragraph. It is turned into the
 hashed counts of its words and word pairs. A multinomial logistic regression, trained here on notices of each licence family and on paragraphs of
 the corpus as the unknown class, gives each family a probability. A paragraph is reported if one family
-is likelier than the unknown class by a calibrated margin and if it also holds most of the word pairs
+has at least a given probability and if it also holds most of the word pairs
 of a notice of that family.
 
 Only Spark's own functions and Spark ML run on the documents.
