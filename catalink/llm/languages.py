@@ -109,7 +109,9 @@ def fit(texts: pa.Array, labels: list[str], landmarks_per_language: int = 48, sh
     seen = np.zeros((slots, len(languages)), np.uint16)
     for k in marks:
         seen[:, label[k]] += presence(texts.slice(int(k), 1), np.arange(slots), slots)[0].astype(np.uint16)
-    known = np.flatnonzero(seen.sum(axis=1) >= min(shared_by, len(marks)))
+    # A language with fewer landmarks keeps the n-grams that all of them hold.
+    enough = np.minimum(shared_by, np.bincount(label[marks]))
+    known = np.flatnonzero((seen.sum(axis=1) >= shared_by) | (seen >= enough).any(axis=1))
     columns = np.full(slots, -1, np.int32)
     columns[known] = np.arange(len(known))
 

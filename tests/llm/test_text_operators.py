@@ -214,6 +214,15 @@ def test_foreign_and_junk_texts_are_dropped(spark, docs):
     assert keep_recognised(docs, None).count() == docs.count()
 
 
+def test_a_language_with_one_text_is_found(spark):
+    rng = random.Random(7)
+    make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(40))
+    rows = [(make(["sto", "bre", "kun", "ig"]), "aa") for _ in range(30)] + [(make(["жа", "ми", "ту"]), "zz")]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    found = identify_languages(spark.createDataFrame([(make(["жа", "ми", "ту"]),)], "text string"), model).first()
+    assert found.lang_pred == "zz"
+
+
 def test_token_counts(spark, docs, texts):
     vocabulary = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
     if not os.path.exists(vocabulary):
