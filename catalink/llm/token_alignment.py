@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from catalink.sources.tables import read_table
 
 #: Longer texts may hold runs of white space that the faster of the two byte-level encoders cannot split.
 LONG_TEXT = 200_000
+SLICE_BYTES = 512 << 10
 _loaded: dict[int, tuple] = {}
 
 
@@ -48,7 +50,6 @@ class ByteLevel:
 
     def __init__(self, content: bytes):
         import tiktoken
-        from tokenizers import Tokenizer
 
         alphabet = _byte_alphabet()
         settings = json.loads(content)
@@ -58,8 +59,15 @@ class ByteLevel:
         for token, k in spelled.items():
             self.tokens[k] = token
         self._fast = tiktoken.Encoding("byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=spelled, special_tokens={})
-        self._any = Tokenizer.from_buffer(content)
-        self._any.encode_special_tokens = True
+        self._content = content
+
+    @cached_property
+    def _any(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_buffer(self._content)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(self, text: str) -> list[int]:
         if len(text) > LONG_TEXT:
@@ -92,13 +100,13 @@ class Side:
         right = pc.equal(_joined(spelled.take(lists.flatten()), lists.offsets.to_numpy()), pa.array([b" " + t.encode() for t in texts], pa.large_binary()))
         self.lists, self.right = lists, right
 
-    def settle(self, keep: pa.Array, spelled: pa.Array) -> None:
+    def settle(self, keep: pa.Array, lengths: pa.Array) -> None:
         """Empty the lists outside ``keep`` and place the other tokens one after another."""
         lists = pc.if_else(keep, self.lists, pa.scalar([], self.lists.type))
         self.ids = lists.flatten()
         self.text = pc.list_parent_indices(lists)
         self.counts = pc.list_value_length(lists).to_numpy()
-        self.ends = pc.cumulative_sum(pc.binary_length(spelled.take(self.ids)).cast(pa.int64()))
+        self.ends = pc.cumulative_sum(lengths.take(self.ids))
 
 
 def _joined(values: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -108,13 +116,18 @@ def _joined(values: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, bounds, values.buffers()[2] or pa.py_buffer(b"")])
 
 
-def _groups_as_text(a: Side, b: Side, shared: np.ndarray, names: pa.Array, b_names: int) -> pa.Array:
-    """The groups of each text as 'a1,a2|b1;a3|b2,b3', where ``shared`` are the places both sides end at."""
-    group_a, group_b = np.searchsorted(shared, a.ends), np.searchsorted(shared, b.ends)
-    last_a, last_b = (np.append(g[1:] != g[:-1], True)[: len(g)] for g in (group_a, group_b))
-    order = np.empty(len(group_a) + len(group_b), np.int64)
-    order[np.arange(len(group_a)) + np.searchsorted(group_b, group_a)] = 2 * a.ids.to_numpy().astype(np.int64) + last_a
-    order[np.arange(len(group_b)) + np.searchsorted(group_a, group_b, "right")] = b_names + 2 * b.ids.to_numpy().astype(np.int64) + last_b
+def _groups_as_text(a: Side, b: Side, a_ends: np.ndarray, b_ends: np.ndarray, names: pa.Array, b_names: int) -> pa.Array:
+    """The groups of each text as 'a1,a2|b1;a3|b2,b3'.
+
+    For every place at which a token ends, in order, ``a_ends`` and ``b_ends`` say whether one of A and of B does.
+    """
+    last = a_ends & b_ends
+    group = np.cumsum(last) - last
+    a_group, b_group = group[a_ends], group[b_ends]
+    a_before, b_before = (np.append(0, np.cumsum(np.bincount(g))) for g in (a_group, b_group))
+    order = np.empty(len(a_group) + len(b_group), np.int64)
+    order[np.arange(len(a_group)) + b_before[a_group]] = 2 * a.ids.to_numpy().astype(np.int64) + last[a_ends]
+    order[np.arange(len(b_group)) + a_before[b_group + 1]] = b_names + 2 * b.ids.to_numpy().astype(np.int64) + last[b_ends]
     texts = _joined(names.take(pa.array(order)), np.append(0, np.cumsum(a.counts + b.counts)))
     return pc.utf8_rtrim(texts.cast(pa.large_string()), ";").cast(pa.string())
 
@@ -123,25 +136,24 @@ def align_slice(texts: list[str], a_tokenizer, b_tokenizer, a_spelled: pa.Array,
     """Columns with one value per text: token and group counts, the groups, and the different links."""
     a, b = Side(a_tokenizer, texts, a_spelled), Side(b_tokenizer, texts, b_spelled)
     keep = pc.and_(a.right, b.right)
-    a.settle(keep, a_spelled)
-    b.settle(keep, b_spelled)
+    a.settle(keep, pc.binary_length(a_spelled))
+    b.settle(keep, pc.binary_length(b_spelled))
     left = pa.table({"end": a.ends, "a": a.ids, "text": a.text, "a_end": a.ends})
     met = left.join(pa.table({"end": b.ends, "b": b.ids, "b_end": b.ends}), "end", join_type="full outer", use_threads=False).sort_by("end")
-    both = pc.and_(pc.is_valid(met["a_end"]), pc.is_valid(met["b_end"]))
-    shared = met["end"].filter(both).to_numpy()
+    a_ends, b_ends = (pc.is_valid(met[c]).to_numpy() for c in ("a_end", "b_end"))
     # Every stretch between two ends belongs to the tokens of both sides that end next.
     of_text, of_a, of_b = (pc.fill_null_backward(met[c]).cast(pa.int64()) for c in ("text", "a", "b"))
     links = pa.table({"text": of_text, "link": pc.add(pc.multiply(of_a, 1 << 32), of_b)})
     times = links.group_by(["text", "link"], use_threads=False).aggregate([([], "count_all")]).sort_by([("text", "ascending"), ("link", "ascending")])
     n = len(texts)
     bounds = np.searchsorted(times["text"].to_numpy(), np.arange(n + 1))
-    per_text = lambda column: np.bincount(column.to_numpy(), minlength=n)
+    per_text = lambda places: np.bincount(places, minlength=n)
     return {
         "n_a": pa.array(a.counts.astype(np.int64)),
         "n_b": pa.array(b.counts.astype(np.int64)),
-        "n_groups": pa.array(per_text(of_text.filter(both))),
-        "n_links": pa.array(per_text(of_text)),
-        "groups": _groups_as_text(a, b, shared, names, 2 * len(a_spelled)),
+        "n_groups": pa.array(per_text(of_text.to_numpy()[a_ends & b_ends])),
+        "n_links": pa.array(per_text(of_text.to_numpy())),
+        "groups": _groups_as_text(a, b, a_ends, b_ends, names, 2 * len(a_spelled)),
         "links": list_array(times["link"].to_numpy(), bounds),
         "times": list_array(times["count_all"].to_numpy(), bounds),
     }
@@ -160,7 +172,7 @@ def _align(files, key: int):
     def align(batches):
         loaded = _load(files, key)
         for batch in batches:
-            for start, end, data, offsets in text_slices(batch["text"]):
+            for start, end, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 texts = [data[i:j].tobytes().decode("utf-8", "replace") for i, j in zip(offsets[:-1], offsets[1:])]
                 columns = align_slice(texts, *loaded)
                 yield pa.RecordBatch.from_pydict({"row": batch["row"].slice(start, end - start)} | columns)
