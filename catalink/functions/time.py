@@ -34,3 +34,14 @@ def utc_year(ts) -> Column:
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.to_date(utc_wall_clock(ts))
+
+
+# Seconds after the epoch of 0001-01-01 and 9999-12-31, the range that Spark, Parquet and Python share.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def instant_of(seconds) -> Column:
+    """Epoch seconds in a column as a timestamp; null where no calendar date between the years 1 and
+    9999 belongs to them, as for times that were written in microseconds."""
+    c = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.timestamp_seconds(F.when(c.between(FIRST_SECOND, LAST_SECOND), c))

@@ -162,17 +162,17 @@ def run_enrichment_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict ingest to review and product snapshots; returns the product snapshot."""
     run_dir = workspace.new_run_dir(spark, "ingest_json")
-    paths = ingest_json_plan(spark, _lines(spark, tables_dir, "review_lines"), _lines(spark, tables_dir, "product_lines"), f"{run_dir}/ingest")
-    return read_product_snapshots(spark, paths).select("asin", "title")
+    stored = ingest_json_plan(spark, _lines(spark, tables_dir, "review_lines"), _lines(spark, tables_dir, "product_lines"), f"{run_dir}/ingest")
+    return read_product_snapshots(spark, stored).select("asin", "title")
 
 
 def ingest_json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest that sets bad lines aside; returns the quarantine as written."""
     run_dir = workspace.new_run_dir(spark, "ingest_json_quarantine")
-    paths = ingest_with_quarantine(
+    stored = ingest_with_quarantine(
         spark, _lines(spark, tables_dir, "review_lines"), _lines(spark, tables_dir, "product_lines"), f"{run_dir}/ingest"
     )
-    return read_quarantine(spark, paths).select("source_table", "line_id", "source_file", "line", "reason")
+    return read_quarantine(spark, stored).select("source_table", "line_id", "source_file", "line", "reason")
 
 
 def count_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,15 +194,15 @@ def enrich_all_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     only to reviews of their own entity, one shared cache version, one enriched table
     partitioned by entity."""
     run_dir = workspace.new_run_dir(spark, "enrich_all_entities")
-    paths = ingest_with_quarantine(
+    stored = ingest_with_quarantine(
         spark,
         _lines(spark, tables_dir, "review_lines"),
         _lines(spark, tables_dir, "product_lines"),
         f"{run_dir}/ingest",
         filtered=False,
     )
-    reviews = read_review_snapshots(spark, paths)
-    products = read_product_snapshots(spark, paths)
+    reviews = read_review_snapshots(spark, stored)
+    products = read_product_snapshots(spark, stored)
     result = plans.run_enrichment(
         spark,
         reviews,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.functions.text import clean_title, has_token
-from catalink.functions.time import utc_year
+from catalink.functions.time import instant_of, utc_year
 from catalink.operators.filters import surviving_reviews, title_length
 from catalink.settings import DEFAULT_TITLE_PATTERNS, Settings
 
@@ -150,7 +150,7 @@ def reviews_per_product(reviews: DataFrame, settings: Settings = Settings()) ->
 def reviews_by_year(reviews: DataFrame) -> DataFrame:
     """Reviews per UTC calendar year and how many carry text (white space counts as text)."""
     return reviews.select(
-        utc_year(F.timestamp_seconds("unixReviewTime")).alias("year"), "reviewText"
+        utc_year(instant_of("unixReviewTime")).alias("year"), "reviewText"
     ).groupBy("year").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.count_if(F.col("reviewText") != "").alias("n_with_text")
     )

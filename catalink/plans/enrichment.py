@@ -241,10 +241,10 @@ def run_enrichment_from_files(
     ``out_dir/snapshots``, from which the job goes on.
     """
     lines = [lines_from_files(spark, root, f"{entity}/{files}") for files in (review_files, product_files)]
-    paths = ingest_with_quarantine(spark, *lines, f"{out_dir}/snapshots", settings, entities={entity})
+    snapshots = ingest_with_quarantine(spark, *lines, f"{out_dir}/snapshots", settings, entities={entity})
     of_entity = F.col("entity") == entity
-    reviews = read_review_snapshots(spark, paths).where(of_entity)
-    products = read_product_snapshots(spark, paths).where(of_entity)
+    reviews = read_review_snapshots(spark, snapshots).where(of_entity)
+    products = read_product_snapshots(spark, snapshots).where(of_entity)
     return run_enrichment_from_snapshots(spark, reviews, products, posts, store, out_dir, settings)
 
 
