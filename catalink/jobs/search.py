@@ -10,6 +10,7 @@ from catalink.jobs._sql import DOCS, clean, search_ctes, surviving, tokens, u16l
 from catalink.operators import cache as cache_ops
 from catalink.operators import filters, search
 from catalink.operators.reports import cleaned_queries
+from catalink.operators.search import FREQUENT_POSTS
 from catalink.plans.enrichment import plan_enrichment, requests_from_products, reviewed_requests
 from catalink.settings import Settings
 from catalink.sources.cache_store import SearchCacheStore, read_search_cache as read_cache_at
@@ -121,7 +122,7 @@ def merge_search_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_posts_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many posts each of the job's queries matches without the 500 cap.
 
-    Computed exactly by the same rarest-token join as the search, counting instead of listing:
+    Computed exactly by the same join on the rarest tokens as the search, counting instead of listing:
     the join already touches only candidate posts, so an estimate would save little.
     """
     return search.count_matches(_job_queries(spark, tables_dir), _posts(spark, tables_dir))
@@ -280,11 +281,14 @@ CANDIDATE_LOAD_SQL = f"""WITH {_JOB_QUERIES},
 freq AS (SELECT token, count(*) AS n FROM (SELECT unnest(toks) AS token FROM docs) GROUP BY token),
 qt AS (SELECT query, unnest({tokens('query')}) AS token FROM job_queries),
 scored AS (
-  SELECT qt.query, qt.token, coalesce(f.n, 0) AS n,
-         row_number() OVER (PARTITION BY qt.query ORDER BY coalesce(f.n, 0), qt.token) AS pick
-  FROM qt LEFT JOIN freq f USING (token)
+  SELECT qt.query, list(qt.token ORDER BY coalesce(f.n, 0), qt.token) AS toks, min(coalesce(f.n, 0)) AS n
+  FROM qt LEFT JOIN freq f USING (token) GROUP BY qt.query
+),
+chosen AS (SELECT query, CASE WHEN n > {FREQUENT_POSTS} THEN toks[1:2] ELSE toks[1:1] END AS toks FROM scored WHERE n > 0),
+rare AS (
+  SELECT c.query, any_value(array_to_string(c.toks, ' ')) AS token, count(*) AS n
+  FROM chosen c JOIN docs d ON list_has_all(d.toks, c.toks) GROUP BY c.query
 ),
-rare AS (SELECT query, token, n FROM scored WHERE pick = 1 AND n > 0),
 qtok AS (SELECT query, {tokens('query')} AS toks FROM job_queries),
 matched AS (
   SELECT q.query, count(*) AS m FROM qtok q JOIN docs d ON len(q.toks) > 0 AND list_has_all(d.toks, q.toks)
