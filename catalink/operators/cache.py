@@ -32,6 +32,21 @@ def merge_search_cache(cache: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(fresh.select("query", "results"))
 
 
+def requested_entries(entries: DataFrame, requests: DataFrame, slots: int = 1 << 26) -> DataFrame:
+    """The rows of ``entries`` whose ``query`` is requested, and a few others.
+
+    The hashes of all requested queries are marked in bitmaps of ``slots`` bits (8 MB) altogether, which Spark
+    broadcasts whatever the number of requests. Entries without a mark drop out where they are read, so that a
+    join moves hardly any list that nobody asks for: with a million requests about one in 67 others stays.
+    """
+    slot = F.pmod(F.xxhash64("query"), F.lit(slots))
+    place = [F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("at")]
+    marks = F.broadcast(requests.select(*place).groupBy("bucket").agg(F.bitmap_construct_agg("at").alias("marks")))
+    octet = F.conv(F.hex(F.substring("marks", (F.col("at") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = entries.select("*", *place).join(marks, "bucket").where(F.getbit(octet, F.col("at") % 8) == 1)
+    return marked.select(*entries.columns)
+
+
 def attach_posts(requests: DataFrame, answers: DataFrame, keep_empty: bool = True) -> DataFrame:
     """Give each request the result list of its query as ``tweets``.
 

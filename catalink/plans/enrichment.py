@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from catalink import workspace
 from catalink.functions.text import utf16_length
-from catalink.operators.cache import attach_posts, cache_misses, lookup_search_cache
+from catalink.operators.cache import attach_posts, cache_misses, lookup_search_cache, requested_entries
 from catalink.operators.catalog import distinct_products, reviewed_products, select_reviewed_products
 from catalink.operators.filters import filter_query_length
 from catalink.operators.search import post_documents, search
@@ -163,7 +163,7 @@ def commit_and_attach(
     # misses the posts are not read at all.
     fresh = e.fresh if counts["cache_misses"] > 0 else empty_cache(spark)
     version = store.commit(e.cache.unionByName(fresh), counts["cache_after"])
-    answers = store.read_version(version) if version else empty_cache(spark)
+    answers = requested_entries(store.read_version(version), e.searchable) if version else empty_cache(spark)
     enriched = attach_posts(e.searchable, answers, settings.keep_empty).select(*e.keys, "title", "tweets")
     outputs = VersionedTable(spark, f"{out_dir}/enriched")
     enriched_path = outputs.next_path()
