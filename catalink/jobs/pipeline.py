@@ -18,6 +18,7 @@ from catalink.plans.ingest import (
     read_quarantine,
     read_review_snapshots,
 )
+from catalink.plans.purge import purge_withdrawn_posts as purge
 from catalink.sources.versioned import VersionedTable
 from catalink.settings import Settings
 from catalink.sources.cache_store import SearchCacheStore
@@ -232,6 +233,19 @@ def run_enrichment_from_snapshots(spark: SparkSession, tables_dir: str) -> DataF
     return plans.read_enriched(spark, result)
 
 
+def purge_withdrawn_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrich the products, then remove posts that today's post table no longer holds from the cache and
+    the products this stored, older versions included. Returns the given cache entries, purged."""
+    run_dir = workspace.new_run_dir(spark, "purge_withdrawn_posts")
+    run_enrichment_at(spark, tables_dir, run_dir)
+    store = _store(spark, run_dir, tables_dir)
+    purged = purge(spark, read_table(spark, tables_dir, "posts"), store, f"{run_dir}/output")
+    for path in purged.superseded:  # all written by the run above
+        workspace.delete_own(spark, path)
+    given = read_table(spark, tables_dir, "search_cache").select("query")
+    return store.read().join(given, "query", "left_semi")
+
+
 # Independent DuckDB SQL stating the results of the jobs above, over the tables as views by name.
 
 ENRICHED_PRODUCTS_SQL = f"""{enriched_ctes()}
@@ -271,3 +285,12 @@ wanted AS (SELECT DISTINCT query FROM searchable WHERE query NOT IN (SELECT quer
 {search_ctes('wanted')},
 answers AS (SELECT query, results FROM search_cache UNION ALL SELECT query, results FROM fresh)
 SELECT s.asin, s.title, a.results AS tweets FROM searchable s JOIN answers a USING (query)"""
+
+PURGED_CACHE_SQL = """WITH elements AS (
+  SELECT query, unnest(results) AS post, generate_subscripts(results, 1) AS place FROM search_cache
+),
+kept AS (
+  SELECT query, list(post ORDER BY place) AS results FROM elements
+  WHERE post.id IN (SELECT CAST(id AS BIGINT) FROM posts) GROUP BY query
+)
+SELECT c.query, coalesce(k.results, []) AS results FROM search_cache c LEFT JOIN kept k USING (query)"""

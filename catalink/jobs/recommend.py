@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catalink import workspace
 from catalink.jobs._sql import enriched_ctes, surviving
 from catalink.jobs.pipeline import enriched_rows
 from catalink.operators import recommend as rec
+from catalink.plans.enrichment import plan_enrichment, requests_from_products
 from catalink.sinks.files import write_snapshot
-from catalink.sources.tables import read_table
+from catalink.sources.cache_store import SearchCacheStore
+from catalink.sources.tables import read_table, table_path
 
 
 def _model(spark: SparkSession, tables_dir: str):
@@ -47,6 +50,23 @@ def recommender_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def recommender_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A training set for recommenders, written as Parquet by split: the dense core of all stars from
+    reviews and panel ratings, with the posts that each product draws."""
+    columns = ["reviewerID", "asin", "overall", "unixReviewTime"]
+    given = read_table(spark, tables_dir, "reviews").select(columns).union(read_table(spark, tables_dir, "ratings").select(columns))
+    core = rec.dense_core(rec.latest_stars(given.where(F.col("overall").between(1, 5))))
+
+    products = read_table(spark, tables_dir, "products").join(core.select("asin").distinct(), "asin", "left_semi")
+    cache = SearchCacheStore(spark, table_path(tables_dir, "search_cache")).read()
+    enriched = plan_enrichment(requests_from_products(products), read_table(spark, tables_dir, "posts"), cache).enriched()
+    drawn = core.join(rec.posts_per_product(enriched), "asin", "left")
+    rows = drawn.select(*columns, F.coalesce("n_posts", F.lit(0)).cast("long").alias("n_posts"))
+    path = workspace.new_run_dir(spark, "recommender_training_data")
+    write_snapshot(rec.split_by_time(rows), path, ["split"])
+    return spark.read.schema("reviewerID string, asin string, overall double, unixReviewTime bigint, n_posts bigint, split string").parquet(path)
+
+
 def cross_category_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How alike the same people rate each book and film, so that taste in one category can drive
     recommendations in the other."""

@@ -16,6 +16,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalink import workspace
 from catalink.operators.filters import surviving_reviews
 from catalink.settings import Settings
 
@@ -130,13 +131,46 @@ def latest_stars(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("reviewerID", "asin").agg(latest).select("reviewerID", "asin", "r.*")
 
 
+def posts_per_product(enriched: DataFrame) -> DataFrame:
+    """(asin, n_posts): the distinct posts attached to a product under any of its titles."""
+    posts = enriched.select("asin", F.explode_outer("tweets.id").alias("post_id")).distinct()
+    return posts.groupBy("asin").agg(F.count("post_id").alias("n_posts"))
+
+
 def interactions(reviews: DataFrame, enriched: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """(reviewerID, asin, overall, unixReviewTime, n_posts): each reviewer's latest stars for every
     enriched product, with the distinct posts attached to the product under any of its titles."""
-    posts = enriched.select("asin", F.explode_outer("tweets.id").alias("post_id")).distinct()
-    per_asin = posts.groupBy("asin").agg(F.count("post_id").alias("n_posts"))
     stars = latest_stars(surviving_reviews(reviews, settings))
-    return stars.join(per_asin, "asin").select("reviewerID", "asin", "overall", "unixReviewTime", "n_posts")
+    return stars.join(posts_per_product(enriched), "asin").select("reviewerID", "asin", "overall", "unixReviewTime", "n_posts")
+
+
+def dense_core(stars: DataFrame, least: int = 5) -> DataFrame:
+    """The largest part of ``stars`` in which every reviewer has at least ``least`` products and every
+    product as many reviewers. It is unique and may be empty.
+
+    Whoever has too few is removed until nobody has. Each round removes reviewers first and then products that
+    this leaves with too few, so a table of ratings needs few rounds; each is checkpointed.
+    """
+    workspace.checkpoint_root(stars.sparkSession)
+    rows = stars.checkpoint()
+    left = rows.count()
+    while True:
+        for key in ("reviewerID", "asin"):
+            few = rows.groupBy(key).count().where(F.col("count") < least).select(key)
+            rows = rows.join(few, key, "left_anti")
+        rows = rows.checkpoint()
+        before, left = left, rows.count()
+        if left == before:
+            return rows
+
+
+def split_by_time(stars: DataFrame) -> DataFrame:
+    """Add ``split``: each reviewer's last product is for the test, the one before it for validation, the
+    others for training. Ties in time go by asin."""
+    latest_first = Window.partitionBy("reviewerID").orderBy(F.col("unixReviewTime").desc(), F.col("asin").desc())
+    place = F.row_number().over(latest_first)
+    split = F.when(F.col("place") == 1, "test").when(F.col("place") == 2, "validation").otherwise("train")
+    return stars.withColumn("place", place).select(*stars.columns, split.alias("split"))
 
 
 def cross_category_similarity(

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from catalink.operators import recommend as rec
+from compare import data_dir
 
 
 def synthetic_ratings(spark, users=80, items=40, density=0.5, seed=3):
@@ -87,3 +88,32 @@ def test_only_related_products_are_recommended(spark):
     known = {int(r.asin[1:]) for r in items.collect()}
     got = rec.recommend(rec.fit_als(indexed, rank=2, max_iter=3), indexed, users, items, related, k=12).collect()
     assert {(r.reviewerID, int(r.asin[1:])) for r in got} == {(u, i) for u, i in want if i in known}
+
+
+def test_training_data_equals_a_plain_version(spark):
+    from collections import Counter
+
+    from catalink.jobs.recommend import recommender_training_data
+
+    d = data_dir("odd")
+    best = {}
+    for table in ("reviews", "ratings"):
+        for r in spark.read.parquet(f"{d}/{table}.parquet").select("reviewerID", "asin", "overall", "unixReviewTime").collect():
+            if r.overall is not None and 1 <= r.overall <= 5:
+                key = (r.reviewerID, r.asin)
+                best[key] = max(best.get(key, (float("-inf"), 0)), (r.unixReviewTime, r.overall))
+    kept = set(best)
+    while True:
+        users, items = Counter(u for u, _ in kept), Counter(a for _, a in kept)
+        smaller = {(u, a) for u, a in kept if users[u] >= 5 and items[a] >= 5}
+        if smaller == kept:
+            break
+        kept = smaller
+    order = {}
+    for u, a in kept:
+        order.setdefault(u, []).append((best[u, a][0], a))
+    place = {(u, a): k for u, rows in order.items() for k, (_, a) in enumerate(sorted(rows, reverse=True))}
+    want = {(u, a): (best[u, a][1], best[u, a][0], ("test", "validation")[place[u, a]] if place[u, a] < 2 else "train") for u, a in kept}
+    rows = recommender_training_data(spark, d).collect()
+    assert {(r.reviewerID, r.asin): (r.overall, r.unixReviewTime, r.split) for r in rows} == want
+    assert len(rows) == len(want) > 100 and any(r.n_posts for r in rows)
