@@ -1,10 +1,11 @@
-"""Delete lines that the corpus has already seen, by winnowing over line hashes.
+"""Delete runs of lines that the corpus has already seen, by winnowing over line hashes.
 
-Two kinds of fingerprints find repeats. Every line that is not blank is a fingerprint of its own; a short
-one counts only across documents, as a text may well repeat a few words. Lines also count in runs: every three consecutive lines form a gram, and in each window of three grams the smallest hash
-is kept. Any repeated run of five lines then shares a fingerprint, and fingerprints leave no gap
-inside it. The earliest place of each fingerprint (smallest document id, then position) stays. Every
-later place is compared with it line by line in both directions, and the run that agrees goes.
+Every three consecutive lines form a gram, and in each window of three grams the smallest hash is kept as a
+fingerprint, so any repeated run of five lines shares one. A line with enough letters and digits is a fingerprint
+by itself. The earliest place of each fingerprint (smallest document id, then position) stays. Every later
+place is compared with it line by line in both directions, and the lines that agree are joined to runs. A run
+goes if it holds enough letters and digits as a whole: a shared notice does, whether in one line or ten, while
+a closing brace or ``return 0;`` that two programs have in common stays.
 
 Beyond its outermost fingerprint a repeated run reaches at most two lines, so these neighbours travel
 with the fingerprint and no document has to be looked up again. Everything runs on Spark's own
@@ -14,7 +15,7 @@ place before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalink.sources.tables import read_table
@@ -27,17 +28,22 @@ def _near(hashes: Column, start: Column, step: int) -> Column:
     return F.array(*[F.get(hashes, start + step * k) for k in range(WINDOW - 1)])
 
 
-def _fingerprint(hashes: Column, key: Column, pos: Column, lines: int, extends: Column) -> Column:
-    """A fingerprint with its neighbours, or without any if it does not extend to them."""
+def _fingerprint(hashes: Column, key: Column, pos: Column, lines: int) -> Column:
+    """A fingerprint with its neighbours."""
     return F.struct(
         key.alias("key"),
         pos.alias("pos"),
         F.lit(lines).alias("lines"),
-        F.when(extends, _near(hashes, pos - 1, -1)).alias("before"),
-        F.when(extends, _near(hashes, pos + lines, 1)).alias("after"),
+        _near(hashes, pos - 1, -1).alias("before"),
+        _near(hashes, pos + lines, 1).alias("after"),
     )
 
 
+def _holds_letters(text: Column, least: int) -> Column:
+    """Whether a text has at least so many letters and digits; reads no further than needed."""
+    return text.rlike(f"^(?:[^\\p{{L}}\\p{{N}}]*+[\\p{{L}}\\p{{N}}]){{{least}}}")
+
+
 def _agreeing(a: Column, b: Column) -> Column:
     """How many leading hashes of two arrays are equal."""
     equal = [F.coalesce(a[k] == b[k], F.lit(False)) for k in range(WINDOW - 1)]
@@ -47,17 +53,14 @@ def _agreeing(a: Column, b: Column) -> Column:
     return count
 
 
-def fingerprints(rows: DataFrame, long_line: int) -> DataFrame:
-    """(doc, key, pos, lines, before, after) of every fingerprint of the texts in (doc, text).
-
-    Short lines have no before and after.
-    """
+def fingerprints(rows: DataFrame, least: int) -> DataFrame:
+    """(doc, key, pos, lines, before, after) of every fingerprint of the texts in (doc, text)."""
     lines = F.split("text", "\n", -1)
     hashed = rows.select(
         "doc",
         F.transform(lines, lambda x: F.xxhash64(x)).alias("hashes"),
         F.transform(lines, lambda x: F.length(x)).alias("sizes"),
-        F.transform(lines, lambda x: x.rlike("\\S")).alias("filled"),
+        F.transform(lines, lambda x: _holds_letters(x, least)).alias("telling"),
     )
     last = F.size("hashes") - GRAM
     gram = lambda i: F.struct(
@@ -66,36 +69,42 @@ def fingerprints(rows: DataFrame, long_line: int) -> DataFrame:
         sum((F.get("sizes", i + k) for k in range(GRAM)), F.lit(0)).alias("size"),
     )
     grams = F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), gram)).otherwise(F.array().cast("array<struct<key:bigint,pos:int,size:int>>"))
-    hashed = hashed.select("doc", "hashes", "sizes", "filled", grams.alias("grams")).where(F.size("hashes") > 0)
+    hashed = hashed.select("doc", "hashes", "telling", grams.alias("grams")).where(F.size("hashes") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("grams") - (WINDOW - 1)))
     minima = F.array_distinct(F.transform(starts, lambda j: F.array_min(F.slice("grams", j, WINDOW))))
     minima = F.filter(minima, lambda g: g["size"] > 0)  # null without grams, 0 for blank lines
-    is_long = lambda i: F.get("sizes", i) >= long_line
     of_lines = F.filter(
-        F.transform("hashes", lambda h, i: F.when(is_long(i) | F.get("filled", i), _fingerprint(F.col("hashes"), h, i, 1, is_long(i)))),
+        F.transform("hashes", lambda h, i: F.when(F.get("telling", i), _fingerprint(F.col("hashes"), h, i, 1))),
         lambda x: x.isNotNull(),
     )
-    of_runs = F.transform(minima, lambda g: _fingerprint(F.col("hashes"), g["key"], -g["pos"], GRAM, F.lit(True)))
+    of_runs = F.transform(minima, lambda g: _fingerprint(F.col("hashes"), g["key"], -g["pos"], GRAM))
     return hashed.select("doc", F.explode(F.concat(of_lines, of_runs)).alias("found")).select("doc", "found.*")
 
 
-def repeated_lines(rows: DataFrame, long_line: int) -> DataFrame:
-    """(doc, gone): the positions of the lines to delete from each document that has any."""
-    found = fingerprints(rows, long_line)
+def repeated_runs(rows: DataFrame, least: int) -> DataFrame:
+    """(doc, runs): for each document that has any, the first and last positions of its repeated runs."""
+    found = fingerprints(rows, least)
     place = F.struct("doc", "pos", "before", "after")
     first = found.groupBy("key", "lines").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    later = found.join(first.drop("times"), ["key", "lines"]).where("doc != first.doc or (pos != first.pos and before is not null)")
+    later = found.join(first.drop("times"), ["key", "lines"]).where("doc != first.doc or pos != first.pos")
     begin = F.col("pos") - _agreeing(F.col("before"), F.col("first.before"))
     end = F.col("pos") + F.col("lines") + _agreeing(F.col("after"), F.col("first.after"))
-    return later.select("doc", F.explode(F.sequence(begin, end - 1)).alias("pos")).groupBy("doc").agg(F.collect_set("pos").alias("gone"))
+    # Ranges that overlap or touch form one run: a new one begins where all before it have ended.
+    ranges = later.select("doc", begin.alias("begin"), end.alias("end")).groupBy("doc", "begin").agg(F.max("end").alias("end"))
+    in_order = Window.partitionBy("doc").orderBy("begin")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = ranges.withColumn("new", (F.col("begin") > F.coalesce(reached, F.lit(-1))).cast("int"))
+    runs = starts.withColumn("run", F.sum("new").over(in_order)).groupBy("doc", "run")
+    joined = runs.agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    return joined.groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
 
 
-def delete_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", long_line: int = 60) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 25) -> DataFrame:
     """(row, kept_text, n_lines, n_removed): every document as a struct and what is left of its text.
 
-    A line goes if a document with a smaller id holds it. If it has at least ``long_line`` characters, or
-    lies in a repeated run of five lines, it also goes if it occurs earlier in its own document. Blank
-    lines go only as part of such runs. Null text stays null with no lines. Rows with a null id are kept whole. Exact
+    A run of lines goes if it occurs earlier, in a document with a smaller id or above in the same one, and has
+    at least ``least`` letters and digits. Runs are found if they have five lines or a line that holds so many
+    letters and digits itself. Null text stays null with no lines. Rows with a null id are kept whole. Exact
     copies of a row under the same id keep the same lines; other rows that share an id are ordered by
     a hash of their text.
     """
@@ -104,15 +113,18 @@ def delete_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"))).alias("doc"),
         F.col(text_col).alias("text"),
     )
-    gone = repeated_lines(rows.where("doc is not null").select("doc", "text"), long_line)
-    lines = F.split("text", "\n", -1)
+    runs = repeated_runs(rows.where("doc is not null").select("doc", "text"), least)
+    text_of = lambda run: F.array_join(F.slice("lines", run["begin"] + 1, run["end"] - run["begin"]), "\n")
+    long_runs = F.filter("runs", lambda run: _holds_letters(text_of(run), least))
+    gone = F.flatten(F.transform(long_runs, lambda run: F.sequence(run["begin"], run["end"] - 1)))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     return (
-        rows.join(gone, "doc", "left")
-        .select("row", "text", "gone", lines.alias("lines"))
+        rows.join(runs, "doc", "left")
+        .select("row", "text", "runs", F.split("text", "\n", -1).alias("lines"))
+        .select("row", "text", "lines", gone.alias("gone"))
         .select(
             "row",
-            F.when(F.col("gone").isNull(), F.col("text"))
+            F.when(F.coalesce(F.size("gone"), F.lit(0)) <= 0, F.col("text"))
             .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
             .alias("kept_text"),
             F.greatest(F.size("lines"), F.lit(0)).alias("n_lines"),
@@ -121,13 +133,15 @@ def delete_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
 
 
-def drop_repeated_lines(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, text_col: str = "text", own_share: float = 0.2, **options) -> DataFrame:
     """The documents with their repeated lines deleted, all other columns as they were.
 
-    Documents of which nothing but white space is left go; texts that were blank before stay.
+    A document goes as a whole if less than ``own_share`` of its text is left: it is a copy of earlier
+    ones, and its few edited lines make no text of their own. Texts without repeated lines stay.
     """
     kept = delete_repeated_lines(docs, text_col=text_col, **options)
-    kept = kept.where("n_removed = 0 or kept_text rlike '[^\\\\s]'")
+    own = F.length(F.trim("kept_text")) >= F.lit(own_share) * F.length(F.col("row")[text_col])
+    kept = kept.where((F.col("n_removed") == 0) | own & F.col("kept_text").rlike("\\S"))
     return kept.select(*[F.col("kept_text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 

@@ -166,21 +166,52 @@ def test_line_removal(spark, no_docs):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.row.doc_id: r.kept_text for r in delete_repeated_lines(docs).collect()}
-    assert got == {1: rows[0][1], 2: "three\nfour", 3: "", 4: None, 5: "", 6: "new", None: long}
-    assert {r.doc_id for r in drop_repeated_lines(docs).collect()} == {1, 2, 4, 5, 6, None}
+    # Two short lines hold too few letters to go by themselves.
+    assert got == {1: rows[0][1], 2: "three\nshort 1\nshort 2\nfour", 3: "", 4: None, 5: "", 6: "new", None: long}
+    # Of documents 2, 3 and 6 hardly anything is their own.
+    assert {r.doc_id for r in drop_repeated_lines(docs).collect()} == {1, 4, 5, None}
+    assert {r.doc_id for r in drop_repeated_lines(docs, own_share=0).collect()} == {1, 2, 4, 5, 6, None}
     assert delete_repeated_lines(no_docs).count() == 0
 
 
-def test_short_lines_that_documents_share_are_removed(spark):
-    texts = [
-        "Menu\n\nfirst\nYes.\nYes.\na\nb\nc\nd",
-        "second\nMenu\n\nno\nno",  # one line
-        "a\nb\nthird\nb\nc\nd\nfourth\na\nb\nc\nd",  # runs of two, three and four
-        "Yes.\n\n \nfifth\nno",
+def test_programs_keep_their_small_lines_and_lose_shared_notices(spark):
+    notice = "Subscribe to our newsletter for weekly news and more."
+    programs = [
+        "int one(int a) {\n  if (a) {\n    first(a);\n  }\n\n  return 0;\n}\n",
+        "int two(char *b) {\n  while (b) {\n    second(b);\n  }\n\n  return 0;\n}\n",
     ]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.row.doc_id: r.kept_text for r in delete_repeated_lines(docs).collect()}
-    assert got == {0: texts[0], 1: "second\n\nno\nno", 2: "third\nfourth", 3: "\n \nfifth"}
+    texts = [*programs, f"Some words.\n{notice}\nOther words.", f"Quite another text.\n\n{notice}\n\nIts end."]
+    got = {r.row.doc_id: r.kept_text for r in delete_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: texts[2], 3: "Quite another text.\n\n\nIts end."}
+
+
+def test_line_removal_equals_a_comparison_of_all_places(spark):
+    rng = random.Random(12)
+    count = itertools.count()
+    own = lambda: f"own {next(count)}"
+    blocks = [[own() for _ in range(rng.randrange(5, 9))] for _ in range(6)]  # runs of short lines
+    blocks += [[f"This shared line has letters enough, number {k}."] for k in range(6)]
+    blocks += [["}", "", "]"], ["end"]]  # too few letters
+    docs = [[line for _ in range(rng.randrange(1, 6)) for line in (own(), *rng.choice(blocks), own())] for _ in range(80)]
+
+    places = {}
+    for d, lines in enumerate(docs):
+        for p, line in enumerate(lines):
+            places.setdefault(line, []).append((d, p))
+    letters = lambda lines: sum(c.isalnum() for line in lines for c in line)
+    expected = []
+    for d, lines in enumerate(docs):
+        gone = set()
+        for p, line in enumerate(lines):
+            for e, q in places[line]:
+                if (e, q) < (d, p) and (p == 0 or q == 0 or lines[p - 1] != docs[e][q - 1]):
+                    size = next(k for k in itertools.count() if p + k >= len(lines) or q + k >= len(docs[e]) or lines[p + k] != docs[e][q + k])
+                    if letters(lines[p : p + size]) >= 25:
+                        gone |= set(range(p, p + size))
+        expected.append("\n".join(line for p, line in enumerate(lines) if p not in gone))
+    rows = spark.createDataFrame([(d, "\n".join(lines)) for d, lines in enumerate(docs)], "doc_id long, text string")
+    got = {r.row.doc_id: r.kept_text for r in delete_repeated_lines(rows.repartition(5)).collect()}
+    assert got == dict(enumerate(expected)) and sum(len(lines) for lines in docs) > sum(t.count("\n") + 1 for t in expected) + 100
 
 
 def test_languages(spark, no_docs):
