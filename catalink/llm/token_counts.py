@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from catalink.sources.tables import read_table
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The encoder cannot split a run of about a million white-space characters, so longer ones are cut at these places.
+_LONG_SPACE = re.compile(r"\s{100000}(?=\s)")
 _encoders: dict[int, tuple] = {}
 
 
@@ -40,6 +43,12 @@ def _encoder(ranks: dict[bytes, int], key: int):
     return _encoders[key]
 
 
+def encode(encoder, text: str) -> list[int]:
+    """The tokens of a text of any length and content."""
+    cuts = [0, *(m.end() for m in _LONG_SPACE.finditer(text)), len(text)] if len(text) > 100_000 else [0, len(text)]
+    return [token for start, end in zip(cuts, cuts[1:]) for token in encoder.encode_ordinary(text[start:end])]
+
+
 def tokens_by_section(encoder, lengths: np.ndarray, text: str, sections: np.ndarray) -> np.ndarray:
     """Tokens that begin in each of the consecutive sections, given by their lengths in characters."""
     ends = np.cumsum(sections)
@@ -47,7 +56,7 @@ def tokens_by_section(encoder, lengths: np.ndarray, text: str, sections: np.ndar
         data = np.frombuffer(text.encode(), np.uint8)
         bytes_before = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
         ends = bytes_before[np.minimum(ends, len(text))]
-    tokens = np.asarray(encoder.encode_ordinary(text), np.int64)
+    tokens = np.asarray(encode(encoder, text), np.int64)
     begins = np.cumsum(lengths[tokens]) - lengths[tokens]
     return np.diff(np.searchsorted(begins, ends), prepend=0)
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalink.llm.decontamination import covered_words, find_benchmark_matches, remove_contaminated
 from catalink.llm.language_model import backoff_scores
@@ -285,3 +286,42 @@ the Free Software Foundation, either version 3 of the License, or
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = sorted((r.doc_id, r.family, r.paragraph) for r in scan_licences(rows, train(docs)).collect())
     assert found == [(0, "bsd", 0), (1, "gpl", 2), (2, "bsd", 1), (3, "gpl", 2)]
+
+
+def test_section_tokens_equal_a_count_token_by_token(spark):
+    import tiktoken
+
+    from catalink.llm.token_counts import SPLIT_PATTERN, count_section_tokens, read_ranks
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoder = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    rng = random.Random(3)
+    parts = ["plain words", "naïve café", "数据库", "🙂🙂", " ", "\n", "", "don't", "x" * 30]
+    rows = []
+    for k in range(60):
+        sections = [rng.choice(parts) for _ in range(rng.randrange(1, 9))]
+        rows.append((k, "".join(sections), [len(x) for x in sections]))
+    rows += [(60, None, [0, 3]), (61, "", []), (62, "text", None), (63, rows[0][1], rows[0][2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tokens array<int>")
+    got = {r.row.doc_id: r.tokens for r in count_section_tokens(docs, F.col("text"), F.col("tokens"), path).collect()}
+    for k, text, sizes in rows:
+        ends = list(itertools.accumulate(len(x.encode()) for x in _cut(text or "", sizes or [])))
+        want, begin = [0] * len(sizes or []), 0
+        for token in encoder.encode_ordinary(text or ""):
+            section = next((s for s, end in enumerate(ends) if begin < end), None)
+            if section is not None:
+                want[section] += 1
+            begin += len(encoder.decode_single_token_bytes(token))
+        assert got[k] == want, k
+    assert count_section_tokens(docs.limit(0), F.col("text"), F.col("tokens"), path).count() == 0
+
+
+def _cut(text, sizes):
+    ends = list(itertools.accumulate(sizes))
+    return [text[end - size : end] for end, size in zip(ends, sizes)]
+
+
+def test_very_long_white_space_has_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([("a" + " " * 2_000_000 + "b",)], "text string")
+    assert count_field_tokens(docs, ["text"], path).first().tokens[0] > 1000
