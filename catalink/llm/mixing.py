@@ -139,12 +139,16 @@ def source_sizes(docs: DataFrame, size, source_col: str = "source") -> DataFrame
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, numbered in ``copy``.
 
-    Sources are weighted 1, 2, 3 in turn and no document is taken more than three times.
+    Sources are weighted 1, 2, 3 in turn and no document is taken more than three times. All columns stay; if
+    one is named ``copy``, the number goes to ``copy_``, and so on.
     """
     size = word_count()
     mixed = mix_sources(docs, weighted_targets(source_sizes(docs, size)), size)
-    plain = mixed.where("copies > 0").select("row.*", "copies")
-    return plain.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    number = "copy"
+    while number in docs.columns:
+        number += "_"
+    taken = mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("number"))
+    return taken.select(*(F.col("row")[c].alias(c) for c in docs.columns), F.col("number").alias(number))
 
 
 def weighted_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
