@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.text import clean_title, lower_query, utf16_length
@@ -77,21 +77,20 @@ def filter_query_length(requests: DataFrame, max_length: int = 500) -> DataFrame
     return requests.where(utf16_length("query") < max_length)
 
 
-def normalize_posts(posts: DataFrame) -> DataFrame:
-    """Reduce raw posts to (id bigint, text, author_id with null as '').
-
-    The id string must be a 64-bit integer; anything else raises, whatever the ANSI setting.
-    """
+def post_id() -> Column:
+    """The id string of a post as a number. It must be a 64-bit integer; anything else raises, whatever the
+    ANSI setting. Null stays null."""
     raw = F.col("id")
     as_long = F.coalesce(
         raw.try_cast("long"),
         F.raise_error(F.concat(F.lit("post id is not a 64-bit integer: "), raw)).cast("long"),
     )
-    return posts.select(
-        F.when(raw.isNotNull(), as_long).alias("id"),
-        "text",
-        F.coalesce(F.col("author_id"), F.lit("")).alias("author_id"),
-    )
+    return F.when(raw.isNotNull(), as_long)
+
+
+def normalize_posts(posts: DataFrame) -> DataFrame:
+    """Reduce raw posts to (id bigint, text, author_id with null as '')."""
+    return posts.select(post_id().alias("id"), "text", F.coalesce(F.col("author_id"), F.lit("")).alias("author_id"))
 
 
 def dedupe_posts(posts: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Structured Streaming versions of the ingest and search steps.
 
 Every stream keeps its progress in a checkpoint folder, so a stopped stream restarts from the
-last committed batch. File sinks commit each batch atomically; state kept outside Spark's state
-store (per-query top lists, daily counts) lives in versioned tables that record the last batch
-they include, so a replayed batch is recognised and never applied twice.
+last committed batch. All output goes through Spark's file sink, which commits each batch once.
 """
