@@ -3,8 +3,9 @@
 A notice may stand on one line or be wrapped over several, also behind comment markers. Every line, and
 every run of lines without a blank one that a notice can span, is a paragraph. It is turned into the
 hashed counts of its words and word pairs. A multinomial logistic regression, trained here on notices of each licence family and on paragraphs of
-the corpus as the unknown class, gives each family a probability. A paragraph is reported if one family
-has at least a given probability and if it also holds most of the word pairs
+the corpus and notices of other licences as the unknown class, finds the likeliest family. How far its output
+can be trusted is measured on notices, names and paragraphs that it was not trained on. A paragraph is reported
+if the family is right with at least a given probability and if it also holds most of the words and word pairs
 of a notice of that family.
 
 Only Spark's own functions and Spark ML run on the documents.
@@ -12,10 +13,12 @@ Only Spark's own functions and Spark ML run on the documents.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,11 @@ from catalink.sources.tables import read_table
 
 #: Usual wordings of short notices, by family.
 NOTICES = {
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
@@ -43,11 +51,28 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "cc-by-nc-nd": [
+        "Licensed under CC BY-NC-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "cc-by-nc-sa": [
+        "Licensed under CC BY-NC-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
     "cc-by-sa": [
         "Licensed under CC BY-SA 4.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
     "cc0": ["Released into the public domain under CC0 1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work"],
+    "epl": [
+        "Licensed under the Eclipse Public License, version 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
@@ -66,9 +91,51 @@ NOTICES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "proprietary": ["All rights reserved", "Copyright the authors. All rights reserved", "Unauthorized copying of this file is strictly prohibited"],
 }
+#: Names and SPDX identifiers of other licences, whose notices are of the unknown class.
+OTHER_LICENCES = {
+    "Academic Free License": "AFL-3.0",
+    "Artistic License": "Artistic-2.0",
+    "Boost Software License": "BSL-1.0",
+    "Business Source License": "BUSL-1.1",
+    "Common Development and Distribution License": "CDDL-1.0",
+    "Common Public License": "CPL-1.0",
+    "Elastic License": "Elastic-2.0",
+    "European Union Public Licence": "EUPL-1.2",
+    "IBM Public License": "IPL-1.0",
+    "Microsoft Public License": "MS-PL",
+    "Open Database License": "ODbL-1.0",
+    "Open Software License": "OSL-3.0",
+    "PHP License": "PHP-3.01",
+    "PostgreSQL License": "PostgreSQL",
+    "Python Software Foundation License": "PSF-2.0",
+    "Server Side Public License": "SSPL-1.0",
+    "SIL Open Font License": "OFL-1.1",
+    "zlib License": "Zlib",
+}
 UNKNOWN = "unknown"
 
 
+@dataclass(frozen=True)
+class LicenceModel:
+    """The classifier, and the line that turns the log-odds of its likeliest family into those of being right."""
+
+    classifier: PipelineModel
+    slope: float = 1.0
+    intercept: float = 0.0
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add ``place``, the number of the likeliest family from 1, and ``probability``, that it is right."""
+        classed = self.classifier.transform(rows).withColumn("outputs", vector_to_array("probability"))
+        best = F.array_max(F.slice("outputs", 2, len(NOTICES)))
+        classed = classed.withColumn("place", F.array_position(F.slice("outputs", 2, len(NOTICES)), best).cast("int"))
+        right = 1 / (1 + F.exp(-(self.slope * _log_odds(best) + self.intercept)))
+        return classed.withColumn("probability", right).drop("counts", "rawPrediction", "prediction", "outputs")
+
+
+def _log_odds(p: Column) -> Column:
+    return F.log(F.greatest(p, F.lit(1e-12)) / F.greatest(1 - p, F.lit(1e-12)))
+
+
 def with_ngrams(rows: DataFrame, text_col: str) -> DataFrame:
     """Add ``ngrams``: lower-cased words (runs of letters and digits) and pairs of neighbouring words."""
     rows = rows.withColumn("words", F.regexp_extract_all(F.lower(text_col), F.lit("([\\p{L}\\p{N}]+)"), F.lit(1)))
@@ -77,27 +144,65 @@ def with_ngrams(rows: DataFrame, text_col: str) -> DataFrame:
     return rows.withColumn("ngrams", F.concat("words", pairs)).drop("words")
 
 
-def train(corpus: DataFrame, text_col: str = "text", unknown_paragraphs: int = 2000, features: int = 1 << 14) -> PipelineModel:
-    """Fit the classifier on the notices and up to ``unknown_paragraphs`` paragraphs of the corpus.
+def _labelled_notices() -> tuple[list[tuple[float, str]], list[tuple[float, str]]]:
+    """(label, text) of notices to learn from, and of others, differently worded, to measure on."""
+    learn, measure = [], []
+    for label, family in enumerate(sorted(NOTICES), 1):
+        for notice in NOTICES[family]:
+            words = notice.split()
+            shorter = words[:-1] if len(words) > 4 else words
+            learn += [(float(label), " ".join(w)) for w in (words, shorter, ["This", "file:", *words], [*words, "See", "below."])]
+            measure += [(float(label), " ".join(w)) for w in (["Copyright", "the", "authors.", *words], [*words, "or", "later,", "as", "stated."])]
+    for k, (name, identifier) in enumerate(OTHER_LICENCES.items()):
+        wordings = (
+            f"Licensed under the {name}, Version 2.0",
+            f"This work is licensed under the {name}",
+            f"Released under the {name}",
+            f"This program is made available under the terms of the {name}, version 1.0",
+            f"SPDX-License-Identifier: {identifier}",
+        )
+        (measure if k % 3 == 2 else learn).extend((0.0, w) for w in wordings)
+    return learn, measure
+
+
+def _other_paragraphs(corpus: DataFrame, text_col: str, limit: int) -> DataFrame:
+    """Up to ``limit`` distinct lines without the word licen[cs]e, copyright or rights, those with the smallest hashes.
+
+    Only about twice as many leave the tasks that read them, whatever the size of the corpus.
+    """
+    lines = corpus.select(F.explode(F.split(text_col, "\n", -1)).alias("text")).where("length(text) > 0")
+    lines = lines.where(~F.lower("text").rlike("licen[cs]e|copyright|rights")).withColumn("hash", F.xxhash64("text"))
+    distinct = max(1, lines.agg(F.approx_count_distinct("hash")).first()[0])
+    near = lines.where(F.col("hash") / 2.0**64 + 0.5 <= 2 * limit / distinct)
+    return near.groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").limit(limit)
+
 
-    The paragraphs are picked by a hash of their text from those without the word licen[cs]e, copyright or
-    rights. Each notice also appears with other words around it and without its last word.
+def train(corpus: DataFrame, text_col: str = "text", unknown_paragraphs: int = 2000, features: int = 1 << 14) -> LicenceModel:
+    """Fit the classifier on notices and up to ``unknown_paragraphs`` paragraphs of the corpus, and calibrate it.
+
+    A fifth of the paragraphs, a third of the other licences and other wordings of the notices are held out. On
+    them a logistic regression learns how often the likeliest family is right, given the classifier's output.
     """
     spark = corpus.sparkSession
     workspace.checkpoint_root(spark)
-    words = [(family, notice.split()) for family, notices in NOTICES.items() for notice in notices]
-    variants = [(f, " ".join(w)) for f, w in words for w in (w, w[:-1] if len(w) > 4 else w, ["This", "file:", *w], [*w, "See", "below."])]
-    paragraph = F.explode(F.split(text_col, "\n", -1)).alias("text")
-    others = corpus.select(paragraph).where("length(text) > 0").where(~F.lower("text").rlike("licen[cs]e|copyright|rights"))
-    others = others.orderBy(F.xxhash64("text"), "text").limit(unknown_paragraphs)
-    families = [UNKNOWN, *sorted(NOTICES)]
-    known = spark.createDataFrame([(float(families.index(f)), t) for f, t in variants], "label double, text string")
-    rows = with_ngrams(others.select(F.lit(0.0).alias("label"), "text").union(known), "text").drop("text").coalesce(1).checkpoint()
-    unknown = max(1, rows.where("label = 0").count())
-    weighted = rows.withColumn("weight", F.when(F.col("label") == 0, len(variants) / unknown).otherwise(1.0))
+    others = _other_paragraphs(corpus, text_col, unknown_paragraphs)
+    others = others.select(F.lit(0.0).alias("label"), "text", (F.pmod("hash", F.lit(5)) == 0).alias("held_out"), F.lit(True).alias("corpus"))
+    learn, measure = _labelled_notices()
+    notices = [(label, text, False, False) for label, text in learn] + [(label, text, True, False) for label, text in measure]
+    known = spark.createDataFrame(notices, "label double, text string, held_out boolean, corpus boolean")
+    rows = with_ngrams(others.union(known), "text").drop("text").coalesce(1).checkpoint()
+
+    seen = rows.where(~F.col("held_out"))
+    weight = len(learn) / max(1, seen.where("corpus").count())
     counts = HashingTF(inputCol="ngrams", outputCol="counts", numFeatures=features, binary=True)
     model = LogisticRegression(featuresCol="counts", weightCol="weight", family="multinomial", regParam=1e-4, maxIter=25)
-    return Pipeline(stages=[counts, model]).fit(weighted)
+    weighted = seen.withColumn("weight", F.when(F.col("corpus"), weight).otherwise(1.0))
+    raw = LicenceModel(Pipeline(stages=[counts, model]).fit(weighted))
+
+    measured = raw.classify(rows.where("held_out"))
+    measured = measured.select((F.col("place") == F.col("label")).cast("double").alias("label"), array_to_vector(F.array(_log_odds(F.col("probability")))).alias("features"))
+    line = LogisticRegression(regParam=1e-3).fit(measured)
+    return LicenceModel(raw.classifier, float(line.coefficients[0]), line.intercept)
 
 
 def _similarity(found: Column) -> Column:
@@ -173,7 +278,11 @@ def _paragraphs(docs: DataFrame, telling: str) -> DataFrame:
 
 
 def _without_overlaps(found: DataFrame) -> DataFrame:
-    """The best paragraphs of each document that share no line: single lines first, then the most similar and shortest."""
+    """The best paragraphs of each document that share no line: single lines first, then the most similar and shortest.
+
+    Licences often open with a line that reserves all rights. It is no notice of its own if the grant follows
+    within five lines.
+    """
     order = F.struct((F.col("lines") > 1).alias("wrapped"), (-F.col("similarity")).alias("unlike"), "lines", "paragraph", "family", "probability", "similarity", "notice")
     ranked = found.groupBy("id", "copy").agg(F.sort_array(F.collect_list(order)).alias("ranked"))
 
@@ -182,27 +291,27 @@ def _without_overlaps(found: DataFrame) -> DataFrame:
         return F.when(F.exists(kept, meets), kept).otherwise(F.concat(kept, F.array(x)))
 
     kept = F.aggregate("ranked", F.slice("ranked", 1, 0), add)
+    grants = lambda x: lambda y: (y["family"] != "proprietary") & (y["paragraph"] - x["paragraph"]).between(0, 5)
+    ranked = ranked.select("id", kept.alias("kept"))
+    kept = F.filter("kept", lambda x: (x["family"] != "proprietary") | ~F.exists("kept", grants(x)))
     return ranked.select("id", F.explode(kept).alias("found")).select("id", *[f"found.{c}" for c in ("paragraph", "family", "probability", "similarity", "notice")])
 
 
 def scan_licences(
-    docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text", min_probability: float = 0.5, min_similarity: float = 0.6
+    docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text", min_probability: float = 0.5, min_similarity: float = 0.6
 ) -> DataFrame:
     """One row per licence notice: (id, paragraph, family, probability, similarity, notice).
 
     paragraph is the number of the notice's first line, from 0; notice holds all its lines. A paragraph is of
-    the unknown class unless a family has at least ``min_probability`` and one of its notices is found to
-    ``min_similarity`` or more. Null and empty texts hold no notice. Repeated documents give repeated rows.
+    the unknown class unless its likeliest family is right with at least ``min_probability`` and one of that
+    family's notices is found to ``min_similarity`` or more. Null and empty texts hold no notice. Repeated documents give repeated rows.
     Other columns are ignored.
     """
     workspace.checkpoint_root(docs.sparkSession)
     # Only paragraphs that can pass the comparison with the notices have to be classified.
     telling = f"(?<![a-z0-9])(?:{'|'.join(telling_words(min_similarity))})"
     paragraphs = _paragraphs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), telling)
-    classed = model.transform(with_ngrams(paragraphs, "notice")).where("prediction > 0")
-    place = F.col("prediction").cast("int")
-    probability = F.get(vector_to_array("probability"), place)
-    classed = classed.select("id", "copy", "paragraph", "lines", "notice", place.alias("place"), probability.alias("probability"))
+    classed = model.classify(with_ngrams(paragraphs, "notice")).drop("ngrams")
     # The checkpoint keeps the comparison from being evaluated on every paragraph.
     classed = with_ngrams(classed.where(F.col("probability") >= min_probability).checkpoint(), "notice")
     families = F.array(*[F.lit(f) for f in (UNKNOWN, *sorted(NOTICES))])

@@ -288,6 +288,32 @@ the Free Software Foundation, either version 3 of the License, or
     assert found == [(0, "bsd", 0), (1, "gpl", 2), (2, "bsd", 1), (3, "gpl", 2)]
 
 
+def test_licences_that_resemble_others(spark, docs):
+    cases = {
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\n"
+        "published by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version.": ["agpl"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["cc-by-nd"],
+        "The code is licensed under the Eclipse Public License, version 2.0.": ["epl"],
+        "Copyright (c) 2020, The Authors.\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:": ["bsd"],
+        "A story.\nAll rights reserved.": ["proprietary"],
+        "Licensed under the Mulan Permissive Software License, version 2.0.": [],
+        "Licensed under the Apple Public Source License, Version 2.0": [],
+        "SPDX-License-Identifier: NCSA": [],
+        "She is licensed to drive under the supervision of a general.": [],
+    }
+    rows = spark.createDataFrame([*enumerate(cases), (20, None), (21, "")], "doc_id long, text string")
+    rows = rows.selectExpr("*", "text as notice", "1 as copy", "2 as probability")
+    model = train(docs)
+    found = {}
+    for row in scan_licences(rows.union(rows.where("doc_id = 0")), model).collect():
+        found.setdefault(row.doc_id, []).append(row.family)
+    assert found.pop(0) == ["agpl", "agpl"]  # the repeated row counts again
+    assert found == {k: f for k, f in enumerate(cases.values()) if f and k}
+    assert scan_licences(rows.limit(0), model).count() == 0
+    assert train(docs.limit(0)).classifier
+
+
 def test_section_tokens_equal_a_count_token_by_token(spark):
     import tiktoken
 
