@@ -13,6 +13,7 @@ Only Spark's own functions and Spark ML run on the documents.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -52,11 +53,11 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
     "cc-by-nc-nd": [
-        "Licensed under CC BY-NC-ND 4.0",
+        "Licensed under CC BY-NC-ND",
         "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     ],
     "cc-by-nc-sa": [
-        "Licensed under CC BY-NC-SA 4.0",
+        "Licensed under CC BY-NC-SA",
         "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
     ],
     "cc-by-nd": [
@@ -123,13 +124,24 @@ class LicenceModel:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Add ``place``, the number of the likeliest family from 1, and ``probability``, that it is right."""
-        classed = self.classifier.transform(rows).withColumn("outputs", vector_to_array("probability"))
-        best = F.array_max(F.slice("outputs", 2, len(NOTICES)))
-        classed = classed.withColumn("place", F.array_position(F.slice("outputs", 2, len(NOTICES)), best).cast("int"))
+    def outputs(self, rows: DataFrame) -> DataFrame:
+        """Add ``outputs``, what the classifier gives each family, in the order of their names."""
+        classed = self.classifier.transform(rows)
+        outputs = F.slice(vector_to_array("probability"), 2, len(NOTICES))
+        return classed.select(*rows.columns, outputs.alias("outputs"))
+
+    def least_output(self, probability: float) -> float:
+        """The output from which on the likeliest family is right with at least ``probability``."""
+        if not 0 < probability < 1:
+            return float(probability)
+        odds = (math.log(probability / (1 - probability)) - self.intercept) / self.slope
+        return 1 / (1 + math.exp(-odds))
+
+    def judge(self, outputs: str) -> tuple[Column, Column]:
+        """The number of the likeliest family, from 1, and the probability that it is right."""
+        best = F.array_max(outputs)
         right = 1 / (1 + F.exp(-(self.slope * _log_odds(best) + self.intercept)))
-        return classed.withColumn("probability", right).drop("counts", "rawPrediction", "prediction", "outputs")
+        return F.array_position(outputs, best).cast("int"), right
 
 
 def _log_odds(p: Column) -> Column:
@@ -199,8 +211,10 @@ def train(corpus: DataFrame, text_col: str = "text", unknown_paragraphs: int = 2
     weighted = seen.withColumn("weight", F.when(F.col("corpus"), weight).otherwise(1.0))
     raw = LicenceModel(Pipeline(stages=[counts, model]).fit(weighted))
 
-    measured = raw.classify(rows.where("held_out"))
-    measured = measured.select((F.col("place") == F.col("label")).cast("double").alias("label"), array_to_vector(F.array(_log_odds(F.col("probability")))).alias("features"))
+    measured = raw.outputs(rows.where("held_out"))
+    place, _ = raw.judge("outputs")
+    odds = array_to_vector(F.array(_log_odds(F.array_max("outputs"))))
+    measured = measured.select((place == F.col("label")).cast("double").alias("label"), odds.alias("features"))
     line = LogisticRegression(regParam=1e-3).fit(measured)
     return LicenceModel(raw.classifier, float(line.coefficients[0]), line.intercept)
 
@@ -309,11 +323,13 @@ def scan_licences(
     """
     workspace.checkpoint_root(docs.sparkSession)
     # Only paragraphs that can pass the comparison with the notices have to be classified.
-    telling = f"(?<![a-z0-9])(?:{'|'.join(telling_words(min_similarity))})"
+    telling = f"(?<![a-z0-9])(?:{'|'.join(telling_words(min_similarity))})(?![a-z0-9])"
     paragraphs = _paragraphs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), telling)
-    classed = model.classify(with_ngrams(paragraphs, "notice")).drop("ngrams")
-    # The checkpoint keeps the comparison from being evaluated on every paragraph.
-    classed = with_ngrams(classed.where(F.col("probability") >= min_probability).checkpoint(), "notice")
+    classed = model.outputs(with_ngrams(paragraphs, "notice"))
+    # The checkpoint keeps the classifier and the comparison from being evaluated again for each use of their results.
+    classed = classed.where(F.array_max("outputs") >= model.least_output(min_probability)).checkpoint()
+    place, probability = model.judge("outputs")
+    classed = classed.select("*", place.alias("place"), probability.alias("probability"))
     families = F.array(*[F.lit(f) for f in (UNKNOWN, *sorted(NOTICES))])
     similarity = F.get(_similarity(F.col("ngrams")), F.col("place"))
     found = classed.select("id", "copy", "paragraph", "lines", F.get(families, "place").alias("family"), "probability", similarity.alias("similarity"), "notice")
