@@ -2,11 +2,11 @@
 
 A notice may stand on one line or be wrapped over several, also behind comment markers. Every line, and
 every run of lines without a blank one that a notice can span, is a paragraph. It is turned into the
-hashed counts of its words and word pairs. A multinomial logistic regression, trained here on notices of each licence family and on paragraphs of
-the corpus and notices of other licences as the unknown class, finds the likeliest family. How far its output
-can be trusted is measured on notices, names and paragraphs that it was not trained on. A paragraph is reported
-if the family is right with at least a given probability and if it also holds most of the words and word pairs
-of a notice of that family.
+hashed counts of its words and word pairs. A multinomial logistic regression finds the likeliest licence
+family. It is trained here on notices of each family and, as the unknown class, on paragraphs of the corpus
+and notices of other licences. How far its output can be trusted is measured on notices, names and paragraphs
+that it was not trained on. A paragraph is reported if the family is right with at least a given probability
+and if it also holds most of the words and word pairs of a notice of that family.
 
 Only Spark's own functions and Spark ML run on the documents.
 """
