@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from catalink import workspace
 from catalink.llm.token_counts import SPLIT_PATTERN
@@ -32,6 +32,8 @@ from catalink.sources.tables import read_table
 #: Longer texts may hold runs of white space that the faster of the two byte-level encoders cannot split.
 LONG_TEXT = 200_000
 SLICE_BYTES = 512 << 10
+#: Counts are looked up for 2^10 neighbouring documents at once.
+SLICE_ROWS_LOG2 = 10
 _loaded: dict[int, tuple] = {}
 
 
@@ -155,7 +157,7 @@ def align_slice(texts: list[str], a_tokenizer, b_tokenizer, a_spelled: pa.Array,
         "n_links": pa.array(per_text(of_text.to_numpy())),
         "groups": _groups_as_text(a, b, a_ends, b_ends, names, 2 * len(a_spelled)),
         "links": list_array(times["link"].to_numpy(), bounds),
-        "times": list_array(times["count_all"].to_numpy(), bounds),
+        "times": list_array(times["count_all"].to_numpy().astype(np.int32), bounds),
     }
 
 
@@ -193,43 +195,19 @@ def align_tokens(docs: DataFrame, text, byte_level_file: str, piece_file: str) -
     contents = [open(path, "rb").read() for path in (byte_level_file, piece_file)]
     files = docs.sparkSession.sparkContext.broadcast(contents)  # two vocabulary files, about 2 MB
     rows = docs.select(F.struct("*").alias("row"), text.alias("text"))
-    counts = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<long>"
+    counts = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>, times array<int>"
     schema = StructType([rows.schema["row"], *StructType.fromDDL(counts)])
     return rows.mapInArrow(_align(files, id(files)), schema)
 
 
-def _pack(batches):
-    """One row per batch: its rows, its links as a sparse matrix, and its different pairs with their documents."""
-    for batch in batches:
-        links, counts = batch["links"].flatten().to_numpy(), pc.list_value_length(batch["links"]).to_numpy()
-        pairs, pair, docs = np.unique(links, return_inverse=True, return_counts=True)
-        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "rows": one(batch["row"]),
-                "sizes": one(pa.array(counts.astype(np.int32))),
-                "pair": one(pa.array(pair.astype(np.int32))),
-                "times": one(batch["times"].flatten().cast(pa.int32())),
-                "pairs": one(pa.array(pairs)),
-                "docs": one(pa.array(docs)),
-            }
-        )
-
-
-def _weigh(batches):
-    """Back to one row per document, with the counts of its links added up."""
-    for batch in batches:
-        for k in range(len(batch)):
-            cell = lambda name: batch[name].slice(k, 1).flatten()
-            rows, sizes = cell("rows"), cell("sizes").to_numpy()
-            support = np.zeros(len(cell("at")), np.int64)
-            best = np.zeros(len(support), np.int64)
-            at = cell("at").to_numpy()
-            support[at], best[at] = cell("support").to_numpy(), cell("best").to_numpy(zero_copy_only=False)
-            pair, times = cell("pair").to_numpy(), cell("times").to_numpy().astype(np.int64)
-            ends = np.append(0, np.cumsum(sizes))
-            total = lambda values: np.diff(np.append(0, np.cumsum(values))[ends])
-            yield pa.RecordBatch.from_pydict({"row": rows, "n_best": pa.array(total(times * best[pair])), "support_sum": pa.array(total(times * support[pair]))})
+def _weigh(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """The documents of a slice, with the counts of their links added up from those of its different pairs."""
+    docs, known = docs.combine_chunks(), known.sort_by("pair")
+    links, times = (pc.list_flatten(docs[c]).to_numpy() for c in ("links", "times"))
+    at = np.searchsorted(known["pair"].to_numpy(), links)
+    ends = np.append(0, np.cumsum(pc.list_value_length(docs["links"]).to_numpy()))
+    total = lambda values: pa.array(np.diff(np.append(0, np.cumsum(times * values.to_numpy()[at], dtype=np.int64))[ends]))
+    return pa.table({"row": docs["row"], "n_best": total(known["best"].cast(pa.int64())), "support_sum": total(known["support"])})
 
 
 def pair_support(pairs: DataFrame) -> DataFrame:
@@ -248,27 +226,17 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     links get 0.
     """
     spark = aligned.sparkSession
-    rows = aligned.schema["row"].dataType
-    packed = StructType().add("rows", ArrayType(rows))
-    for field in StructType.fromDDL("sizes array<int>, pair array<int>, times array<int>, pairs array<long>, docs array<long>"):
-        packed = packed.add(field)
     path = workspace.new_run_dir(spark, "token_links")
-    # Written once, so that the number of a slice is the same for all who read it.
-    aligned.select("row", "links", "times").mapInArrow(_pack, packed).withColumn("slice", F.monotonically_increasing_id()).write.parquet(path)
-    slices = spark.read.parquet(path)
-    asked = slices.select("slice", F.posexplode(F.arrays_zip("pairs", "docs")).alias("at", "p")).select("slice", "at", "p.pairs", "p.docs")
-    asked = asked.withColumnRenamed("pairs", "pair")
-    answers = (
-        asked.select("slice", "at", "pair")
-        .join(pair_support(asked.select("pair", "docs")), "pair")
-        .groupBy("slice")
-        .agg(*(F.collect_list(c).alias(c) for c in ("at", "support", "best")))
-    )
-    none = {"at": "array<int>", "support": "array<long>", "best": "array<boolean>"}
-    told = slices.select("slice", "rows", "sizes", "pair", "times").join(answers, "slice", "left")
-    told = told.select("rows", "sizes", "pair", "times", *(F.coalesce(c, F.array().cast(t)).alias(c) for c, t in none.items()))
-    schema = StructType().add("row", rows).add("n_best", "long").add("support_sum", "long")
-    return told.mapInArrow(_weigh, schema)
+    # Written once, so that all who read a document find it in the same slice.
+    numbered = aligned.select(F.shiftright(F.monotonically_increasing_id(), SLICE_ROWS_LOG2).alias("slice"), "row", "links", "times")
+    numbered.write.parquet(f"{path}/docs")
+    docs = spark.read.schema(numbered.schema).parquet(f"{path}/docs")
+    held = docs.select("slice", F.explode("links").alias("pair")).groupBy("slice", "pair").agg(F.count(F.lit(1)).alias("docs"))
+    held.write.parquet(f"{path}/pairs")
+    pairs = spark.read.schema(held.schema).parquet(f"{path}/pairs")
+    known = pairs.select("slice", "pair").join(pair_support(pairs.select("pair", "docs")), "pair")
+    schema = StructType([aligned.schema["row"]]).add("n_best", "long").add("support_sum", "long")
+    return docs.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(_weigh, schema)
 
 
 def tokenizer_agreement(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:

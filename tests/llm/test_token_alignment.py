@@ -87,3 +87,14 @@ def test_no_documents(spark, files):
     assert aligned.count() == 0 and weigh_links(aligned).count() == 0
     nothing = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert [tuple(r) for r in weigh_links(align_tokens(nothing, F.col("text"), *files)).select("n_best", "support_sum").collect()] == [(0, 0)] * 2
+
+
+def test_links_of_many_documents_are_weighed_in_bounded_slices(spark, files, scratch, monkeypatch):
+    monkeypatch.setattr("catalink.workspace.new_run_dir", lambda *_: f"{scratch}/links")
+    docs = spark.range(2500).coalesce(1).select("id", F.lit("the run").alias("text"))
+    aligned = align_tokens(docs, F.col("text"), *files)
+    n_links = aligned.first().n_links
+    got = [tuple(r) for r in weigh_links(aligned).select("row.id", "n_best", "support_sum").collect()]
+    assert sorted(got) == [(k, n_links, 2500 * n_links) for k in range(2500)]
+    stored = spark.read.parquet(f"{scratch}/links/docs")
+    assert stored.agg(F.max(F.size("links"))).first()[0] <= n_links and stored.groupBy("slice").count().agg(F.max("count")).first()[0] <= 1024
