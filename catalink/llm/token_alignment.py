@@ -235,7 +235,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     held.write.parquet(f"{path}/pairs")
     pairs = spark.read.schema(held.schema).parquet(f"{path}/pairs")
     known = pairs.select("slice", "pair").join(pair_support(pairs.select("pair", "docs")), "pair")
-    schema = StructType([aligned.schema["row"]]).add("n_best", "long").add("support_sum", "long")
+    schema = StructType([docs.schema["row"]]).add("n_best", "long").add("support_sum", "long")
     return docs.groupBy("slice").cogroup(known.groupBy("slice")).applyInArrow(_weigh, schema)
 
 
