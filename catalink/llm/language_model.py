@@ -11,7 +11,8 @@ counts add up:
 
 - A bigram of two frequent words goes by its own hash. The most frequent of these bigrams, again a fixed
   number, are counted first and scored in place: no partition ever receives a row per document for a
-  bigram that most documents contain.
+  bigram that most documents contain. They are chosen among those that a task meets repeatedly, and then
+  counted in full.
 - A bigram with a rare word goes to the partition of that word, or of both words. There all occurrences
   of the word meet, so its own count is known as well.
 """
@@ -32,6 +33,7 @@ from catalink.sources.tables import read_table
 
 BACKOFF = 0.4
 _FLUSH = 1 << 21
+_RUN_LOG2 = 12
 _NO_ID = np.iinfo(np.int64).min
 _COUNTS = "bucket int, keys array<long>, counts array<int>"
 
@@ -43,21 +45,22 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[begin], np.add.reduceat(counts, begin) if len(keys) else counts
 
 
-def _tally(parts: Iterator[np.ndarray], buckets: int):
-    """Count keys over many parts before they are sent on, packed by bucket."""
+def _tally(parts: Iterator[np.ndarray], buckets: int, least: int = 1):
+    """Count keys over many parts before they are sent on, packed by bucket, if they occur ``least`` times there."""
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
         size += len(part)
         if size > _FLUSH:
-            yield _packed_counts(np.concatenate(waiting), buckets)
+            yield _packed_counts(np.concatenate(waiting), buckets, least)
             waiting, size = [], 0
     if size:
-        yield _packed_counts(np.concatenate(waiting), buckets)
+        yield _packed_counts(np.concatenate(waiting), buckets, least)
 
 
-def _packed_counts(keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _packed_counts(keys: np.ndarray, buckets: int, least: int) -> pa.RecordBatch:
     keys, counts = _sum_by_key(keys, np.ones(len(keys), np.int64))
+    keys, counts = keys[counts >= least], counts[counts >= least]
     return pa.RecordBatch.from_pydict(pack(_bucket(keys, buckets), buckets, keys=keys, counts=counts.astype(np.int32)))
 
 
@@ -147,16 +150,43 @@ def _word_tallies(buckets: int):
 
 
 def _bigram_tallies(vocabulary, buckets: int):
-    """Counts of the bigrams of two frequent words."""
+    """Counts of the bigrams of two frequent words, without those that occur once among millions of words."""
 
     def tally(batches):
         words = vocabulary.value
         found = (b.where((b.first >= 0) & (b.first < words.start) & (b.second >= 0)) for _, _, b in _bigrams(words, batches))
-        yield from _tally((np.repeat(b.key, b.times) for b in found), buckets)
+        yield from _tally((np.repeat(b.key, b.times) for b in found), buckets, least=2)
 
     return tally
 
 
+def _occurrences(vocabulary, keys):
+    """How often a task meets each of the given bigrams, in runs of 2^12 keys."""
+
+    def count(batches):
+        wanted = keys.value
+        counts = np.zeros(len(wanted), np.int64)
+        for _, _, bigrams in _bigrams(vocabulary.value, batches):
+            place, known = _find(wanted, bigrams.key)
+            np.add.at(counts, place[known], bigrams.times[known])
+        run = np.arange(len(wanted)) >> _RUN_LOG2
+        yield pa.RecordBatch.from_pydict(pack(run, len(wanted), counts=counts.astype(np.int32)))
+
+    return count
+
+
+def _add_runs(table: pa.Table) -> pa.Table:
+    counts = unpack(table["counts"]).reshape(len(table), -1).sum(axis=0)
+    return pa.table({"place": (table["bucket"][0].as_py() << _RUN_LOG2) + np.arange(len(counts)), "n": counts})
+
+
+def _count_in_full(rows: DataFrame, vocabulary, keys: np.ndarray) -> np.ndarray:
+    """How often each of the given bigrams, in ascending order, occurs in all texts."""
+    runs = rows.mapInArrow(_occurrences(vocabulary, rows.sparkSession.sparkContext.broadcast(keys)), "bucket int, counts array<int>")
+    counted = runs.groupBy("bucket").applyInArrow(_add_runs, "place long, n long").toArrow()
+    return counted.sort_by("place")["n"].to_numpy()
+
+
 def _score_in_place(vocabulary, frequent):
     """Word counts, scores of frequent first words and of the most frequent bigrams, per document."""
 
@@ -255,7 +285,8 @@ def backoff_scores(
     buckets = bucket_count(rows)
     vocabulary = spark.sparkContext.broadcast(_Vocabulary(*_most_frequent(rows.mapInArrow(_word_tallies(buckets), _COUNTS), frequent_words)))
     tallies = rows.mapInArrow(_bigram_tallies(vocabulary, buckets), _COUNTS)
-    frequent = spark.sparkContext.broadcast(_most_frequent(tallies, frequent_bigrams)[:2])
+    keys = _most_frequent(tallies, frequent_bigrams)[0]
+    frequent = spark.sparkContext.broadcast((keys, _count_in_full(rows, vocabulary, keys)))
 
     scored = "id long, n_words long, score double"
     sent = rows.mapInArrow(

@@ -7,11 +7,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from catalink.llm.decontamination import covered_words, find_benchmark_matches, remove_contaminated
-from catalink.llm.language_model import backoff_scores
+from catalink.llm.language_model import _tally, backoff_scores
 from catalink.llm.languages import identify_languages, keep_recognised, learn_languages
 from catalink.llm.licences import NOTICES, scan_licences, train
 from catalink.llm.line_dedup import delete_repeated_lines, drop_repeated_lines
@@ -351,3 +353,9 @@ def test_very_long_white_space_has_tokens(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.createDataFrame([("a" + " " * 2_000_000 + "b",)], "text string")
     assert count_field_tokens(docs, ["text"], path).first().tokens[0] > 1000
+
+
+def test_only_repeated_bigrams_are_counted_ahead():
+    parts = [np.array([5, 7]), np.array([5, 9])]
+    sent = pa.Table.from_batches(_tally(iter(parts), 4, least=2)).to_pydict()
+    assert (sent["keys"], sent["counts"]) == ([[5]], [[2]])
