op12_hard_negatives: anchors search the sorted lists together

Symptom: mining hard negatives spent nearly all its CPU time in Python, about a millisecond for every anchor and block of rows.
Evidence: a profile shows each anchor marking and scoring rows on its own, and positives being looked for among the rows of all labels. Python took 1174 CPU seconds per GB of 1317 in all, over 51,282 vectors.
Fix: sixteen anchors read the lists together, so one matrix product scores the rows any of them meets. Positives are searched in lists of the anchor's own label. Once reading on costs more than scoring the few rows left, those are scored.
Effect: at 0.6 GB of input CPU 224 -> 153 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6086 -> 1069 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 325 -> 67 s, peak JVM execution memory of a task 514 -> 514 MB; with hot keys, at 0.6 GB of input CPU 153 -> 139 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,7 +8,9 @@ Rows are dealt into blocks, and every block of anchors meets every block of rows
 dimension has a list of the rows sorted by component. An anchor reads all lists at once, from the end that its
 own component's sign favours, and scores each row it comes across. The best score that a row not yet met could
 have is the anchor's product with the components reached; once that bound falls strictly below the last
-score an anchor needs, it stops. Spark merges the few best rows of each block.
+score an anchor needs, it stops. A few anchors read together, so that one matrix product scores the rows that any
+of them comes across. Positives are looked for in lists of the anchor's label only. Spark merges the few best rows
+of each block.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from catalink import workspace
 LARGEST_BLOCK = 1 << 16
 SMALLEST_BLOCK = 1 << 12
 _FIRST_DEPTH = 16
+#: Anchors that read the lists together.
+_TOGETHER = 16
 
 
 def _points(column: pa.ChunkedArray, width: int, scale: float) -> np.ndarray:
@@ -32,60 +36,87 @@ def _points(column: pa.ChunkedArray, width: int, scale: float) -> np.ndarray:
     column = column.combine_chunks()
     points = np.zeros((len(column), width))
     points[np.arange(width) < np.diff(column.offsets.to_numpy())[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
-    return np.floor(points * scale)
+    points *= scale
+    return np.floor(points, out=points)
 
 
-def threshold_search(points: np.ndarray, order: np.ndarray, anchor: np.ndarray, finished: Callable) -> tuple[np.ndarray, np.ndarray]:
+def threshold_search(points: np.ndarray, order: np.ndarray, anchors: np.ndarray, finished: Callable) -> tuple[np.ndarray, np.ndarray]:
     """Rows met and their scores, by sorted access to all dimensions until ``finished(bound, rows, scores)``.
 
-    ``order`` sorts each column of ``points``. ``bound`` is the highest score that a row not met could have.
+    ``anchors`` is one vector, or has one in each row; these read the lists together, and ``bound`` and ``scores``
+    then have a row for each. ``order`` sorts each column of ``points``. ``bound`` is the highest score that a row
+    not met could have.
     """
-    up, down = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
+    above, below = np.maximum(anchors, 0), np.minimum(anchors, 0)
+    up, down = (np.flatnonzero(np.atleast_2d(side).any(axis=0)) for side in (above, below))
     n, begin, depth = len(points), 0, _FIRST_DEPTH
-    met, scores = np.zeros(n, bool), np.zeros(n)
+    met, rows, scores = np.zeros(n, bool), np.zeros(0, np.int64), np.zeros((*anchors.shape[:-1], 0))
     while True:
         end = min(n, depth)
-        seen = np.zeros(n, bool)
+        seen = met.copy()
         seen[order[n - end : n - begin][:, up]] = True
         seen[order[begin:end][:, down]] = True
-        if end == n:
-            seen[:] = True  # an anchor of zeros favours no end of any list
+        if end == n or n - np.count_nonzero(seen) <= end * (len(up) + len(down)):
+            seen[:] = True  # the next places in the lists are more than the rows left
         new = np.flatnonzero(seen & ~met)
-        scores[new] = points[new] @ anchor
-        met[new] = True
-        rows = np.flatnonzero(met)
+        rows, scores, met = np.append(rows, new), np.concatenate([scores, anchors @ points[new].T], axis=-1), seen
         if len(rows) == n:
             return rows, scores
-        bound = points[order[n - end, up], up] @ anchor[up] + points[order[end - 1, down], down] @ anchor[down]
-        if finished(bound, rows, scores[rows]):
-            return rows, scores[rows]
+        bound = above[..., up] @ points[order[n - end, up], up] + below[..., down] @ points[order[end - 1, down], down]
+        if finished(bound, rows, scores):
+            return rows, scores
         begin, depth = end, 2 * depth
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
-    """Places of the highest scores, ties by smaller id."""
-    if len(scores) > count:
-        last = np.partition(scores, len(scores) - count)[len(scores) - count]
-        kept = np.flatnonzero(scores >= last)
-        return kept[np.lexsort((ids[kept], -scores[kept]))[:count]]
-    return np.lexsort((ids, -scores))
+def _search(points: np.ndarray, order: np.ndarray, anchors: np.ndarray, barred: Callable, count: int, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows met, their scores, and the lowest score that each anchor needs.
+
+    That is the last of its ``count`` best scores up to ``most``, or ``least`` if that is higher. Rows that are
+    ``barred(rows)`` for an anchor have the score -inf.
+    """
+    def needed(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        if len(rows) < count:
+            return least
+        fitting = np.where(barred(rows) | (scores > most[:, None]), -np.inf, scores)
+        return np.maximum(least, np.partition(fitting, -count)[:, -count])
+
+    rows, scores = threshold_search(points, order, anchors, lambda bound, *met: np.all(bound < needed(*met)))
+    last = needed(rows, scores)
+    scores[barred(rows)] = -np.inf
+    return rows, scores, last
 
 
-def _enough(scores: np.ndarray, count: int, bound: float) -> bool:
-    return np.count_nonzero(scores > bound) >= count
+def _best_first(scores: np.ndarray, ids: np.ndarray, fits: np.ndarray) -> np.ndarray:
+    """Places where ``fits`` holds, from the highest score down, ties by smaller id."""
+    places = np.flatnonzero(fits)
+    return places[np.lexsort((ids[places], -scores[places]))]
+
+
+def _label_numbers(rows: pa.Table, anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The labels of both tables as numbers; NaN equals no other label."""
+    labels = [table["label"].to_numpy(zero_copy_only=False) for table in (rows, anchors)]
+    numbers = np.unique(np.concatenate(labels), return_inverse=True, equal_nan=False)[1]
+    return numbers[: len(rows)], numbers[len(rows) :]
 
 
 def _positives(width: int, scale: float, count: int):
     def search(anchors: pa.Table, rows: pa.Table) -> pa.Table:
-        points, ids, labels = _points(rows["vector"], width, scale), rows["id"].to_numpy(), rows["label"].to_numpy(zero_copy_only=False)
-        order = np.argsort(points, axis=0).astype(np.int32)
+        labels, wanted = _label_numbers(rows, anchors)
+        rows, labels = rows.take(np.argsort(labels)), np.sort(labels)
+        points, ids = _points(rows["vector"], width, scale), rows["id"].to_numpy()
+        vectors, owners = _points(anchors["vector"], width, scale), anchors["id"].to_numpy()
         found = []
-        for own, label, anchor in zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(), _points(anchors["vector"], width, scale)):
-            eligible = (labels == label) & (ids != own)
-            enough = lambda bound, met, scores: _enough(scores[eligible[met]], count, bound)
-            met, scores = threshold_search(points, order, anchor, enough)
-            scores, near = scores[eligible[met]], ids[met[eligible[met]]]
-            found += [(own, near[k], scores[k]) for k in _best(scores, near, count)]
+        for label in np.unique(wanted):
+            alike = slice(*np.searchsorted(labels, [label, label + 1]))
+            order = np.argsort(points[alike], axis=0).astype(np.int32)
+            members = np.flatnonzero(wanted == label)
+            for group in np.split(members, range(_TOGETHER, len(members), _TOGETHER)):
+                itself = lambda met: ids[alike][met] == owners[group, None]
+                highest = np.full(len(group), np.finfo(float).max)
+                met, scores, needed = _search(points[alike], order, vectors[group], itself, count, -highest, highest)
+                near = ids[alike][met]
+                for own, score, last in zip(owners[group], scores, needed):
+                    found += [(own, near[k], score[k]) for k in _best_first(score, near, score >= last)[:count]]
         return _table(found, ("anchor_id", "positive_id", "positive_score"))
 
     return search
@@ -95,24 +126,24 @@ def _negatives(width: int, scale: float, count: int, band: tuple[int, int]):
     low, high = band
 
     def search(anchors: pa.Table, rows: pa.Table) -> pa.Table:
-        points, ids, labels = _points(rows["vector"], width, scale), rows["id"].to_numpy(), rows["label"].to_numpy(zero_copy_only=False)
+        labels, wanted = _label_numbers(rows, anchors)
+        points, ids = _points(rows["vector"], width, scale), rows["id"].to_numpy()
         order = np.argsort(points, axis=0).astype(np.int32)
+        vectors, owners, positives = _points(anchors["vector"], width, scale), anchors["id"].to_numpy(), anchors["positives"]
         found = []
-        about = zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(), anchors["positives"].to_pylist())
-        for (own, label, positives), anchor in zip(about, _points(anchors["vector"], width, scale)):
-            eligible = labels != label
-            windows = [(p["positive_id"], p["positive_score"]) for p in positives]
-            inside = lambda scores, top: (low * top <= 100 * scores) & (100 * scores <= high * top)
-
-            def enough(bound, met, scores):
-                scores = scores[eligible[met]]
-                return all(100 * bound < low * top or _enough(scores[inside(scores, top)], count, bound) for _, top in windows)
-
-            met, scores = threshold_search(points, order, anchor, enough)
-            scores, near = scores[eligible[met]], ids[met[eligible[met]]]
-            for positive, top in windows:
-                fits = np.flatnonzero(inside(scores, top))
-                found += [(own, positive, top, near[fits[k]], scores[fits[k]]) for k in _best(scores[fits], near[fits], count)]
+        for begin in range(0, len(anchors), _TOGETHER):
+            group = slice(begin, begin + _TOGETHER)
+            # Scores are whole numbers, and so are the lowest and highest that fit a positive.
+            windows = [[(p["positive_id"], top := p["positive_score"], -(-low * top // 100), high * top // 100) for p in near] for near in positives[group].to_pylist()]
+            least, most = (np.array([min(w[k] for w in near) for near in windows], float) for k in (2, 3))
+            same_label = lambda met: labels[met] == wanted[group, None]
+            met, scores, needed = _search(points, order, vectors[group], same_label, count, least, most)
+            near = ids[met]
+            for own, score, last, about in zip(owners[group], scores, needed, windows):
+                best = _best_first(score, near, (score >= last) & (score <= max(w[3] for w in about)))
+                for positive, top, lowest, highest in about:
+                    fits = best[(score[best] >= lowest) & (score[best] <= highest)][:count]
+                    found += [(own, positive, top, near[k], score[k]) for k in fits]
         return _table(found, ("anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"))
 
     return search

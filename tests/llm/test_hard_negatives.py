@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,37 @@ def test_search_stops_before_it_has_met_all_rows():
     assert sorted(scores)[-5:] == sorted(points @ anchor)[-5:]
 
 
+def test_anchors_that_read_together_find_what_each_finds_alone():
+    rng = np.random.default_rng(3)
+    points = np.floor(rng.normal(size=(20_000, 3)) * 100)
+    anchors = np.array([[300.0, -20.0, 0.0], [-50.0, 0.0, 90.0], [0.0, 0.0, 0.0]])
+    # The anchor of zeros scores 0 with every row and is content with any.
+    enough = lambda bound, met, scores: (np.count_nonzero(scores > bound[:, None], axis=1) >= [5, 5, 0]).all()
+    met, scores = threshold_search(points, np.argsort(points, axis=0), anchors, enough)
+    assert len(set(met)) == len(met) < 4_000 and (scores == anchors @ points[met].T).all()
+    assert (np.sort(scores)[:2, -5:] == np.sort(anchors @ points.T)[:2, -5:]).all()
+
+
+def test_positives_are_looked_for_among_rows_of_the_label_only(monkeypatch):
+    searched = []
+    monkeypatch.setattr(hard_negatives, "threshold_search", lambda points, *rest: searched.append(len(points)) or threshold_search(points, *rest))
+    vectors = np.random.default_rng(4).normal(size=(300, 8)).tolist()
+    rows = pa.table({"id": range(300), "label": ["a", "b", "c"] * 100, "vector": pa.array(vectors, pa.list_(pa.float32()))})
+    found = hard_negatives._positives(8, 256, 5)(rows.slice(0, 30), rows)
+    assert len(found) == 150 and set(searched) == {100}
+    assert all(a % 3 == b % 3 and a != b for a, b in zip(found["anchor_id"].to_pylist(), found["positive_id"].to_pylist()))
+
+
+def test_labels_can_be_text_or_nan_and_one_vector_very_common(spark, rows):
+    """A row labelled NaN has no positives, but is a negative of others."""
+    common = [(k, rows[0][1] if k % 3 == 0 else v, label) for k, v, label in rows]
+    schema = "vec_id long, embedding array<double>, label "
+    for kind, named in (("string", lambda x: f"label {x}"), ("double", lambda x: math.nan if x == 2 else float(x))):
+        changed = [(k, v, None if label is None else named(label)) for k, v, label in common]
+        got = [tuple(r) for r in mine_hard_negatives(spark.createDataFrame(changed, schema + kind), F.col("vec_id") % 10 == 0).collect()]
+        assert len(got) == len(set(got)) and set(got) == all_pairs(changed, 10) and len(got) > 100
+
+
 def test_no_vectors_or_no_anchors(spark):
     docs = spark.createDataFrame([(1, [1.0, 0.0], "a"), (2, [1.0, 0.1], "b")], "vec_id long, embedding array<float>, label string")
     assert mine_hard_negatives(docs.limit(0), F.lit(True)).count() == 0
