op3_language_id: look up the n-grams of a text once

Symptom: telling the language of documents spent most of its CPU time in Python, on the way from bytes to n-grams.
Evidence: a profile shows the n-grams of each size hashed from scratch, those of four bytes twice, and every one filtered and marked through a two-dimensional index. Python took 189 CPU seconds per GB of 227 in all, over 0.51 GB.
Fix: each size extends the n-grams of the size before, one lookup serves both the scores and the resemblance, and presence is marked in bytes that become numbers only for the matrix product, a few hundred texts at a time.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 288 -> 204 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2030 -> 916 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 177 -> 131 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,7 +18,6 @@ Only the model is fitted on a sample; every text is scored whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,40 +36,39 @@ _LETTERS = np.where(WORD_BYTE & ~np.isin(np.arange(256), np.arange(48, 58)), LOW
 UNKNOWN = "und"
 
 
-def _columns_of(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text and column of every n-gram, for each size. columns maps hash slots to columns or -1."""
-    code = _LETTERS[data]
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    for n in sizes:
-        size = len(code) - n + 1
-        if size <= 0:
-            continue
-        gram = np.full(size, n, np.uint64)
-        for k in range(n):
-            gram = (gram << np.uint64(8)) | code[k : k + size]
-        column = columns[(gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)]
-        within = text[:size] == text[n - 1 :]
-        yield text[:size][within], column[within]
-
-
-def _presence(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
-    """Which n-grams each text holds: a 0/1 matrix of texts x columns."""
-    present = np.zeros((len(offsets) - 1, width), np.float32)
-    for text, column in _columns_of(data, offsets, columns, NGRAM_BYTES):
-        known = column >= 0
-        present[text[known], column[known]] = 1
-    return present
-
-
-def _share_held(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray, held: np.ndarray, language: np.ndarray) -> np.ndarray:
+def _columns_of(data: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
+    """The columns of the n-grams that begin at each byte, for each size; -1 if unknown or cut off by the end of the text.
+
+    ``columns`` maps hash slots to columns or -1.
+    """
+    gram = code = _LETTERS[data]
+    found = []
+    for n in NGRAM_BYTES:
+        gram = (gram[:-1] << np.uint64(8)) | code[n - 1 :]
+        slot = ((gram + np.uint64(n << 8 * n)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+        column = columns[slot.view(np.int64)]
+        cut = (offsets[1:-1, None] - np.arange(1, n)).ravel()
+        column[cut[(cut >= 0) & (cut < len(column))]] = -1
+        found.append(column)
+    return found
+
+
+def _presence(grams: list[np.ndarray], offsets: np.ndarray, width: int) -> np.ndarray:
+    """Which n-grams each text holds: texts x columns."""
+    present = np.zeros((len(offsets) - 1, 1 + width), bool)  # the first column is for the unknown
+    begin = np.repeat(np.arange(1, present.size + 1, 1 + width), np.diff(offsets))
+    for column in grams:
+        present.reshape(-1)[begin[: len(column)] + column] = True
+    return present[:, 1:]
+
+
+def _share_held(grams: list[np.ndarray], offsets: np.ndarray, held: np.ndarray, language: np.ndarray) -> np.ndarray:
     """Share of the longest n-grams of each text that its language holds (n-grams x languages); NaN for shorter texts."""
-    found, size = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
-    for text, column in _columns_of(data, offsets, columns, NGRAM_BYTES[-1:]):
-        known = column >= 0
-        known[known] = held[column[known], language[text[known]]]
-        found += np.bincount(text[known], minlength=len(found))
-        size += np.bincount(text, minlength=len(found))
-    return np.divide(found, size, out=np.full(len(found), np.nan), where=size > 0)
+    column, length = grams[-1], np.diff(offsets)
+    text = np.repeat(np.arange(len(length)), length)[: len(column)]
+    known = held[column, language[text]] & (column >= 0)
+    found, size = np.bincount(text[known], minlength=len(length)), np.maximum(0, length - NGRAM_BYTES[-1] + 1)
+    return np.divide(found, size, out=np.full(len(length), np.nan), where=size > 0)
 
 
 @dataclass
@@ -81,17 +79,20 @@ class LanguageModel:
     held: np.ndarray  # n-grams x languages: whether a landmark of the language holds the n-gram
     usual: np.ndarray  # share of its n-grams that a held-out text of each language finds there, or 0 if there was none
 
-    def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def scores(self, grams: list[np.ndarray], offsets: np.ndarray) -> np.ndarray:
         """Ridge outputs (texts x languages): about 1 for the language of a text, -1 for others."""
-        present = _presence(data, offsets, self.columns, len(self.weights))
-        return present @ self.weights / np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True)))
+        present = _presence(grams, offsets, len(self.weights))
+        size = np.count_nonzero(present, axis=1, keepdims=True).astype(np.float32)
+        # As float32 the matrix takes four times the memory, so many short texts are multiplied in parts.
+        parts = np.array_split(present, len(present) // 256 + 1)
+        return np.concatenate([part.astype(np.float32) @ self.weights for part in parts]) / np.sqrt(np.maximum(1, size))
 
-    def resemblance(self, data: np.ndarray, offsets: np.ndarray, language: np.ndarray) -> np.ndarray:
+    def resemblance(self, grams: list[np.ndarray], offsets: np.ndarray, language: np.ndarray) -> np.ndarray:
         """How much each text is like those of its language: 1 for a usual text, near 0 for other languages and junk.
 
         Texts too short to tell, and those of a language with a single landmark, count as 1.
         """
-        share, usual = _share_held(data, offsets, self.columns, self.held, language), self.usual[language]
+        share, usual = _share_held(grams, offsets, self.held, language), self.usual[language]
         told = ~np.isnan(share) & (usual > 0)
         return np.where(told, np.minimum(1, share / np.where(told, usual, 1)), 1.0)
 
@@ -103,19 +104,19 @@ def fit(texts: pa.Array, labels: list[str], landmarks_per_language: int = 48, sh
     marks = np.concatenate([np.flatnonzero(label == k)[:landmarks_per_language] for k in range(len(languages))])
 
     def presence(column: pa.Array, columns: np.ndarray, width: int) -> np.ndarray:
-        return np.concatenate([_presence(data, offsets, columns, width) for _, _, data, offsets in text_slices(column, 1 << 18)])
+        return np.concatenate([_presence(_columns_of(data, offsets, columns), offsets, width) for _, _, data, offsets in text_slices(column, 1 << 18)])
 
     slots = 1 << _SLOT_BITS
     seen = np.zeros((slots, len(languages)), np.uint16)
     for k in marks:
-        seen[:, label[k]] += presence(texts.slice(int(k), 1), np.arange(slots), slots)[0].astype(np.uint16)
+        seen[:, label[k]] += presence(texts.slice(int(k), 1), np.arange(slots), slots)[0]
     # A language with fewer landmarks keeps the n-grams that all of them hold.
     enough = np.minimum(shared_by, np.bincount(label[marks]))
     known = np.flatnonzero((seen.sum(axis=1) >= shared_by) | (seen >= enough).any(axis=1))
     columns = np.full(slots, -1, np.int32)
     columns[known] = np.arange(len(known))
 
-    vectors = presence(texts, columns, len(known))
+    vectors = presence(texts, columns, len(known)).astype(np.float32)
     vectors /= np.sqrt(np.maximum(1, vectors.sum(axis=1, keepdims=True)))
     kernel = (vectors @ vectors[marks].T).astype(float)
     wanted = np.where(label[:, None] == np.arange(len(languages)), 1.0, -1.0)
@@ -124,7 +125,7 @@ def fit(texts: pa.Array, labels: list[str], landmarks_per_language: int = 48, sh
 
     # A landmark is held out by asking for n-grams that another landmark of its language holds too.
     seen = seen[known]
-    held_out = [_share_held(d, o, columns, seen > 1, label[[k]])[0] for k in marks for _, _, d, o in text_slices(texts.slice(int(k), 1))]
+    held_out = [_share_held(_columns_of(d, o, columns), o, seen > 1, label[[k]])[0] for k in marks for _, _, d, o in text_slices(texts.slice(int(k), 1))]
     shares = [[x for k, x in zip(marks, held_out) if label[k] == n and not np.isnan(x)] for n in range(len(languages))]
     usual = np.array([np.median(x) if len(x) > 1 else 0.0 for x in shares])
     return LanguageModel(languages, columns, (vectors[marks].T @ answers).astype(np.float32), seen > 0, usual)
@@ -136,10 +137,11 @@ def _predict(model: LanguageModel):
         for batch in batches:
             best, score, alike = [], [], []
             for _, _, data, offsets in text_slices(batch["text"], 1 << 19):
-                outputs = model.scores(data, offsets)
+                grams = _columns_of(data, offsets, model.columns)
+                outputs = model.scores(grams, offsets)
                 language = outputs.argmax(axis=1)
                 best.append(names[language])
-                alike.append(model.resemblance(data, offsets, language))
+                alike.append(model.resemblance(grams, offsets, language))
                 score.append(np.clip((outputs.max(axis=1) + 1) / 2, 0, 1) * alike[-1])
             yield pa.RecordBatch.from_pydict(
                 {

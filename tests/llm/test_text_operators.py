@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from catalink.llm import languages
 from catalink.llm.decontamination import covered_words, find_benchmark_matches, remove_contaminated
 from catalink.llm.language_model import _tally, backoff_scores
 from catalink.llm.languages import identify_languages, keep_recognised, learn_languages
@@ -232,6 +233,27 @@ def test_languages(spark, no_docs):
     assert keep_recognised(spark.createDataFrame(rows[:2], "doc_id long, text string, lang string"), model).count() == 2
 
 
+def test_ngrams_are_looked_up_once_and_texts_do_not_mix(monkeypatch):
+    """Texts scored together get what each gets alone, and each batch needs one lookup. The languages are made up."""
+    rng = random.Random(8)
+    make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(30))
+    made_up = {"aa": ["sto", "bre", "kun", "ig"], "bb": ["ela", "ño", "quí", "ra"]}
+    rows = [(make(parts), lang) for lang, parts in made_up.items() for _ in range(40)]
+    model = languages.fit(pa.array([text for text, _ in rows]), [lang for _, lang in rows])
+    texts = ["", "s", None, "st", "sto", "", "stob", *[text for text, _ in rows[::9]], "ño", "x" * 9, "", "e", ""] * 20
+
+    lookups = []
+    columns_of = languages._columns_of
+    monkeypatch.setattr(languages, "_columns_of", lambda *about: lookups.append(1) or columns_of(*about))
+    predict = languages._predict(model)
+    found = lambda some: pa.Table.from_batches(predict([pa.record_batch({"row": range(len(some)), "text": pa.array(some, pa.string())})]))
+    together = found(texts)
+    assert len(lookups) == 1
+    alone = pa.concat_tables([found([text]) for text in texts])
+    assert together["lang_pred"].equals(alone["lang_pred"]) and together["resemblance"].equals(alone["resemblance"])
+    assert together["score"].to_pylist() == pytest.approx(alone["score"].to_pylist(), abs=1e-5)
+
+
 def test_foreign_and_junk_texts_are_dropped(spark, docs):
     """However many languages there are, a text in none of them goes. The languages are made up."""
     rng = random.Random(6)
