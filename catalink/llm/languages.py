op3_language_id: read the documents once to tell their languages

Symptom: every document was read and searched for letters twice, once for the texts to be scored and once for those that have no letter.
Evidence: the plan was a union of two scans of the same table, and the last stage took in 512,820 rows for 256,410 documents.
Fix: one pass takes all documents; a text without letters reaches the model as null and comes back as unknown.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 288 -> 204 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2030 -> 916 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 177 -> 131 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -135,20 +135,23 @@ def _predict(model: LanguageModel):
     def predict(batches):
         names = np.array(model.languages, object)
         for batch in batches:
-            best, score, alike = [], [], []
-            for _, _, data, offsets in text_slices(batch["text"], 1 << 19):
+            best, score, alike = [names[:0]], [[]], [[]]
+            for _, _, data, offsets in text_slices(batch["text"].drop_null(), 1 << 19):
                 grams = _columns_of(data, offsets, model.columns)
                 outputs = model.scores(grams, offsets)
                 language = outputs.argmax(axis=1)
                 best.append(names[language])
                 alike.append(model.resemblance(grams, offsets, language))
                 score.append(np.clip((outputs.max(axis=1) + 1) / 2, 0, 1) * alike[-1])
+            # Texts without letters come as null.
+            given = batch["text"].is_valid().to_numpy(zero_copy_only=False)
+            place = pa.array(np.cumsum(given) - 1, mask=~given)
             yield pa.RecordBatch.from_pydict(
                 {
                     "row": batch["row"],
-                    "lang_pred": pa.array(np.concatenate([[], *best]), pa.string()),
-                    "score": pa.array(np.concatenate([[], *score]), pa.float64()),
-                    "resemblance": pa.array(np.concatenate([[], *alike]), pa.float64()),
+                    "lang_pred": pa.array(np.concatenate(best), pa.string()).take(place).fill_null(UNKNOWN),
+                    "score": pa.array(np.concatenate(score), pa.float64()).take(place).fill_null(0.0),
+                    "resemblance": pa.array(np.concatenate(alike), pa.float64()).take(place).fill_null(0.0),
                 }
             )
 
@@ -182,13 +185,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
     is no model. A text that resembles no learned language gets the closest one, a low resemblance and a low score.
     Only the text is used for the prediction.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    readable = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)) & F.lit(model is not None)
-    unknown = rows.where(~readable).select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("resemblance"))
+    readable = F.when(F.col(text_col).rlike("\\p{L}"), F.col(text_col))
+    rows = docs.select(F.struct("*").alias("row"), readable.alias("text"))
     if model is None:
-        return unknown
+        return rows.select("row", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("resemblance"))
     schema = StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double").add("resemblance", "double")
-    return rows.where(readable).mapInArrow(_predict(model), schema).union(unknown)
+    return rows.mapInArrow(_predict(model), schema)
 
 
 def keep_recognised(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", min_resemblance: float = 0.5) -> DataFrame:

@@ -246,12 +246,33 @@ def test_ngrams_are_looked_up_once_and_texts_do_not_mix(monkeypatch):
     columns_of = languages._columns_of
     monkeypatch.setattr(languages, "_columns_of", lambda *about: lookups.append(1) or columns_of(*about))
     predict = languages._predict(model)
-    found = lambda some: pa.Table.from_batches(predict([pa.record_batch({"row": range(len(some)), "text": pa.array(some, pa.string())})]))
+    found = lambda some: pa.Table.from_batches(predict([pa.record_batch({"row": range(len(some)), "text": pa.array(some, pa.string())})])).to_pylist()
     together = found(texts)
     assert len(lookups) == 1
-    alone = pa.concat_tables([found([text]) for text in texts])
-    assert together["lang_pred"].equals(alone["lang_pred"]) and together["resemblance"].equals(alone["resemblance"])
-    assert together["score"].to_pylist() == pytest.approx(alone["score"].to_pylist(), abs=1e-5)
+    for text, a in zip(texts, together):
+        (b,) = found([text])
+        assert (a["lang_pred"], a["resemblance"]) == (b["lang_pred"], b["resemblance"]) and a["score"] == pytest.approx(b["score"], abs=1e-5)
+        assert (a["lang_pred"] == "und") == (text is None)
+
+
+def test_languages_need_one_scan_and_one_pass_over_the_texts(spark, scratch):
+    """Also if the result is filtered; texts that are null, empty or without letters keep their rows. The texts are made up."""
+    rng = random.Random(9)
+    make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(30))
+    rows = [(k, make(parts), lang) for lang, parts in (("aa", ["sto", "bre"]), ("bb", ["ela", "ño"])) for k in range(20)]
+    rows += [(None, None, None), (1, None, "aa"), (2, "", "aa"), (3, "12 ?!", "bb"), (3, "12 ?!", "bb")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    model = learn_languages(docs)
+    found = identify_languages(docs, model)
+    for result in (found, found.where("score >= 0"), keep_recognised(docs, model)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1 and plan.count("MapInArrow") == 1
+    key = lambda row: tuple(map(str, row))
+    assert sorted((tuple(r.row) for r in found.collect()), key=key) == sorted(rows, key=key)
+    unknown = [r for r in found.collect() if r.lang_pred == "und"]
+    assert len(unknown) == 5 and all((r.score, r.resemblance) == (0, 0) for r in unknown)
+    assert {(r.lang_pred, r.score, r.resemblance) for r in identify_languages(docs, None).collect()} == {("und", 0, 0)}
 
 
 def test_foreign_and_junk_texts_are_dropped(spark, docs):
